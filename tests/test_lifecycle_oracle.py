@@ -1,0 +1,10 @@
+"""Lifecycle jobs against their independent SQL statements on the sf0.01 tables."""
+
+from conftest import assert_same_rows
+
+from patronage.plans import lifecycle as jobs
+from patronage.plans import reference_sql
+
+
+def test_daily_labels_matches_branch_sql(spark, sf01, duck01):
+    assert_same_rows(jobs.daily_labels(spark, sf01), duck01, reference_sql("daily_labels"))
