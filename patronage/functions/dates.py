@@ -43,7 +43,7 @@ def lit_date(value) -> Column:
 
 def sale_date_from_text(text: Column) -> Column:
     """Date of the first ten characters of a ``yyyy-MM-dd ...`` text, NULL if invalid."""
-    return F.try_to_date(F.substring(text, 1, 10), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
 
 
 def yyyymm(day: Column) -> Column:

@@ -54,6 +54,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bo
     """
     out = df.coalesce(1) if single_file else df
     (out.write.mode(mode).option("header", "false").option("sep", sep)
+     .option("emptyValue", "").option("encoding", "UTF-8")
      .option("timestampFormat", timestamp_format).csv(path))
 
 
