@@ -311,3 +311,18 @@ def spend_quantile_estimate(spark: SparkSession, base_dir: str, month="2019-06",
         F.count(F.lit(1)).alias("customers"), q.alias("_q")).select(
         "provincename", "customers", F.col("_q")[0].cast("decimal(38,4)").alias("p50"),
         F.col("_q")[1].cast("decimal(38,4)").alias("p90"))
+
+
+def churn_risk_scores(spark: SparkSession, base_dir: str, as_of="2019-03-31") -> DataFrame:
+    """Churn probability within 91 days of each own-brand-active customer on ``as_of``.
+
+    The scored customers are those the daily labels show as own-active and
+    not churned; the model learns from earlier month ends only.
+    """
+    from ..operators.churn_model import churn_scores
+
+    keys = ["customerid"]
+    totals = lc.daily_totals(lifecycle.tagged_sales(spark, base_dir), keys)
+    labels = lifecycle.daily_labels(spark, base_dir, as_of, "group")
+    population = labels.where(F.col("brand_mix").isin(1, 2) & (F.col("is_churned") == 0))
+    return churn_scores(totals, as_of, population=population)

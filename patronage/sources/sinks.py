@@ -33,11 +33,20 @@ def append_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: list[st
                     partition_by: list[str] | None = None) -> DataFrame:
     """Append only rows whose keys are not stored yet; returns the rows appended.
 
-    A rerun therefore adds nothing. The anti join runs against the stored
-    table as it was when the write started.
+    A rerun therefore adds nothing. Keys compare NULL-safely (a NULL key
+    part equals NULL). The anti join runs against the stored table as it was
+    when the write started.
     """
     stored = try_read_parquet(spark, path)
-    new_rows = df if stored is None else df.join(stored.select(*keys), keys, "left_anti")
+    if stored is None:
+        new_rows = df
+    else:
+        old = stored.select(*[F.col(k).alias(f"_stored_{k}") for k in keys])
+        cond = None
+        for k in keys:
+            c = df[k].eqNullSafe(old[f"_stored_{k}"])
+            cond = c if cond is None else cond & c
+        new_rows = df.join(old, cond, "left_anti")
     writer = new_rows.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
