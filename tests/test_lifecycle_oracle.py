@@ -1,10 +1,22 @@
-"""Lifecycle jobs against their independent SQL statements on the sf0.01 tables."""
+"""Jobs against their independent SQL statements on the sf0.01 tables."""
 
+import pytest
 from conftest import assert_same_rows
 
-from patronage.plans import lifecycle as jobs
+from patronage.plans import analytics, facts, lifecycle
 from patronage.plans import reference_sql
 
+CASES = {
+    "daily_labels": lifecycle.daily_labels,
+    "purchase_state_as_of": lifecycle.purchase_state_as_of,
+    "monthly_labels_rollup": lifecycle.monthly_labels_rollup,
+    "ledger_cost": facts.ledger_cost,
+    "gross_profit": facts.gross_profit,
+    "daily_spend": analytics.daily_spend,
+    "top_customers_by_spend": analytics.top_customers_by_spend,
+}
 
-def test_daily_labels_matches_branch_sql(spark, sf01, duck01):
-    assert_same_rows(jobs.daily_labels(spark, sf01), duck01, reference_sql("daily_labels"))
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_sql(spark, sf01, duck01, name):
+    assert_same_rows(CASES[name](spark, sf01), duck01, reference_sql(name))
