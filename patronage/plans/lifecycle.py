@@ -14,6 +14,7 @@ from ..functions.dates import add_months, as_date, month_end, month_start
 from ..operators import dimensions as dims
 from ..operators import lifecycle as lc
 from ..operators import tiers as tr
+from ..session import checkpoint_root
 from ..sources.tables import read_table
 
 # First month of label history for the carried-forward tier recursion.
@@ -30,9 +31,29 @@ def purchase_days_of(spark: SparkSession, base_dir: str, keys: list[str]) -> Dat
     return lc.purchase_days(tagged_sales(spark, base_dir), keys)
 
 
-def _state(spark, base_dir, keys, as_of) -> DataFrame:
-    days = purchase_days_of(spark, base_dir, keys).where(F.col("sdate") <= F.lit(as_date(as_of)))
-    return lc.purchase_state(days, keys)
+def day_level(spark: SparkSession, base_dir: str, keys: list[str], upto=None,
+              reuse: bool = False) -> DataFrame:
+    """Amount and lines per keys, side and purchase day, up to ``upto``.
+
+    This is the only table the lifecycle and tier steps need, and it is
+    far smaller than the sale lines. A job that uses it several times
+    passes ``reuse=True``: the table is then computed once and checkpointed
+    to the session's checkpoint folder, so the sale lines are scanned once
+    per job and the later stages have a short lineage.
+    """
+    tagged = tagged_sales(spark, base_dir)
+    if upto is not None:
+        tagged = tagged.where(F.col("sdate") <= F.lit(as_date(upto)))
+    days = lc.daily_totals(tagged, keys)
+    if reuse:
+        checkpoint_root(spark)
+        days = days.checkpoint()
+    return days
+
+
+def _state(spark, base_dir, keys, as_of, days=None) -> DataFrame:
+    days = days if days is not None else day_level(spark, base_dir, keys, as_of)
+    return lc.purchase_state(days.where(F.col("sdate") <= F.lit(as_date(as_of))), keys)
 
 
 def purchase_state_as_of(spark: SparkSession, base_dir: str, as_of="2019-06-30",
@@ -44,10 +65,11 @@ def purchase_state_as_of(spark: SparkSession, base_dir: str, as_of="2019-06-30",
 
 
 def daily_labels(spark: SparkSession, base_dir: str, as_of="2019-06-30",
-                 scope: str = "group", retained=("nightly", "nightly")) -> DataFrame:
+                 scope: str = "group", retained=("nightly", "nightly"),
+                 days: DataFrame | None = None) -> DataFrame:
     """New / retained / churned labels, brand mix and ``ever_own`` on a date."""
     keys = lc.scope_keys(scope)
-    return lc.label_daily(_state(spark, base_dir, keys, as_of), keys, as_of,
+    return lc.label_daily(_state(spark, base_dir, keys, as_of, days), keys, as_of,
                           retained=tuple(retained))
 
 
@@ -59,10 +81,12 @@ def daily_labels_retained_rules(spark: SparkSession, base_dir: str, as_of="2019-
 
 
 def monthly_labels_rollup(spark: SparkSession, base_dir: str, month="2019-06",
-                          through="2019-06-30", scope: str = "group") -> DataFrame:
+                          through="2019-06-30", scope: str = "group",
+                          days: DataFrame | None = None) -> DataFrame:
     """One label per customer for a month (or month to date)."""
     keys = lc.scope_keys(scope)
-    return lc.label_monthly(purchase_days_of(spark, base_dir, keys), keys, month, through)
+    days = days if days is not None else day_level(spark, base_dir, keys, through)
+    return lc.label_monthly(days, keys, month, through)
 
 
 def monthly_labels_legacy(spark: SparkSession, base_dir: str, month="2019-06",
@@ -72,17 +96,13 @@ def monthly_labels_legacy(spark: SparkSession, base_dir: str, month="2019-06",
     return lc.label_simple_month(purchase_days_of(spark, base_dir, keys), keys, month, through)
 
 
-def _month_labels(spark, base_dir, keys, month) -> DataFrame:
-    return lc.label_monthly(purchase_days_of(spark, base_dir, keys), keys, month,
-                            month_end(month))
-
-
 def monthly_tiers(spark: SparkSession, base_dir: str, month="2019-05",
                   scope: str = "group", half_open: bool = False) -> DataFrame:
     """Spend tier per customer and side from a month's labels, effective next month."""
     keys = lc.scope_keys(scope)
-    labels = _month_labels(spark, base_dir, keys, month)
-    return tr.monthly_tiers(tagged_sales(spark, base_dir), labels, keys, month, half_open)
+    days = day_level(spark, base_dir, keys, month_end(month), reuse=True)
+    labels = lc.label_monthly(days, keys, month, month_end(month))
+    return tr.monthly_tiers(days, labels, keys, month, half_open)
 
 
 def half_open_tiers(spark: SparkSession, base_dir: str, month="2019-05",
@@ -95,22 +115,25 @@ def newcomer_tiers(spark: SparkSession, base_dir: str, day="2019-06-12",
                    scope: str = "group") -> DataFrame:
     """Tier of every customer side first seen on ``day``, from that day's spend."""
     keys = lc.scope_keys(scope)
-    return tr.newcomer_tiers(tagged_sales(spark, base_dir), keys, day, day)
+    return tr.newcomer_tiers(day_level(spark, base_dir, keys, day), keys, day, day)
 
 
-def tiers_in_force(spark: SparkSession, base_dir: str, keys: list[str], as_of) -> DataFrame:
+def tiers_in_force(spark: SparkSession, base_dir: str, keys: list[str], as_of,
+                   days: DataFrame | None = None) -> DataFrame:
     """Last month's tier run plus the newcomers of the month up to ``as_of``."""
+    days = days if days is not None else day_level(spark, base_dir, keys, as_of, reuse=True)
     prior = add_months(month_start(as_of), -1)
-    labels = _month_labels(spark, base_dir, keys, prior)
-    return tr.tiers_in_force(tagged_sales(spark, base_dir), labels, keys, as_of)
+    labels = lc.label_monthly(days, keys, prior, month_end(prior))
+    return tr.tiers_in_force(days, labels, keys, as_of)
 
 
 def daily_customer_dimension(spark: SparkSession, base_dir: str, as_of="2019-06-30",
                              scope: str = "group") -> DataFrame:
     """Daily customer dimension: labels, tier in force and customer details."""
     keys = lc.scope_keys(scope)
-    labels = daily_labels(spark, base_dir, as_of, scope)
-    tiers = tiers_in_force(spark, base_dir, keys, as_of)
+    days = day_level(spark, base_dir, keys, as_of, reuse=True)
+    labels = daily_labels(spark, base_dir, as_of, scope, days=days)
+    tiers = tiers_in_force(spark, base_dir, keys, as_of, days)
     return dims.customer_dimension(labels, tiers, read_table(spark, base_dir, "customer_info"),
                                    keys, "as_of")
 
@@ -119,8 +142,9 @@ def monthly_customer_dimension(spark: SparkSession, base_dir: str, month="2019-0
                                through="2019-06-30", scope: str = "group") -> DataFrame:
     """Monthly customer dimension: monthly labels, the month's tiers and details."""
     keys = lc.scope_keys(scope)
-    labels = monthly_labels_rollup(spark, base_dir, month, through, scope)
-    tiers = tiers_in_force(spark, base_dir, keys, through)
+    days = day_level(spark, base_dir, keys, through, reuse=True)
+    labels = monthly_labels_rollup(spark, base_dir, month, through, scope, days=days)
+    tiers = tiers_in_force(spark, base_dir, keys, through, days)
     return dims.customer_dimension(labels, tiers, read_table(spark, base_dir, "customer_info"),
                                    keys, "month")
 
@@ -137,9 +161,9 @@ def history_tiers(spark: SparkSession, base_dir: str, month="2019-05",
                   scope: str = "group") -> DataFrame:
     """Own-brand tiers from the history labels, effective in the same month."""
     keys = lc.scope_keys(scope)
-    tagged = tagged_sales(spark, base_dir)
-    labels = lc.label_history_month(tagged.where(F.col("is_own") == 1), keys, month)
-    return tr.history_tiers(tagged, labels, keys, month)
+    days = day_level(spark, base_dir, keys, month_end(month), reuse=True)
+    labels = lc.label_history_month(days.where(F.col("is_own") == 1), keys, month)
+    return tr.history_tiers(days, labels, keys, month)
 
 
 def history_backfill_labels(spark: SparkSession, base_dir: str, start="2019-04-01",
@@ -164,9 +188,9 @@ def tier_carry_forward(spark: SparkSession, base_dir: str, month="2019-06",
                        history_start: str = TIER_HISTORY_START) -> DataFrame:
     """Customer-level tiers of a month where churned customers keep their last tier."""
     keys = ["customerid"]
-    days = purchase_days_of(spark, base_dir, keys)
+    days = day_level(spark, base_dir, keys, month_end(month), reuse=True)
     series = lc.label_month_series(days, keys, history_start, month)
-    return tr.tier_carry_forward(tagged_sales(spark, base_dir), series, month)
+    return tr.tier_carry_forward(days, series, month)
 
 
 def customer_dim_simple(spark: SparkSession, base_dir: str, as_of="2019-06-30") -> DataFrame:
