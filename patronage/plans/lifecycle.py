@@ -14,7 +14,7 @@ from ..functions.dates import add_months, as_date, month_end, month_start
 from ..operators import dimensions as dims
 from ..operators import lifecycle as lc
 from ..operators import tiers as tr
-from ..session import checkpoint_root
+from ..session import checkpoint_root, fresh_folder
 from ..sources.tables import read_table
 
 # First month of label history for the carried-forward tier recursion.
@@ -37,17 +37,19 @@ def day_level(spark: SparkSession, base_dir: str, keys: list[str], upto=None,
 
     This is the only table the lifecycle and tier steps need, and it is
     far smaller than the sale lines. A job that uses it several times
-    passes ``reuse=True``: the table is then computed once and checkpointed
-    to the session's checkpoint folder, so the sale lines are scanned once
-    per job and the later stages have a short lineage.
+    passes ``reuse=True``: the table is then computed once and written as
+    Parquet into a new folder under the session's checkpoint folder (one
+    job, no recomputation), so the sale lines are scanned once per job and
+    the later stages start from a short lineage.
     """
     tagged = tagged_sales(spark, base_dir)
     if upto is not None:
         tagged = tagged.where(F.col("sdate") <= F.lit(as_date(upto)))
     days = lc.daily_totals(tagged, keys)
     if reuse:
-        checkpoint_root(spark)
-        days = days.checkpoint()
+        path = fresh_folder(checkpoint_root(spark), "day-level")
+        days.write.parquet(path)
+        days = spark.read.parquet(path)
     return days
 
 
