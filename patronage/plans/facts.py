@@ -139,3 +139,26 @@ def ownership_tagging(spark: SparkSession, base_dir: str) -> DataFrame:
     return lc.tag_ownership(read_table(spark, base_dir, "sale_fact"),
                             read_table(spark, base_dir, "goods"))
 
+
+
+def purchase_settlement(spark: SparkSession, base_dir: str,
+                        staging_path: str | None = None) -> DataFrame:
+    """Goods-received ledger movements joined to their purchase settlement lines.
+
+    With ``staging_path`` the staged rows are written there as ORC,
+    replacing the previous staging.
+    """
+    from ..operators.lots import stage_purchase_settlements
+
+    staged = stage_purchase_settlements(read_table(spark, base_dir, "erp_ledger"))
+    if staging_path:
+        sinks.write_orc(staged, staging_path)
+    return staged
+
+
+def lot_trace(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Settled sale lines traced to purchases of the same product and batch."""
+    from ..operators.lots import trace_lots
+
+    return trace_lots(read_table(spark, base_dir, "erp_sale_rows"),
+                      read_table(spark, base_dir, "erp_ledger"))
