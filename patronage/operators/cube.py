@@ -35,6 +35,9 @@ DAILY_GROUPS = [["pardate"], ["classname"], ["is_own"], ["is_new", "is_retained"
                 ["brand_mix"], ["spend_tier"], ["provincename", "cityname"]]
 ACCOUNT_GROUPS = [["accountid"], ["pardate"], ["classname"], ["is_own"],
                   ["is_new", "is_retained", "is_churned"], ["brand_mix"], ["spend_tier"]]
+# Lattice splits: the groups with the most distinct values (place, load month, class).
+DAILY_SPLIT = (6, 0, 1)
+ACCOUNT_SPLIT = (1, 2)
 
 MEASURES = ["row_count", "quantity", "amount"]
 
@@ -81,33 +84,68 @@ def summed_star(sales: DataFrame, snapshot: DataFrame, goods: DataFrame, keys: l
                                  F.sum("amount").alias("amount"))
 
 
+def _sum_measures(df: DataFrame, keys: list[str]) -> DataFrame:
+    return df.groupBy(*keys).agg(F.sum("row_count").alias("row_count"),
+                                 F.sum("quantity").alias("quantity"),
+                                 F.sum("amount").alias("amount"))
+
+
 def build_cube(measured: DataFrame, groups: list[list[str]],
-               fixed: list[str] | None = None) -> DataFrame:
+               fixed: list[str] | None = None, split: tuple[int, ...] = ()) -> DataFrame:
     """All 2^n grouping sets of ``groups`` over a measure table.
 
     ``measured`` has the dimension columns and ``row_count``, ``quantity``,
     ``amount``; ``fixed`` columns are kept in every set (e.g. a segment).
-    The input is first summed to its finest grain, then expanded.
+    The input is first summed to its finest grain.
+
+    ``split`` lists groups (by index, most selective first) on which the
+    lattice is divided: the sets that include such a group are expanded
+    from the current table, the sets that leave it out from that table
+    summed without the group, which is much smaller when the group has many
+    values. Each split halves the sets expanded from the larger table.
     """
     fixed = list(fixed or [])
     dims = list(chain.from_iterable(groups))
-    base = measured.groupBy(*fixed, *dims).agg(F.sum("row_count").alias("row_count"),
-                                               F.sum("quantity").alias("quantity"),
-                                               F.sum("amount").alias("amount"))
     n = len(groups)
-    sets = []
-    for mask in range(2 ** n):
-        chosen = [c for i, g in enumerate(groups) if mask & (1 << i) for c in g]
-        sets.append([F.col(c) for c in [*fixed, *chosen]])
-    gid: Column = F.lit(0)
-    for i, g in enumerate(groups):
-        gid = gid + F.grouping(g[0]) * F.lit(2 ** (n - 1 - i))
-    cube = base.groupingSets(sets, *[F.col(c) for c in [*fixed, *dims]]).agg(
-        gid.cast("int").alias("gid"),
-        F.sum("row_count").cast("bigint").alias("row_count"),
-        F.sum("quantity").cast("bigint").alias("quantity"),
-        F.sum("amount").cast("decimal(38,4)").alias("amount"))
-    return cube.select(*fixed, "gid", *dims, *MEASURES)
+    base = _sum_measures(measured, [*fixed, *dims])
+    pieces: list[DataFrame] = []
+
+    def expand(df: DataFrame, present: list[int], forced: set[int]) -> DataFrame:
+        free = [i for i in present if i not in forced]
+        sets = []
+        for mask in range(2 ** len(free)):
+            chosen = set(forced) | {free[j] for j in range(len(free)) if mask & (1 << j)}
+            sets.append([F.col(c) for c in [*fixed, *[c for i in sorted(chosen)
+                                                          for c in groups[i]]]])
+        absent = sum(2 ** (n - 1 - i) for i in range(n) if i not in present)
+        gid: Column = F.lit(absent)
+        for i in free:
+            gid = gid + F.grouping(groups[i][0]) * F.lit(2 ** (n - 1 - i))
+        present_cols = [c for i in present for c in groups[i]]
+        out = df.groupingSets(sets, *[F.col(c) for c in [*fixed, *present_cols]]).agg(
+            gid.cast("int").alias("gid"),
+            F.sum("row_count").cast("bigint").alias("row_count"),
+            F.sum("quantity").cast("bigint").alias("quantity"),
+            F.sum("amount").cast("decimal(38,4)").alias("amount"))
+        missing = [F.lit(None).cast(measured.schema[c].dataType).alias(c)
+                   for i in range(n) if i not in present for c in groups[i]]
+        return out.select("*", *missing).select(*fixed, "gid", *dims, *MEASURES)
+
+    def recurse(df: DataFrame, present: list[int], forced: set[int], todo: list[int]) -> None:
+        if not todo:
+            pieces.append(expand(df, present, forced))
+            return
+        head, rest = todo[0], todo[1:]
+        recurse(df, present, forced | {head}, rest)
+        kept = [i for i in present if i != head]
+        reduced = _sum_measures(df, [*fixed, *[c for i in kept for c in groups[i]]])
+        recurse(reduced, kept, forced, rest)
+
+    recurse(base, list(range(n)), set(), [i for i in split if 0 <= i < n])
+    out = pieces[0]
+    for piece in pieces[1:]:
+        out = out.unionByName(piece)
+    return out
 
 
 def with_segment(df: DataFrame, start: dt.date, end: dt.date) -> DataFrame:

@@ -46,7 +46,8 @@ def sales_cube_daily(spark: SparkSession, base_dir: str, as_of="2019-06-30",
 
     With ``cube_path`` the stored cube is replaced by this build.
     """
-    cube = cb.build_cube(_daily_measures(spark, base_dir, as_of), cb.DAILY_GROUPS)
+    cube = cb.build_cube(_daily_measures(spark, base_dir, as_of), cb.DAILY_GROUPS,
+                         split=cb.DAILY_SPLIT)
     if cube_path:
         cube.write.mode("overwrite").parquet(cube_path)
     return cube
@@ -63,7 +64,7 @@ def sales_cube_monthly_account(spark: SparkSession, base_dir: str, month="2019-0
     measured = cb.summed_star(read_table(spark, base_dir, "sale_fact"), snapshot,
                               read_table(spark, base_dir, "goods"),
                               ["customerid", "accountid"], dims)
-    cube = cb.build_cube(measured, cb.ACCOUNT_GROUPS)
+    cube = cb.build_cube(measured, cb.ACCOUNT_GROUPS, split=cb.ACCOUNT_SPLIT)
     if cube_path:
         sinks.overwrite_partitions(cube.withColumn("month", F.lit(str(month))), cube_path,
                                    ["month"])
@@ -80,7 +81,8 @@ def cube_refresh_range(spark: SparkSession, base_dir: str, as_of="2019-06-30",
     s, e = as_date(start), as_date(end)
     sales = read_table(spark, base_dir, "sale_fact").where(
         (F.col("sdate") >= F.lit(s)) & (F.col("sdate") < F.lit(e)))
-    cube = cb.build_cube(_daily_measures(spark, base_dir, as_of, sales), cb.DAILY_GROUPS)
+    cube = cb.build_cube(_daily_measures(spark, base_dir, as_of, sales), cb.DAILY_GROUPS,
+                         split=cb.DAILY_SPLIT)
     seg = cb.with_segment(cube, s, e).select("segment_start", "segment_end", *cube.columns)
     if cube_path:
         sinks.overwrite_partitions(seg, cube_path, ["segment_start"])
@@ -92,7 +94,8 @@ def cube_segment_merge(spark: SparkSession, base_dir: str, as_of="2019-06-30",
     """Daily-cube aggregates per 7-day and 28-day bucket of sale dates."""
     sales = cb.with_buckets(read_table(spark, base_dir, "sale_fact"), sizes)
     measured = _daily_measures(spark, base_dir, as_of, sales, ["bucket_days", "bucket_start"])
-    return cb.build_cube(measured, cb.DAILY_GROUPS, fixed=["bucket_days", "bucket_start"])
+    return cb.build_cube(measured, cb.DAILY_GROUPS, fixed=["bucket_days", "bucket_start"],
+                         split=cb.DAILY_SPLIT)
 
 
 def cube_rollup_derived(spark: SparkSession, base_dir: str, as_of="2019-06-30") -> DataFrame:

@@ -115,3 +115,15 @@ def test_nightly_rerun_changes_nothing(spark, sf01, tmp_path):
     tiers = spark.read.parquet(store.path("tiers")).drop("month")
     want = lifecycle.newcomer_tiers(spark, sf01, d).drop("month")
     assert _rows(tiers.select(*want.columns)) == _rows(want)
+
+
+def test_lattice_split_gives_the_same_cube(spark, sf001):
+    from patronage.sources.tables import read_table
+
+    snap = lifecycle.daily_customer_dimension(spark, sf001)
+    dims = [c for g in cb.DAILY_GROUPS for c in g]
+    measured = cb.summed_star(read_table(spark, sf001, "sale_fact"), snap,
+                              read_table(spark, sf001, "goods"), ["customerid"], dims)
+    plain = cb.build_cube(measured, cb.DAILY_GROUPS)
+    split = cb.build_cube(measured, cb.DAILY_GROUPS, split=(6, 0, 1))
+    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
