@@ -91,7 +91,8 @@ def _sum_measures(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def build_cube(measured: DataFrame, groups: list[list[str]],
-               fixed: list[str] | None = None, split: tuple[int, ...] = ()) -> DataFrame:
+               fixed: list[str] | None = None, split: tuple[int, ...] = (),
+               stage=None) -> DataFrame:
     """All 2^n grouping sets of ``groups`` over a measure table.
 
     ``measured`` has the dimension columns and ``row_count``, ``quantity``,
@@ -103,11 +104,16 @@ def build_cube(measured: DataFrame, groups: list[list[str]],
     from the current table, the sets that leave it out from that table
     summed without the group, which is much smaller when the group has many
     values. Each split halves the sets expanded from the larger table.
+    ``stage`` (a function DataFrame -> DataFrame) materialises the finest
+    grain once so that the split branches share it instead of recomputing
+    its whole lineage.
     """
     fixed = list(fixed or [])
     dims = list(chain.from_iterable(groups))
     n = len(groups)
     base = _sum_measures(measured, [*fixed, *dims])
+    if stage is not None and split:
+        base = stage(base)
     pieces: list[DataFrame] = []
 
     def expand(df: DataFrame, present: list[int], forced: set[int]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import as_date
 from ..operators import cube as cb
+from ..session import stage_table
 from ..sources import sinks
 from ..sources.tables import read_table
 from . import lifecycle
@@ -15,6 +16,11 @@ from . import lifecycle
 DEFAULT_CELL = {"pardate": "201906", "classname": "抗感染", "is_own": 1}
 
 
+def _stager(spark: SparkSession):
+    """Stage the cube's finest grain once for all lattice branches."""
+    return lambda df: stage_table(spark, df, "cube-grain")
+
+
 def daily_snapshot(spark: SparkSession, base_dir: str, as_of) -> DataFrame:
     return lifecycle.daily_customer_dimension(spark, base_dir, as_of, "group")
 
@@ -47,7 +53,7 @@ def sales_cube_daily(spark: SparkSession, base_dir: str, as_of="2019-06-30",
     With ``cube_path`` the stored cube is replaced by this build.
     """
     cube = cb.build_cube(_daily_measures(spark, base_dir, as_of), cb.DAILY_GROUPS,
-                         split=cb.DAILY_SPLIT)
+                         split=cb.DAILY_SPLIT, stage=_stager(spark))
     if cube_path:
         cube.write.mode("overwrite").parquet(cube_path)
     return cube
@@ -64,7 +70,8 @@ def sales_cube_monthly_account(spark: SparkSession, base_dir: str, month="2019-0
     measured = cb.summed_star(read_table(spark, base_dir, "sale_fact"), snapshot,
                               read_table(spark, base_dir, "goods"),
                               ["customerid", "accountid"], dims)
-    cube = cb.build_cube(measured, cb.ACCOUNT_GROUPS, split=cb.ACCOUNT_SPLIT)
+    cube = cb.build_cube(measured, cb.ACCOUNT_GROUPS, split=cb.ACCOUNT_SPLIT,
+                         stage=_stager(spark))
     if cube_path:
         sinks.overwrite_partitions(cube.withColumn("month", F.lit(str(month))), cube_path,
                                    ["month"])
@@ -82,7 +89,7 @@ def cube_refresh_range(spark: SparkSession, base_dir: str, as_of="2019-06-30",
     sales = read_table(spark, base_dir, "sale_fact").where(
         (F.col("sdate") >= F.lit(s)) & (F.col("sdate") < F.lit(e)))
     cube = cb.build_cube(_daily_measures(spark, base_dir, as_of, sales), cb.DAILY_GROUPS,
-                         split=cb.DAILY_SPLIT)
+                         split=cb.DAILY_SPLIT, stage=_stager(spark))
     seg = cb.with_segment(cube, s, e).select("segment_start", "segment_end", *cube.columns)
     if cube_path:
         sinks.overwrite_partitions(seg, cube_path, ["segment_start"])
@@ -95,7 +102,7 @@ def cube_segment_merge(spark: SparkSession, base_dir: str, as_of="2019-06-30",
     sales = cb.with_buckets(read_table(spark, base_dir, "sale_fact"), sizes)
     measured = _daily_measures(spark, base_dir, as_of, sales, ["bucket_days", "bucket_start"])
     return cb.build_cube(measured, cb.DAILY_GROUPS, fixed=["bucket_days", "bucket_start"],
-                         split=cb.DAILY_SPLIT)
+                         split=cb.DAILY_SPLIT, stage=_stager(spark))
 
 
 def cube_rollup_derived(spark: SparkSession, base_dir: str, as_of="2019-06-30") -> DataFrame:

@@ -14,7 +14,7 @@ from ..functions.dates import add_months, as_date, month_end, month_start
 from ..operators import dimensions as dims
 from ..operators import lifecycle as lc
 from ..operators import tiers as tr
-from ..session import checkpoint_root, fresh_folder
+from ..session import stage_table
 from ..sources.tables import read_table
 
 # First month of label history for the carried-forward tier recursion.
@@ -47,9 +47,7 @@ def day_level(spark: SparkSession, base_dir: str, keys: list[str], upto=None,
         tagged = tagged.where(F.col("sdate") <= F.lit(as_date(upto)))
     days = lc.daily_totals(tagged, keys)
     if reuse:
-        path = fresh_folder(checkpoint_root(spark), "day-level")
-        days.write.parquet(path)
-        days = spark.read.parquet(path)
+        days = stage_table(spark, days, "day-level")
     return days
 
 

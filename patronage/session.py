@@ -63,3 +63,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(root: str, name: str) -> str:
     """A new, unique folder path below ``root`` for one run of a job."""
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage_table(spark: SparkSession, df, name: str):
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    Used where one intermediate result feeds several branches of a plan:
+    they then read the staged files instead of each recomputing the
+    result, and their lineage starts at the files (which also survives the
+    loss of executors).
+    """
+    path = fresh_folder(checkpoint_root(spark), name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
