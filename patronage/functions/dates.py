@@ -52,3 +52,8 @@ def yyyymm(day: Column) -> Column:
 
 def yyyymmdd(day: Column) -> Column:
     return F.date_format(day, "yyyyMMdd")
+
+
+def filter_period(df, column: str, start, end):
+    """Rows whose date column lies in the inclusive range ``[start, end]``."""
+    return df.where(F.col(column).between(F.lit(as_date(start)), F.lit(as_date(end))))

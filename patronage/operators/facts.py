@@ -50,6 +50,11 @@ def ratio_below(numerator: Column, denominator: Column, bound: float,
     return F.coalesce(test, F.lit(False))
 
 
+def convert_units(quantity: Column, factor: Column) -> Column:
+    """Source-unit quantity times the crosswalk's pack factor, as group pack units."""
+    return (quantity * factor).cast("bigint")
+
+
 def gift_flag_ingest(amount: Column, raw_qty: Column, factor: Column) -> Column:
     """1 when ``amount / raw_qty * factor < 1`` (unit price times pack factor), else 0."""
     return F.when(ratio_below(amount * factor, raw_qty, 1), 1).otherwise(0)
@@ -149,7 +154,7 @@ def conform_sales(lines: DataFrame, customer_xref: DataFrame, goods_xref: DataFr
         F.col("ownproduct_id").alias("goodsid"),
         F.coalesce(F.col("pcd_id"), F.lit(UNMAPPED_CUSTOMER_ID)).cast("bigint").alias("customerid"),
         F.lit(SOURCE_ACCOUNTS[source]).cast("bigint").alias("accountid"),
-        (F.col("goodsqty") * F.col("quantity")).cast("bigint").alias("productnumber"),
+        convert_units(F.col("goodsqty"), F.col("quantity")).alias("productnumber"),
         F.col("l_money").cast("decimal(19,4)").alias("amount"),
         gift_flag_ingest(F.col("l_money"), F.col("goodsqty"), F.col("quantity")).alias("is_gift"),
         F.lit(yyyymm_text(first)).alias("pardate"))

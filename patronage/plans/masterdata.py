@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.address import address_city as parse_city
 from ..functions.address import address_locality as parse_locality
+from ..functions.text import strip_delimiters
 from ..operators import masterdata as md
 from ..session import checkpoint_root
 from ..sources import sinks
@@ -171,7 +172,7 @@ def customer_info_export(spark: SparkSession, base_dir: str,
     there, replacing earlier content.
     """
     info = read_table(spark, base_dir, "customer_info")
-    cols = [F.translate(F.col(f.name), "，,", " ").alias(f.name)
+    cols = [strip_delimiters(F.col(f.name)).alias(f.name)
             if f.dataType.simpleString() == "string" else F.col(f.name)
             for f in info.schema.fields]
     safe = info.select(*cols)

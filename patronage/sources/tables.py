@@ -28,3 +28,19 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(base_dir)
+
+
+def read_snapshot(spark: SparkSession, path: str, period_column: str, period) -> DataFrame:
+    """One period (a day or month partition) of a table stored by period.
+
+    The equality on the partition column prunes every other partition's
+    files at planning time.
+    """
+    from pyspark.sql import functions as F
+
+    return spark.read.parquet(path).where(F.col(period_column) == F.lit(period))
+
+
+def preview(df: DataFrame, n: int, order_by: list) -> DataFrame:
+    """The first ``n`` rows by ``order_by`` (a per-partition top-n, then a merge)."""
+    return df.orderBy(*order_by).limit(n)
