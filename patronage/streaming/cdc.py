@@ -131,6 +131,17 @@ def cdc_ingest_stream(spark: SparkSession, records: DataFrame, changes_path: str
     return writer.start()
 
 
+def message_counts(query) -> dict[str, int]:
+    """Records seen and skipped (null or malformed) over the query's recent micro-batches."""
+    totals = {"records": 0, "skipped": 0}
+    for progress in query.recentProgress:
+        metrics = (progress.observedMetrics or {}).get("cdc_messages")
+        if metrics is not None:
+            for name in totals:
+                totals[name] += int(metrics[name] or 0)
+    return totals
+
+
 def publish_tables(spark: SparkSession, changes_path: str, tables_path: str) -> DataFrame:
     """Write the current rows as one keyed table per source table (``table_name=`` folders)."""
     rows = current_fields(latest_rows(spark, changes_path, ["table_name", "row_key"]))
@@ -150,6 +161,10 @@ def cdc_ingest(spark: SparkSession, base_dir: str, root: str | None = None) -> D
     records = read_table_stream(spark, base_dir, "cdc_log")
     query = cdc_ingest_stream(spark, records, f"{run_root}/changes", checkpoint)
     run_to_end(query)
+    counts = message_counts(query)
+    spark.createDataFrame([(counts["records"], counts["skipped"])],
+                          "records long, skipped long").write.mode("overwrite").json(
+        f"{run_root}/message_counts")
     return publish_tables(spark, f"{run_root}/changes", f"{run_root}/tables")
 
 

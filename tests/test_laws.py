@@ -127,3 +127,20 @@ def test_lattice_split_gives_the_same_cube(spark, sf001):
     plain = cb.build_cube(measured, cb.DAILY_GROUPS)
     split = cb.build_cube(measured, cb.DAILY_GROUPS, split=(6, 0, 1))
     assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+
+
+def test_account_scope_equals_group_scope_on_a_composite_key(spark, sf01, tmp_path):
+    """Per-account rows are independent: the account scope is the group scope over (customer, account)."""
+    folder = str(tmp_path / "composite")
+    sales = spark.read.parquet(f"{sf01}/sale_fact.parquet")
+    composite = sales.withColumn("customerid", F.col("customerid") * 100000 + F.col("accountid"))
+    composite.write.parquet(f"{folder}/sale_fact.parquet")
+    spark.read.parquet(f"{sf01}/goods.parquet").write.parquet(f"{folder}/goods.parquet")
+    jobs = [lifecycle.purchase_state_as_of, lifecycle.daily_labels,
+            lifecycle.monthly_labels_rollup, lifecycle.monthly_tiers, lifecycle.newcomer_tiers,
+            lifecycle.history_monthly_labels, lifecycle.history_tiers, lifecycle.brand_pairing]
+    for job in jobs:
+        account = job(spark, sf01, scope="account").withColumn(
+            "customerid", F.col("customerid") * 100000 + F.col("accountid")).drop("accountid")
+        group = job(spark, folder, scope="group").drop("accountid")
+        assert _rows(account.select(*group.columns)) == _rows(group), job.__name__

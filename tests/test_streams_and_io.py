@@ -128,3 +128,14 @@ def test_fact_partition_rerun_replaces(spark, sf01, tmp_path):
     n = spark.read.parquet(path).count()
     facts.sales_fact_load(spark, sf01, "2019-06", "6000", fact_path=path)
     assert spark.read.parquet(path).count() == n
+
+
+def test_skipped_messages_are_counted(spark, tmp_path):
+    folder = tmp_path / "count-in"
+    df = spark.createDataFrame(SEQUENCE, RECORD_SCHEMA)
+    df.coalesce(1).write.parquet(str(folder / "cdc_log.parquet"))
+    stream = spark.readStream.schema(df.schema).parquet(str(folder / "cdc_log.parquet"))
+    query = cdc.cdc_ingest_stream(spark, stream, str(tmp_path / "count-changes"),
+                                  str(tmp_path / "count-ckpt"))
+    changelog.run_to_end(query)
+    assert cdc.message_counts(query) == {"records": 8, "skipped": 2}
