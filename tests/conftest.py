@@ -50,14 +50,30 @@ def sf001():
     return data_dir("sf0.001")
 
 
-@pytest.fixture(scope="session")
-def duck01():
+def duck_views(base: str):
     import duckdb
 
     con = duckdb.connect()
-    base = data_dir("sf0.01")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck01():
+    con = duck_views(data_dir("sf0.01"))
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="session")
+def odd():
+    return data_dir("odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd():
+    con = duck_views(data_dir("odd"))
     yield con
     con.close()
 

@@ -19,3 +19,9 @@ def job(name):
 @pytest.mark.parametrize("name", reference_sql_names())
 def test_job_matches_sql(spark, sf01, duck01, name):
     assert_same_rows(job(name)(spark, sf01), duck01, reference_sql(name))
+
+
+@pytest.mark.parametrize("name", reference_sql_names())
+def test_job_matches_sql_on_odd_rows(spark, odd, duck_odd, name):
+    """The same statements over tables with NULLs, repeated rows and repeated keys."""
+    assert_same_rows(job(name)(spark, odd), duck_odd, reference_sql(name))
