@@ -15,12 +15,23 @@ from ..operators import dimensions as dims
 from ..operators import lifecycle as lc
 from ..operators import tiers as tr
 from ..session import stage_table
+from ..sources import sinks
 from ..sources.tables import read_table
 
 # First month of label history for the carried-forward tier recursion.
 TIER_HISTORY_START = "2017-01"
 
 
+def _store_partition(spark: SparkSession, df: DataFrame, path: str | None, column: str,
+                     value) -> DataFrame:
+    """With a path, replace the partition ``column = value`` and return it read back."""
+    if not path:
+        return df
+    sinks.overwrite_partitions(df, path, [column])
+    stored = spark.read.parquet(path).where(F.col(column) == F.lit(value))
+    return stored.select(*df.columns)
+
+
 def tagged_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sale lines with ``is_own``; lines of unknown products are dropped."""
     return lc.tag_ownership(read_table(spark, base_dir, "sale_fact"),
@@ -82,11 +93,17 @@ def daily_labels_retained_rules(spark: SparkSession, base_dir: str, as_of="2019-
 
 def monthly_labels_rollup(spark: SparkSession, base_dir: str, month="2019-06",
                           through="2019-06-30", scope: str = "group",
-                          days: DataFrame | None = None) -> DataFrame:
-    """One label per customer for a month (or month to date)."""
+                          days: DataFrame | None = None,
+                          labels_path: str | None = None) -> DataFrame:
+    """One label per customer for a month (or month to date).
+
+    With ``labels_path`` the month's partition of the stored monthly labels
+    is replaced and other months are left as they are.
+    """
     keys = lc.scope_keys(scope)
     days = days if days is not None else day_level(spark, base_dir, keys, through)
-    return lc.label_monthly(days, keys, month, through)
+    labels = lc.label_monthly(days, keys, month, through)
+    return _store_partition(spark, labels, labels_path, "month", month_start(month))
 
 
 def monthly_labels_legacy(spark: SparkSession, base_dir: str, month="2019-06",
@@ -97,12 +114,18 @@ def monthly_labels_legacy(spark: SparkSession, base_dir: str, month="2019-06",
 
 
 def monthly_tiers(spark: SparkSession, base_dir: str, month="2019-05",
-                  scope: str = "group", half_open: bool = False) -> DataFrame:
-    """Spend tier per customer and side from a month's labels, effective next month."""
+                  scope: str = "group", half_open: bool = False,
+                  tiers_path: str | None = None) -> DataFrame:
+    """Spend tier per customer and side from a month's labels, effective next month.
+
+    With ``tiers_path`` only the tier partition of month M + 1 is replaced.
+    """
     keys = lc.scope_keys(scope)
     days = day_level(spark, base_dir, keys, month_end(month), reuse=True)
     labels = lc.label_monthly(days, keys, month, month_end(month))
-    return tr.monthly_tiers(days, labels, keys, month, half_open)
+    tiers = tr.monthly_tiers(days, labels, keys, month, half_open)
+    return _store_partition(spark, tiers, tiers_path, "month",
+                            add_months(month_start(month), 1))
 
 
 def half_open_tiers(spark: SparkSession, base_dir: str, month="2019-05",
@@ -112,10 +135,18 @@ def half_open_tiers(spark: SparkSession, base_dir: str, month="2019-05",
 
 
 def newcomer_tiers(spark: SparkSession, base_dir: str, day="2019-06-12",
-                   scope: str = "group") -> DataFrame:
-    """Tier of every customer side first seen on ``day``, from that day's spend."""
+                   scope: str = "group", tiers_path: str | None = None) -> DataFrame:
+    """Tier of every customer side first seen on ``day``, from that day's spend.
+
+    With ``tiers_path`` the rows are appended to the month's tier partition,
+    skipping keys already stored, so a rerun adds nothing.
+    """
     keys = lc.scope_keys(scope)
-    return tr.newcomer_tiers(day_level(spark, base_dir, keys, day), keys, day, day)
+    tiers = tr.newcomer_tiers(day_level(spark, base_dir, keys, day), keys, day, day)
+    if tiers_path:
+        sinks.append_new_keys(spark, tiers, tiers_path, ["customerid", "accountid", "is_own",
+                                                         "month"], ["month"])
+    return tiers
 
 
 def tiers_in_force(spark: SparkSession, base_dir: str, keys: list[str], as_of,
@@ -128,49 +159,98 @@ def tiers_in_force(spark: SparkSession, base_dir: str, keys: list[str], as_of,
 
 
 def daily_customer_dimension(spark: SparkSession, base_dir: str, as_of="2019-06-30",
-                             scope: str = "group") -> DataFrame:
-    """Daily customer dimension: labels, tier in force and customer details."""
+                             scope: str = "group", publish_root: str | None = None,
+                             prefix: str | None = None) -> DataFrame:
+    """Daily customer dimension: labels, tier in force and customer details.
+
+    With ``publish_root`` the rows are published as the per-day table
+    ``<prefix>_<yyyyMMdd>`` (default prefix ``customer_dim_<scope>``); a
+    rerun replaces that day's table.
+    """
     keys = lc.scope_keys(scope)
     days = day_level(spark, base_dir, keys, as_of, reuse=True)
     labels = daily_labels(spark, base_dir, as_of, scope, days=days)
     tiers = tiers_in_force(spark, base_dir, keys, as_of, days)
-    return dims.customer_dimension(labels, tiers, read_table(spark, base_dir, "customer_info"),
-                                   keys, "as_of")
+    dim = dims.customer_dimension(labels, tiers, read_table(spark, base_dir, "customer_info"),
+                                  keys, "as_of")
+    if publish_root:
+        name = sinks.publish_period_table(spark, dim, publish_root,
+                                          prefix or f"customer_dim_{scope}",
+                                          as_date(as_of).strftime("%Y%m%d"))
+        return spark.table(name)
+    return dim
 
 
 def monthly_customer_dimension(spark: SparkSession, base_dir: str, month="2019-06",
-                               through="2019-06-30", scope: str = "group") -> DataFrame:
-    """Monthly customer dimension: monthly labels, the month's tiers and details."""
+                               through="2019-06-30", scope: str = "group",
+                               publish_root: str | None = None,
+                               prefix: str | None = None) -> DataFrame:
+    """Monthly customer dimension: monthly labels, the month's tiers and details.
+
+    With ``publish_root`` the rows are published as the per-month table
+    ``<prefix>_<yyyyMM>`` (default prefix ``customer_dim_month_<scope>``),
+    replaced on rerun.
+    """
     keys = lc.scope_keys(scope)
     days = day_level(spark, base_dir, keys, through, reuse=True)
     labels = monthly_labels_rollup(spark, base_dir, month, through, scope, days=days)
     tiers = tiers_in_force(spark, base_dir, keys, through, days)
-    return dims.customer_dimension(labels, tiers, read_table(spark, base_dir, "customer_info"),
-                                   keys, "month")
+    dim = dims.customer_dimension(labels, tiers, read_table(spark, base_dir, "customer_info"),
+                                  keys, "month")
+    if publish_root:
+        name = sinks.publish_period_table(spark, dim, publish_root,
+                                          prefix or f"customer_dim_month_{scope}",
+                                          month_start(month).strftime("%Y%m"))
+        return spark.table(name)
+    return dim
 
 
 def history_monthly_labels(spark: SparkSession, base_dir: str, month="2019-06",
-                           scope: str = "group") -> DataFrame:
-    """Monthly labels straight from own-brand history (historical replay)."""
+                           scope: str = "group", labels_path: str | None = None) -> DataFrame:
+    """Monthly labels straight from own-brand history (historical replay).
+
+    With ``labels_path`` the month's partition is replaced.
+    """
     keys = lc.scope_keys(scope)
     own = tagged_sales(spark, base_dir).where(F.col("is_own") == 1)
-    return lc.label_history_month(own, keys, month)
+    labels = lc.label_history_month(own, keys, month)
+    return _store_partition(spark, labels, labels_path, "month", month_start(month))
 
 
 def history_tiers(spark: SparkSession, base_dir: str, month="2019-05",
-                  scope: str = "group") -> DataFrame:
+                  scope: str = "group", tiers_path: str | None = None) -> DataFrame:
     """Own-brand tiers from the history labels, effective in the same month."""
     keys = lc.scope_keys(scope)
     days = day_level(spark, base_dir, keys, month_end(month), reuse=True)
     labels = lc.label_history_month(days.where(F.col("is_own") == 1), keys, month)
-    return tr.history_tiers(days, labels, keys, month)
+    tiers = tr.history_tiers(days, labels, keys, month)
+    return _store_partition(spark, tiers, tiers_path, "month", month_start(month))
 
 
 def history_backfill_labels(spark: SparkSession, base_dir: str, start="2019-04-01",
-                            end="2019-06-30", scope: str = "group") -> DataFrame:
-    """Daily labels for every day of an inclusive date range, in one plan."""
+                            end="2019-06-30", scope: str = "group",
+                            labels_path: str | None = None,
+                            state_path: str | None = None) -> DataFrame:
+    """Daily labels for every day of an inclusive date range, in one plan.
+
+    With ``labels_path`` one label partition per day of the range is
+    written (replacing those days only); with ``state_path`` the purchase
+    state of ``end`` is stored as that day's state partition, so the
+    nightly job can continue from it.
+    """
     keys = lc.scope_keys(scope)
-    return lc.backfill_labels(purchase_days_of(spark, base_dir, keys), keys, start, end)
+    days = purchase_days_of(spark, base_dir, keys)
+    labels = lc.backfill_labels(days, keys, start, end)
+    if state_path:
+        state = lc.purchase_state(days.where(F.col("sdate") <= F.lit(as_date(end))), keys)
+        sinks.overwrite_partitions(state.select(*lc.STATE_COLUMNS)
+                                   .withColumn("as_of", F.lit(as_date(end))), state_path, ["as_of"])
+    if labels_path:
+        sinks.overwrite_partitions(labels, labels_path, ["as_of"])
+        return spark.read.parquet(labels_path).where(
+            F.col("as_of").between(F.lit(as_date(start)), F.lit(as_date(end)))).select(
+            *lc.LABEL_COLUMNS)
+    return labels
 
 
 def daily_labels_simple(spark: SparkSession, base_dir: str, as_of="2019-06-30") -> DataFrame:
