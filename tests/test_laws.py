@@ -144,3 +144,67 @@ def test_account_scope_equals_group_scope_on_a_composite_key(spark, sf01, tmp_pa
             "customerid", F.col("customerid") * 100000 + F.col("accountid")).drop("accountid")
         group = job(spark, folder, scope="group").drop("accountid")
         assert _rows(account.select(*group.columns)) == _rows(group), job.__name__
+
+
+def test_tier_carry_forward_against_a_month_by_month_loop(spark, sf001):
+    """The window form equals carrying each churned customer's tier forward month by month."""
+    import duckdb
+
+    con = duckdb.connect()
+    for t in ("sale_fact", "goods"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+
+    def month_rows(first: dt.date, last: dt.date):
+        return con.execute(f"""
+            WITH days AS (
+              SELECT DISTINCT s.customerid, g.is_own, s.sdate FROM sale_fact s
+              JOIN goods g ON g.goodsid = s.goodsid WHERE s.sdate <= DATE '{last}'),
+            own AS (SELECT customerid, sdate, lag(sdate) OVER (PARTITION BY customerid ORDER BY sdate) AS prev
+                    FROM days WHERE is_own = 1),
+            newk AS (SELECT DISTINCT customerid FROM own WHERE sdate >= DATE '{first}'
+                     AND (prev IS NULL OR date_diff('day', prev, sdate) > 90)),
+            lastd AS (SELECT customerid, max(sdate) FILTER (WHERE is_own = 1) AS o,
+                             max(sdate) FILTER (WHERE is_own = 0) AS c FROM days GROUP BY customerid),
+            sales AS (SELECT s.customerid, s.sdate, s.amount FROM sale_fact s
+                      JOIN goods g ON g.goodsid = s.goodsid
+                      WHERE s.sdate BETWEEN DATE '{last}' - INTERVAL 90 DAY AND DATE '{last}')
+            SELECT l.customerid,
+                   CASE WHEN n.customerid IS NOT NULL THEN 'new'
+                        WHEN (l.o IS NOT NULL AND date_diff('day', l.o, DATE '{last}') > 90)
+                          OR (l.o IS NULL AND date_diff('day', l.c, DATE '{last}') > 90) THEN 'churned'
+                        ELSE 'retained' END,
+                   (SELECT sum(amount) FROM sales x WHERE x.customerid = l.customerid),
+                   (SELECT count(*) FROM sales x WHERE x.customerid = l.customerid),
+                   (SELECT sum(amount) FROM sales x WHERE x.customerid = l.customerid AND x.sdate >= DATE '{first}'),
+                   (SELECT count(*) FROM sales x WHERE x.customerid = l.customerid AND x.sdate >= DATE '{first}')
+            FROM lastd l LEFT JOIN newk n ON n.customerid = l.customerid""").fetchall()
+
+    def band(total, divisor):
+        if total is None:
+            return 4
+        v = total / divisor
+        if v < 10000:
+            return 1
+        if 10000 < v < 100000:
+            return 2
+        if 100000 < v < 1000000:
+            return 3
+        return 4
+
+    carried: dict = {}
+    month = dt.date(2017, 1, 1)
+    target = dt.date(2019, 5, 1)
+    while month <= target:
+        nxt = dt.date(month.year + month.month // 12, month.month % 12 + 1, 1)
+        tiers = {}
+        for cid, label, win, win_n, mon, mon_n in month_rows(month, nxt - DAY):
+            if label == "new" and mon_n:
+                tiers[cid] = band(mon, 1)
+            elif label == "retained" and win_n:
+                tiers[cid] = band(win, 3)
+            elif label == "churned" and cid in carried:
+                tiers[cid] = carried[cid]
+        carried = tiers
+        month = nxt
+    got = {r.customerid: r.spend_tier for r in lifecycle.tier_carry_forward(spark, sf001, "2019-05").collect()}
+    assert got == carried
