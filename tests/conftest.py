@@ -1,4 +1,4 @@
-"""Shared fixtures: a local Spark session, the table folders, a DuckDB oracle."""
+"""Shared fixtures: a local Spark session, the table folders, DuckDB views of the tables."""
 
 from __future__ import annotations
 

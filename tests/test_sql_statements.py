@@ -4,7 +4,7 @@ import pytest
 from conftest import assert_same_rows
 
 from patronage.plans import analytics, cubes, facts, lifecycle, masterdata
-from patronage.plans import reference_sql, reference_sql_names
+from patronage.plans import sql_statement, sql_statement_names
 
 MODULES = (lifecycle, facts, masterdata, analytics, cubes)
 
@@ -16,12 +16,12 @@ def job(name):
     raise LookupError(name)
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", sql_statement_names())
 def test_job_matches_sql(spark, sf01, duck01, name):
-    assert_same_rows(job(name)(spark, sf01), duck01, reference_sql(name))
+    assert_same_rows(job(name)(spark, sf01), duck01, sql_statement(name))
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", sql_statement_names())
 def test_job_matches_sql_on_odd_rows(spark, odd, duck_odd, name):
     """The same statements over tables with NULLs, repeated rows and repeated keys."""
-    assert_same_rows(job(name)(spark, odd), duck_odd, reference_sql(name))
+    assert_same_rows(job(name)(spark, odd), duck_odd, sql_statement(name))
