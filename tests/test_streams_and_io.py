@@ -139,3 +139,61 @@ def test_skipped_messages_are_counted(spark, tmp_path):
                                   str(tmp_path / "count-ckpt"))
     changelog.run_to_end(query)
     assert cdc.message_counts(query) == {"records": 8, "skipped": 2}
+
+
+def test_restart_resumes_from_the_checkpoint(spark, sf001, tmp_path):
+    """Stop after part of the log, add the rest, restart on the same checkpoint: same tables."""
+    log = spark.read.parquet(f"{sf001}/cdc_log.parquet")
+    records = [tuple(r) for r in log.orderBy("kafka_offset").collect()]
+    half = len(records) // 2
+    inbox = tmp_path / "inbox"
+    changes, ckpt = str(tmp_path / "changes"), str(tmp_path / "ckpt")
+
+    def drop(rows, name):
+        spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.parquet(str(inbox / name))
+
+    def run():
+        stream = (spark.readStream.schema(log.schema).option("recursiveFileLookup", "true")
+                  .parquet(str(inbox)))
+        changelog.run_to_end(cdc.cdc_ingest_stream(spark, stream, changes, ckpt))
+
+    drop(records[:half], "part1")
+    run()
+    batches_after_first = len(list((tmp_path / "changes").glob("batch_id=*")))
+    drop(records[half:], "part2")
+    run()
+    assert len(list((tmp_path / "changes").glob("batch_id=*"))) > batches_after_first
+    resumed = cdc.publish_tables(spark, changes, str(tmp_path / "tables"))
+    single = _ingest(spark, tmp_path, records, 1, "single-run")
+    key = ["table_name", "row_key", "field", "value"]
+    assert sorted(map(tuple, resumed.select(*key).collect())) == \
+        sorted(map(tuple, single.select(*key).collect()))
+
+
+def test_daily_spend_stream_restart_counts_each_line_once(spark, sf001, tmp_path):
+    lines = spark.read.parquet(f"{sf001}/sale_fact.parquet")
+    inbox = tmp_path / "lines"
+    first, second = lines.randomSplit([0.5, 0.5], seed=7)
+    goods = spark.read.parquet(f"{sf001}/goods.parquet")
+    changes, ckpt = str(tmp_path / "changes"), str(tmp_path / "ckpt")
+
+    def run():
+        stream = (spark.readStream.schema(lines.schema).option("recursiveFileLookup", "true")
+                  .parquet(str(inbox)))
+        from patronage.operators.lifecycle import tag_ownership
+
+        query = (spend.live_daily_spend(tag_ownership(stream, goods)).writeStream
+                 .outputMode("update").option("checkpointLocation", ckpt)
+                 .foreachBatch(changelog.batch_writer(changes)).trigger(availableNow=True).start())
+        changelog.run_to_end(query)
+
+    first.write.parquet(str(inbox / "a"))
+    run()
+    run()
+    second.write.parquet(str(inbox / "b"))
+    run()
+    got = changelog.latest_rows(spark, changes, spend.SPEND_KEYS)
+    want = analytics.daily_spend(spark, sf001).drop("accountid")
+    cols = ["customerid", "is_own", "sdate", "amount", "lines"]
+    assert sorted(map(tuple, got.select(*cols).collect())) == \
+        sorted(map(tuple, want.select(*cols).collect()))
