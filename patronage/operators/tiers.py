@@ -177,3 +177,42 @@ def tier_carry_forward(tagged: DataFrame, month_labels: DataFrame, last_month) -
             .where(F.col("spend_tier") >= 0)
             .select("customerid", F.col("spend_tier").cast("int").alias("spend_tier"),
                     F.add_months("month", 1).alias("month")))
+
+
+def tier_series(days: DataFrame, month_labels: DataFrame, keys: list[str], first_month,
+                last_month, half_open: bool = False) -> DataFrame:
+    """The monthly tier run of every month in a range, in one plan.
+
+    ``days`` is the keys/side/day table (``amount``, ``lines``) and
+    ``month_labels`` the monthly label series over the same months. Each
+    day's spend is expanded to the (at most four) month ends whose trailing
+    91-day window holds it, so every month's window and month sums come
+    from one aggregation. Rows are those of :func:`monthly_tiers` for each
+    month, with ``month`` the month they take effect.
+    """
+    first = month_start(first_month)
+    last = month_end(last_month)
+    tier = half_open_tier if half_open else spend_tier
+    candidates = F.sequence(F.trunc("sdate", "MM"),
+                            F.trunc(F.date_add("sdate", TRAILING_DAYS), "MM"),
+                            F.expr("INTERVAL 1 MONTH"))
+    in_month = F.trunc("sdate", "MM") == F.col("month")
+    sums = (days.where(F.col("sdate") <= F.lit(last))
+            .withColumn("month", F.explode(candidates))
+            .where((F.col("month") >= F.lit(first)) & (F.last_day("month") <= F.lit(last)))
+            .where(F.datediff(F.last_day("month"), "sdate") <= TRAILING_DAYS)
+            .groupBy(*keys, "is_own", "month")
+            .agg(F.sum("amount").alias("window_sum"),
+                 F.sum(F.when(in_month, F.col("amount"))).alias("month_sum"),
+                 F.sum(F.when(in_month, F.col("lines"))).alias("month_lines")))
+    lab = month_labels.select(*keys, "month", "is_new", "is_retained", "is_churned", "ever_own")
+    active = (lab.where((F.col("is_new") == 1) | (F.col("is_retained") == 1))
+              .join(sums, [*keys, "month"])
+              .where((F.col("is_new") == 0) | (F.col("month_lines") > 0))
+              .select(*keys, "month", "is_own",
+                      F.when(F.col("is_new") == 1, tier(F.col("month_sum")))
+                       .otherwise(tier(F.col("window_sum"), 3)).alias("spend_tier")))
+    churned = lab.where(F.col("is_churned") == 1).select(
+        *keys, "month", F.col("ever_own").alias("is_own"), F.lit(0).alias("spend_tier"))
+    out = active.unionByName(churned).withColumn("month", F.add_months("month", 1))
+    return with_account(out, keys).select(*TIER_COLUMNS)

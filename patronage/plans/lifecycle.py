@@ -292,3 +292,17 @@ def brand_pairing(spark: SparkSession, base_dir: str, as_of="2019-06-30",
     """Own-brand and competitor purchase dates side by side per customer."""
     keys = lc.scope_keys(scope)
     return lc.pair_sides(_state(spark, base_dir, keys, as_of), keys)
+
+
+def tier_history_series(spark: SparkSession, base_dir: str, first_month="2019-01",
+                        last_month="2019-06", scope: str = "group") -> DataFrame:
+    """Monthly tier runs of every month in a range (each effective the next month).
+
+    One plan over one scan of the sale lines, for tier trend reports and for
+    rebuilding the tier history after a correction, instead of one job per
+    month.
+    """
+    keys = lc.scope_keys(scope)
+    days = day_level(spark, base_dir, keys, month_end(last_month), reuse=True)
+    labels = lc.label_month_series(days, keys, first_month, last_month)
+    return tr.tier_series(days, labels, keys, first_month, last_month)

@@ -208,3 +208,12 @@ def test_tier_carry_forward_against_a_month_by_month_loop(spark, sf001):
         month = nxt
     got = {r.customerid: r.spend_tier for r in lifecycle.tier_carry_forward(spark, sf001, "2019-05").collect()}
     assert got == carried
+
+
+def test_tier_series_equals_each_months_tier_run(spark, sf01):
+    for scope in ("group", "account"):
+        series = lifecycle.tier_history_series(spark, sf01, "2019-03", "2019-05", scope)
+        for month, effective in (("2019-03", dt.date(2019, 4, 1)), ("2019-04", dt.date(2019, 5, 1)),
+                                 ("2019-05", dt.date(2019, 6, 1))):
+            single = lifecycle.monthly_tiers(spark, sf01, month, scope)
+            assert _rows(series.where(F.col("month") == F.lit(effective))) == _rows(single)
