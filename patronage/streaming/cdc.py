@@ -6,24 +6,19 @@ and ``r`` (snapshot read) set each field present in ``after`` (a JSON null
 is stored as the empty string); ``d`` deletes the row; other operations
 are ignored.
 
-Applying is keyed state per (table, row key): every field remembers the
-offset that set it and the row remembers the offset of its last delete.
-A record changes a field only when its offset is newer than both, and a
-delete drops the fields it is newer than. The result is therefore the same
-whatever the micro-batch boundaries, arrival order within a key or
-redelivery of records. Null and malformed messages are skipped and counted
-as an observed metric of the stream.
+Applying keeps, in Spark's state store, the latest value of every cell
+(table, row key, field) by offset, and each row's latest delete as a marker
+cell; a field is live when it is newer than its row's latest delete. Taking
+maxima by offset gives the same result whatever the micro-batch
+boundaries, arrival order within a key or redelivery of records, and it
+runs entirely in the JVM. Null and malformed messages are skipped and
+counted as an observed metric of the stream.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..session import checkpoint_root, fresh_folder, storage_root
 from ..sources.tables import read_table_stream
@@ -33,8 +28,6 @@ VALUE_SCHEMA = "struct<op:string, after:map<string,string>, _corrupt_record:stri
 UPSERT_OPS = ("c", "u", "r")
 DELETE_OP = "d"
 
-IMAGE_SCHEMA = "table_name string, row_key string, image string"
-STATE_SCHEMA = "cells string, tomb bigint"
 
 
 def _parsed_value() -> Column:
@@ -68,53 +61,50 @@ def cdc_decode(records: DataFrame, keep_topic: bool = False) -> DataFrame:
     return records.where(is_valid_message()).select(*cols)
 
 
-def apply_changes(decoded: DataFrame) -> DataFrame:
-    """Keyed stateful fold of decoded changes into row images (update mode).
+# Field name of the marker cell that records a row's latest delete.
+DELETE_MARKER = "\u0000deleted"
+
+
+def change_cells(decoded: DataFrame) -> DataFrame:
+    """Decoded changes as cells: one per field set by c/u/r, one delete marker per d.
 
-    The fold is defined inside this function so that it is shipped to the
-    executors by value and needs no installed package there.
+    A JSON null is stored as the empty string; other operations make no cell.
     """
-    upsert_ops, delete_op = UPSERT_OPS, DELETE_OP
-
-    def fold(key: tuple, batches: Iterator[pd.DataFrame],
-             state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            cells_text, tomb = state.get
-            cells = json.loads(cells_text)
-        else:
-            cells, tomb = {}, -1
-        for pdf in batches:
-            ordered = pdf[["op", "after_json", "kafka_offset"]].sort_values("kafka_offset")
-            for op, after, offset in ordered.itertuples(index=False):
-                offset = int(offset)
-                if op == delete_op:
-                    if offset > tomb:
-                        tomb = offset
-                        cells = {f: v for f, v in cells.items() if v[1] > tomb}
-                elif op in upsert_ops and isinstance(after, str) and offset > tomb:
-                    for field, value in json.loads(after).items():
-                        held = cells.get(field)
-                        if held is None or offset > held[1]:
-                            cells[field] = ["" if value is None else str(value), offset]
-        state.update((json.dumps(cells, ensure_ascii=False), tomb))
-        image = json.dumps({f: v[0] for f, v in cells.items()}, ensure_ascii=False)
-        yield pd.DataFrame({"table_name": [key[0]], "row_key": [key[1]], "image": [image]})
-
-    changes = decoded.select("table_name", "row_key", "op",
-                             F.to_json(F.col("after")).alias("after_json"), "kafka_offset")
-    return changes.groupBy("table_name", "row_key").applyInPandasWithState(
-        fold, IMAGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-
-
-def current_fields(images: DataFrame) -> DataFrame:
-    """One row per live field of each table and row key."""
-    cells = F.from_json(F.col("image"), "map<string,string>")
-    return (images.select("table_name", "row_key", F.explode(cells).alias("field", "value")))
+    upserts = (decoded.where(F.col("op").isin(*UPSERT_OPS) & F.col("after").isNotNull())
+               .select("table_name", "row_key", F.explode("after").alias("field", "value"),
+                       "kafka_offset")
+               .withColumn("value", F.coalesce(F.col("value"), F.lit(""))))
+    deletes = decoded.where(F.col("op") == DELETE_OP).select(
+        "table_name", "row_key", F.lit(DELETE_MARKER).alias("field"),
+        F.lit(None).cast("string").alias("value"), "kafka_offset")
+    return upserts.unionByName(deletes)
+
+
+def latest_cells(cells: DataFrame) -> DataFrame:
+    """Latest value and offset of every cell (a streaming aggregation in update mode).
+
+    Taking the value of the highest offset per cell is the same whatever
+    the batch boundaries, arrival order or redelivery.
+    """
+    return cells.groupBy("table_name", "row_key", "field").agg(
+        F.max_by("value", "kafka_offset").alias("value"),
+        F.max("kafka_offset").alias("kafka_offset"))
+
+
+def live_fields(cells: DataFrame) -> DataFrame:
+    """Current fields: cells newer than their row's latest delete."""
+    deleted = cells.where(F.col("field") == DELETE_MARKER).select(
+        "table_name", "row_key", F.col("kafka_offset").alias("_deleted_at"))
+    kept = cells.where(F.col("field") != DELETE_MARKER).join(
+        deleted, ["table_name", "row_key"], "left")
+    return kept.where(F.col("_deleted_at").isNull()
+                      | (F.col("kafka_offset") > F.col("_deleted_at"))).select(
+        "table_name", "row_key", "field", "value")
 
 
 def cdc_ingest_stream(spark: SparkSession, records: DataFrame, changes_path: str,
                       checkpoint: str, trigger: dict | None = None):
-    """Start the ingest query: decode, count skipped messages, fold, log images.
+    """Start the ingest query: decode, count skipped messages, keep the latest cells.
 
     ``records`` is a streaming DataFrame of change records (Kafka or a file
     stream with the same columns). Progress is checkpointed after each
@@ -123,8 +113,8 @@ def cdc_ingest_stream(spark: SparkSession, records: DataFrame, changes_path: str
     observed = records.observe(
         "cdc_messages", F.count(F.lit(1)).alias("records"),
         F.count(F.when(~is_valid_message(), 1)).alias("skipped"))
-    images = apply_changes(cdc_decode(observed))
-    writer = (images.writeStream.outputMode("update")
+    cells = latest_cells(change_cells(cdc_decode(observed)))
+    writer = (cells.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(batch_writer(changes_path)))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -144,7 +134,7 @@ def message_counts(query) -> dict[str, int]:
 
 def publish_tables(spark: SparkSession, changes_path: str, tables_path: str) -> DataFrame:
     """Write the current rows as one keyed table per source table (``table_name=`` folders)."""
-    rows = current_fields(latest_rows(spark, changes_path, ["table_name", "row_key"]))
+    rows = live_fields(latest_rows(spark, changes_path, ["table_name", "row_key", "field"]))
     rows.write.mode("overwrite").partitionBy("table_name").parquet(tables_path)
     return spark.read.parquet(tables_path).select("table_name", "row_key", "field", "value")
 
