@@ -217,3 +217,17 @@ def test_tier_series_equals_each_months_tier_run(spark, sf01):
                                  ("2019-05", dt.date(2019, 6, 1))):
             single = lifecycle.monthly_tiers(spark, sf01, month, scope)
             assert _rows(series.where(F.col("month") == F.lit(effective))) == _rows(single)
+
+
+def test_buckets_of_each_size_sum_to_the_full_cube(spark, sf001):
+    merged = cubes.cube_segment_merge(spark, sf001)
+    full = cubes.sales_cube_daily(spark, sf001)
+    dims = [c for g in cb.DAILY_GROUPS for c in g]
+    cols = ["gid", *dims, "row_count", "quantity", "amount"]
+    for size in (7, 28):
+        part = merged.where(F.col("bucket_days") == size)
+        assert part.where(F.datediff("bucket_start", F.lit(dt.date(2016, 10, 1))) % size != 0).count() == 0
+        summed = part.groupBy("gid", *dims).agg(F.sum("row_count").alias("row_count"),
+                                                F.sum("quantity").alias("quantity"),
+                                                F.sum("amount").alias("amount"))
+        assert _rows(summed.select(*cols)) == _rows(full.select(*cols))
