@@ -197,3 +197,64 @@ def test_daily_spend_stream_restart_counts_each_line_once(spark, sf001, tmp_path
     cols = ["customerid", "is_own", "sdate", "amount", "lines"]
     assert sorted(map(tuple, got.select(*cols).collect())) == \
         sorted(map(tuple, want.select(*cols).collect()))
+
+
+def test_decode_against_python_json(spark, sf01):
+    """Brute force: parse every record with the json module and compare."""
+    log = spark.read.parquet(f"{sf01}/cdc_log.parquet").collect()
+    expect = []
+    for r in log:
+        try:
+            value = json.loads(r.value) if r.value is not None else None
+        except ValueError:
+            value = None
+        if not isinstance(value, dict):
+            continue
+        key = json.loads(r.key)
+        after = value.get("after")
+        after = None if after is None else {k: (None if v is None else str(v)) for k, v in after.items()}
+        expect.append((r.topic.split(".")[2], "|".join(str(v) for v in key.values()),
+                       value.get("op"), None if after is None else tuple(sorted(after.items())),
+                       r.kafka_partition, r.kafka_offset))
+    got = [(r.table_name, r.row_key, r.op,
+            None if r.after is None else tuple(sorted(r.after.items())), r.kafka_partition,
+            r.kafka_offset) for r in cdc.cdc_decode_table(spark, sf01).collect()]
+    assert sorted(got, key=str) == sorted(expect, key=str)
+
+
+def test_spend_quantiles_within_rank_tolerance(spark, sf01):
+    out = {r.provincename: r for r in analytics.spend_quantile_estimate(spark, sf01).collect()}
+    sales = spark.read.parquet(f"{sf01}/sale_fact.parquet").where(
+        "sdate between date'2019-06-01' and date'2019-06-30'")
+    info = spark.read.parquet(f"{sf01}/customer_info.parquet")
+    spend = (sales.groupBy("customerid").agg(F.sum("amount").alias("spend"))
+             .where("spend is not null")
+             .join(info.select(F.col("id").alias("customerid"), "provincename"), "customerid", "left")
+             .withColumn("provincename", F.coalesce("provincename", F.lit("其他"))))
+    groups: dict = {}
+    for r in spend.collect():
+        groups.setdefault(r.provincename, []).append(r.spend)
+    assert set(groups) == set(out)
+    for prov, values in groups.items():
+        values.sort()
+        n = len(values)
+        assert out[prov].customers == n
+        for q, got in ((0.5, out[prov].p50), (0.9, out[prov].p90)):
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_enrich_stream_equals_batch_join(spark, sf001, tmp_path):
+    from patronage.streaming import enrich
+
+    rows = spark.read.parquet(f"{sf001}/erp_sale_rows.parquet")
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit(""))
+             for c in ("saledtlid", "saleid", "source_code", "goodsid", "goodsqty", "l_money")]
+    folder = str(tmp_path / "text")
+    rows.select(F.concat_ws(",", *parts).alias("value")).repartition(3).write.text(folder)
+    stream = spark.readStream.option("maxFilesPerTrigger", "1").text(folder)
+    xref = spark.read.parquet(f"{sf001}/goods_xref.parquet")
+    got = enrich.enrich_stream(spark, stream, lambda: xref, root=str(tmp_path / "out"))
+    want = enrich.enrich_lines(rows.select("saledtlid", "saleid", "source_code", "goodsid",
+                                           "goodsqty", "l_money"), xref)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
