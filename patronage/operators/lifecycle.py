@@ -128,23 +128,38 @@ def advance_state(state: DataFrame, day_purchases: DataFrame, keys: list[str],
 
 
 def state_series(days: DataFrame, keys: list[str], start, end,
-                 period: str = "day") -> DataFrame:
+                 period: str = "day", threshold: int = CHURN_DAYS) -> DataFrame:
     """State of every keys and side at each day (or month end) in ``[start, end]``.
 
     Each purchase day opens a validity range that lasts until the side's next
     purchase day; the range is clipped to ``[start, end]`` before it is
     expanded, so the output holds exactly one row per side and as-of date
     on which the side exists. ``period="month"`` yields month-end dates only.
+
+    Own-side rows also carry the latest new event up to their purchase day
+    (``_event_day`` and the previous own day before it, ``_event_prev``), a
+    running value of the same window, so monthly roll-ups need no second
+    pass over the purchase days.
     """
     start_d, end_d = as_date(start), as_date(end)
     w = _side_window(keys)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     first = F.min("sdate").over(Window.partitionBy(*keys, "is_own"))
     d = (days.where(F.col("sdate") <= F.lit(end_d))
          .select(*keys, "is_own", "sdate")
          .select(*keys, "is_own", "sdate",
-                 F.coalesce(_same_side(F.lag, w), F.col("sdate")).alias("prev_date"),
+                 _same_side(F.lag, w).alias("_before"),
                  _same_side(F.lead, w).alias("_next"),
                  first.alias("first_date")))
+    event = ((F.col("is_own") == 1)
+             & (F.col("_before").isNull()
+                | (F.datediff("sdate", "_before") > F.lit(threshold))))
+    d = (d.withColumn("_event_day", F.last(F.when(event, F.col("sdate")), ignorenulls=True)
+                      .over(running))
+         .withColumn("_event_prev",
+                     F.last(F.when(event, F.coalesce("_before", "sdate")), ignorenulls=True)
+                     .over(running))
+         .withColumn("prev_date", F.coalesce("_before", "sdate")))
     valid_from = F.greatest(F.col("sdate"), F.lit(start_d))
     valid_to = F.least(F.coalesce(F.date_sub("_next", 1), F.lit(end_d)), F.lit(end_d))
     d = d.withColumn("_from", valid_from).withColumn("_to", valid_to) \
@@ -160,13 +175,14 @@ def state_series(days: DataFrame, keys: list[str], start, end,
     else:
         raise ValueError("period must be 'day' or 'month'")
     out = d.select(*keys, "is_own", "as_of", "first_date", "prev_date",
-                   F.col("sdate").alias("last_date"))
+                   F.col("sdate").alias("last_date"), "_event_day", "_event_prev")
     return with_account(out, keys)
 
 
 def label_daily(state: DataFrame, keys: list[str], as_of=None,
                 threshold: int = CHURN_DAYS,
-                retained: tuple[str, str] = ("nightly", "nightly")) -> DataFrame:
+                retained: tuple[str, str] = ("nightly", "nightly"),
+                keep_events: bool = False) -> DataFrame:
     """New / retained / churned flags, brand mix and ``ever_own`` per keys and date.
 
     ``state`` holds one row per keys and side, with an ``as_of`` column for a
@@ -189,14 +205,19 @@ def label_daily(state: DataFrame, keys: list[str], as_of=None,
         return [F.max(F.when(F.col("is_own") == flag, F.col(c))).alias(f"{name}_{c}")
                 for c in ("first_date", "prev_date", "last_date")]
 
-    pivoted = state.groupBy(*keys, "as_of").agg(*side(1, "own"), *side(0, "comp"))
+    events = []
+    if keep_events:
+        events = [F.max(F.when(F.col("is_own") == 1, F.col(c))).alias(c)
+                  for c in ("_event_day", "_event_prev")]
+    pivoted = state.groupBy(*keys, "as_of").agg(*side(1, "own"), *side(0, "comp"), *events)
 
     def nest(name: str) -> Column:
         return F.when(F.col(f"{name}_last_date").isNotNull(),
                       F.struct(*[F.col(f"{name}_{c}").alias(c)
                                  for c in ("first_date", "prev_date", "last_date")]))
 
-    paired = pivoted.select(*keys, "as_of", nest("own").alias("own"), nest("comp").alias("comp"))
+    paired = pivoted.select(*keys, "as_of", nest("own").alias("own"), nest("comp").alias("comp"),
+                            *[c for c in ("_event_day", "_event_prev") if keep_events])
     t = F.lit(threshold)
     own_never = F.col("own").isNull()
     comp_never = F.col("comp").isNull()
@@ -235,8 +256,11 @@ def label_daily(state: DataFrame, keys: list[str], as_of=None,
         F.when(own_active, F.when(comp_active, 2).otherwise(1))
          .when(own_lapsed, F.when(comp_active, 3).when(comp_lapsed, 2).otherwise(1))
          .otherwise(3).alias("brand_mix"),
-        F.when(own_never, 0).otherwise(1).alias("ever_own"))
+        F.when(own_never, 0).otherwise(1).alias("ever_own"),
+        *[F.col(c) for c in ("_event_day", "_event_prev") if keep_events])
     out = with_account(out, keys)
+    if keep_events:
+        return out.select(*LABEL_COLUMNS, "_event_day", "_event_prev")
     return out.select(*LABEL_COLUMNS)
 
 
@@ -285,55 +309,57 @@ def _rollup(daily: DataFrame, latest_new: DataFrame, join_keys: list[str],
     return j.select(*[c for c in join_keys if c != "month"], "month", *cols, *flags, *extra)
 
 
+def _monthly_from_labels(labels: DataFrame, month: Column) -> DataFrame:
+    """Monthly labels from labels carrying their latest new event (see :func:`state_series`).
+
+    New (1,0,0) when the latest own-brand new event falls in the month, with
+    that day's dates; otherwise churned (0,0,1) or retained (0,1,0) as
+    labelled on the as-of date. Brand mix and ``ever_own`` come from the
+    as-of date.
+    """
+    was_new = F.col("_event_day").isNotNull() & (F.col("_event_day") >= month)
+    churned = ~was_new & (F.col("is_churned") == 1)
+    return labels.select(
+        "customerid", "accountid", month.alias("month"), "first_date",
+        F.when(was_new, F.col("_event_prev")).otherwise(F.col("prev_date")).alias("prev_date"),
+        F.when(was_new, F.col("_event_day")).otherwise(F.col("last_date")).alias("last_date"),
+        F.when(was_new, 1).otherwise(0).alias("is_new"),
+        F.when(was_new | churned, 0).otherwise(1).alias("is_retained"),
+        F.when(churned, 1).otherwise(0).alias("is_churned"),
+        "brand_mix", "ever_own")
+
+
 def label_monthly(days: DataFrame, keys: list[str], month, through=None,
-                  threshold: int = CHURN_DAYS, new_is_retained: bool = False) -> DataFrame:
+                  threshold: int = CHURN_DAYS) -> DataFrame:
     """One label per keys for a month, or month to date up to ``through``.
 
     New (1,0,0) when the keys were new on any day of the month, with the
     dates of the latest such day; otherwise churned (0,0,1) or retained
     (0,1,0) as labelled on ``through``. ``brand_mix`` and ``ever_own``
     come from ``through``. This equals rolling up the daily labels of every
-    day of the month, but reads only the purchase days: the only daily
-    labels that can be new are the own-brand new events.
+    day of the month: only own-brand new events can make a daily label
+    new, and the state already carries the latest one, so the roll-up is a
+    projection of the labels of ``through``.
     """
     first = month_start(month)
     through_d = as_date(through) if through is not None else month_end(first)
-    upto = days.where(F.col("sdate") <= F.lit(through_d))
-    daily = label_daily(purchase_state(upto, keys), keys, through_d, threshold) \
-        .withColumn("month", F.lit(first))
-    latest = (new_events(upto, keys, threshold)
-              .where(F.col("new_day") >= F.lit(first))
-              .groupBy(*keys)
-              .agg(*_latest_new_fields()))
-    out = _rollup(daily, latest, list(keys), new_is_retained, True)
-    out = with_account(out, keys)
-    return out.select("customerid", "accountid", "month", "first_date", "prev_date",
-                      "last_date", "is_new", "is_retained", "is_churned", "brand_mix",
-                      "ever_own")
+    states = state_series(days, keys, through_d, through_d, "day", threshold)
+    labels = label_daily(states, keys, threshold=threshold, keep_events=True)
+    return _monthly_from_labels(labels, F.lit(first))
 
 
 def label_month_series(days: DataFrame, keys: list[str], first_month, last_month,
                        threshold: int = CHURN_DAYS) -> DataFrame:
     """Monthly labels (each month through its last day) for a range of months.
 
-    Same rules as :func:`label_monthly`; the month-end states come from
-    :func:`state_series`, so the cost is one row per keys and month.
+    Same rules as :func:`label_monthly`, from one state series at month
+    ends; the work is one row per keys and month, and every step stays in
+    the partitioning by keys.
     """
-    start = month_start(first_month)
-    end = month_end(last_month)
-    states = state_series(days, keys, start, end, period="month")
-    daily = label_daily(states, keys, threshold=threshold) \
-        .withColumn("month", F.trunc("as_of", "MM"))
-    latest = (new_events(days.where(F.col("sdate") <= F.lit(end)), keys, threshold)
-              .where(F.col("new_day") >= F.lit(start))
-              .withColumn("month", F.trunc("new_day", "MM"))
-              .groupBy(*keys, "month")
-              .agg(*_latest_new_fields()))
-    out = _rollup(daily, latest, [*keys, "month"], False, True)
-    out = with_account(out, keys)
-    return out.select("customerid", "accountid", "month", "first_date", "prev_date",
-                      "last_date", "is_new", "is_retained", "is_churned", "brand_mix",
-                      "ever_own")
+    states = state_series(days, keys, month_start(first_month), month_end(last_month),
+                          "month", threshold)
+    labels = label_daily(states, keys, threshold=threshold, keep_events=True)
+    return _monthly_from_labels(labels, F.trunc("as_of", "MM"))
 
 
 def backfill_labels(days: DataFrame, keys: list[str], start, end,
