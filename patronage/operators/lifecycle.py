@@ -286,29 +286,6 @@ def new_events(days: DataFrame, keys: list[str], threshold: int = CHURN_DAYS) ->
                     F.col("_before").isNull().alias("first_time")))
 
 
-def _latest_new_fields() -> list[Column]:
-    """Dates of the latest new event (field by field, to keep hash aggregation)."""
-    return [F.max_by(F.col(c), F.col("new_day")).alias(f"_new_{c}")
-            for c in ("first_date", "prev_date", "last_date")]
-
-
-def _rollup(daily: DataFrame, latest_new: DataFrame, join_keys: list[str],
-            new_is_retained: bool, with_brand: bool) -> DataFrame:
-    j = daily.join(latest_new, join_keys, "left")
-    was_new = F.col("_new_last_date").isNotNull()
-    churned = ~was_new & (F.col("is_churned") == 1)
-    cols = [F.when(was_new, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
-            for c in ("first_date", "prev_date", "last_date")]
-    flags = [
-        F.when(was_new, 1).otherwise(0).alias("is_new"),
-        F.when(was_new, 1 if new_is_retained else 0).when(churned, 0).otherwise(1)
-         .alias("is_retained"),
-        F.when(churned, 1).otherwise(0).alias("is_churned"),
-    ]
-    extra = [F.col("brand_mix"), F.col("ever_own")] if with_brand else []
-    return j.select(*[c for c in join_keys if c != "month"], "month", *cols, *flags, *extra)
-
-
 def _monthly_from_labels(labels: DataFrame, month: Column) -> DataFrame:
     """Monthly labels from labels carrying their latest new event (see :func:`state_series`).
 
@@ -441,19 +418,25 @@ def label_simple(days: DataFrame, keys: list[str], as_of,
 
 def label_simple_month(days: DataFrame, keys: list[str], month, through=None,
                        threshold: int = CHURN_DAYS) -> DataFrame:
-    """Legacy monthly labels: a customer new in the month also counts as retained."""
+    """Legacy monthly labels: a customer new in the month also counts as retained.
+
+    Both brand sides are merged into one purchase history; the latest new
+    event comes with the state, as in :func:`label_monthly`.
+    """
     first = month_start(month)
     through_d = as_date(through) if through is not None else month_end(first)
-    upto = days.where(F.col("sdate") <= F.lit(through_d))
-    merged = upto.select(*keys, F.lit(1).alias("is_own"), "sdate").distinct()
-    daily = label_simple(upto, keys, through_d, threshold).withColumn("month", F.lit(first))
-    latest = (new_events(merged, keys, threshold)
-              .where(F.col("new_day") >= F.lit(first))
-              .groupBy(*keys)
-              .agg(*_latest_new_fields()))
-    out = _rollup(daily, latest, list(keys), True, False)
-    return out.select(*keys, "month", "first_date", "prev_date", "last_date",
-                      "is_new", "is_retained", "is_churned")
+    merged = (days.where(F.col("sdate") <= F.lit(through_d))
+              .select(*keys, F.lit(1).alias("is_own"), "sdate").distinct())
+    st = state_series(merged, keys, through_d, through_d, "day", threshold)
+    was_new = F.col("_event_day").isNotNull() & (F.col("_event_day") >= F.lit(first))
+    churned = ~was_new & (F.datediff("as_of", "last_date") > F.lit(threshold))
+    return st.select(
+        *keys, F.lit(first).alias("month"), "first_date",
+        F.when(was_new, F.col("_event_prev")).otherwise(F.col("prev_date")).alias("prev_date"),
+        F.when(was_new, F.col("_event_day")).otherwise(F.col("last_date")).alias("last_date"),
+        F.when(was_new, 1).otherwise(0).alias("is_new"),
+        F.when(churned, 0).otherwise(1).alias("is_retained"),
+        F.when(churned, 1).otherwise(0).alias("is_churned"))
 
 
 def status_code(simple_labels: DataFrame) -> DataFrame:
