@@ -144,8 +144,9 @@ def newcomer_tiers(spark: SparkSession, base_dir: str, day="2019-06-12",
     keys = lc.scope_keys(scope)
     tiers = tr.newcomer_tiers(day_level(spark, base_dir, keys, day), keys, day, day)
     if tiers_path:
-        sinks.append_new_keys(spark, tiers, tiers_path, ["customerid", "accountid", "is_own",
-                                                         "month"], ["month"])
+        sinks.append_new_keys(spark, tiers, tiers_path,
+                              ["customerid", "accountid", "is_own", "month"], ["month"],
+                              stored_filter=F.col("month") == F.lit(month_start(day)))
     return tiers
 
 

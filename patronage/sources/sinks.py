@@ -30,14 +30,18 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
 
 
 def append_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
-                    partition_by: list[str] | None = None) -> DataFrame:
+                    partition_by: list[str] | None = None,
+                    stored_filter=None) -> DataFrame:
     """Append only rows whose keys are not stored yet; returns the rows appended.
 
     A rerun therefore adds nothing. Keys compare NULL-safely (a NULL key
     part equals NULL). The anti join runs against the stored table as it was
-    when the write started.
+    when the write started; ``stored_filter`` (e.g. the partition being
+    appended to) limits which stored rows are read.
     """
     stored = try_read_parquet(spark, path)
+    if stored is not None and stored_filter is not None:
+        stored = stored.where(stored_filter)
     if stored is None:
         new_rows = df
     else:
