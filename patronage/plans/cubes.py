@@ -39,20 +39,25 @@ def star_join_sales(spark: SparkSession, base_dir: str, as_of="2019-06-30",
     return star
 
 
-def _daily_measures(spark, base_dir, as_of, sales=None, extra=None) -> DataFrame:
+def _daily_measures(spark, base_dir, as_of, sales=None, extra=None, snapshot=None) -> DataFrame:
     dims = [c for g in cb.DAILY_GROUPS for c in g]
     sales = sales if sales is not None else read_table(spark, base_dir, "sale_fact")
-    return cb.summed_star(sales, daily_snapshot(spark, base_dir, as_of),
-                          read_table(spark, base_dir, "goods"), ["customerid"], dims, extra)
+    snapshot = snapshot if snapshot is not None else daily_snapshot(spark, base_dir, as_of)
+    return cb.summed_star(sales, snapshot, read_table(spark, base_dir, "goods"),
+                          ["customerid"], dims, extra)
 
 
 def sales_cube_daily(spark: SparkSession, base_dir: str, as_of="2019-06-30",
-                     cube_path: str | None = None) -> DataFrame:
+                     cube_path: str | None = None,
+                     snapshot: DataFrame | None = None) -> DataFrame:
     """Group-wide cube over the daily snapshot: every combination of dimension groups.
 
-    With ``cube_path`` the stored cube is replaced by this build.
+    ``snapshot`` is the group-scope daily customer dimension of ``as_of``
+    when it is already at hand (computed from the tables otherwise). With
+    ``cube_path`` the stored cube is replaced by this build.
     """
-    cube = cb.build_cube(_daily_measures(spark, base_dir, as_of), cb.DAILY_GROUPS,
+    cube = cb.build_cube(_daily_measures(spark, base_dir, as_of, snapshot=snapshot),
+                         cb.DAILY_GROUPS,
                          split=cb.DAILY_SPLIT, stage=_stager(spark))
     if cube_path:
         cube.write.mode("overwrite").parquet(cube_path)
