@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import month_start, sale_date_from_text
+from ..functions.dates import as_date, month_start, sale_date_from_text
 from ..operators import facts as fx
 from ..operators import lifecycle as lc
+from ..operators.lots import stage_purchase_settlements, trace_lots
 from ..sources import sinks
 from ..sources.cells import decode_cells
 from ..sources.tables import read_table
@@ -109,24 +110,17 @@ def product_fact_monthly(spark: SparkSession, base_dir: str, month="2019-06",
     """A month of the sale fact for product KPIs (gift = unit price at most 0.1)."""
     fact = fx.product_fact(read_table(spark, base_dir, "sale_fact"), month)
     if fact_path:
-        sinks.overwrite_partitions(fact.withColumn("month", F.lit(yyyymm_of(month))),
+        sinks.overwrite_partitions(fact.withColumn("month", F.lit(fx.yyyymm_text(month_start(month)))),
                                    fact_path, ["month"])
     return fact
 
 
-def yyyymm_of(month) -> str:
-    first = month_start(month)
-    return f"{first.year:04d}{first.month:02d}"
-
-
 def kpi_fact_daily(spark: SparkSession, base_dir: str, day="2019-06-12",
                    fact_path: str | None = None) -> DataFrame:
     """One day's own-brand sale lines with product-name id, province and city.
 
     Stored by day: a rerun replaces the day's rows instead of adding copies.
     """
-    from ..functions.dates import as_date
-
     fact = fx.kpi_fact(read_table(spark, base_dir, "sale_fact"), read_table(spark, base_dir, "goods"),
                        read_table(spark, base_dir, "customer_info"), as_date(day))
     if fact_path:
@@ -140,7 +134,6 @@ def ownership_tagging(spark: SparkSession, base_dir: str) -> DataFrame:
                             read_table(spark, base_dir, "goods"))
 
 
-
 def purchase_settlement(spark: SparkSession, base_dir: str,
                         staging_path: str | None = None) -> DataFrame:
     """Goods-received ledger movements joined to their purchase settlement lines.
@@ -148,8 +141,6 @@ def purchase_settlement(spark: SparkSession, base_dir: str,
     With ``staging_path`` the staged rows are written there as ORC,
     replacing the previous staging.
     """
-    from ..operators.lots import stage_purchase_settlements
-
     staged = stage_purchase_settlements(read_table(spark, base_dir, "erp_ledger"))
     if staging_path:
         sinks.write_orc(staged, staging_path)
@@ -158,7 +149,5 @@ def purchase_settlement(spark: SparkSession, base_dir: str,
 
 def lot_trace(spark: SparkSession, base_dir: str) -> DataFrame:
     """Settled sale lines traced to purchases of the same product and batch."""
-    from ..operators.lots import trace_lots
-
     return trace_lots(read_table(spark, base_dir, "erp_sale_rows"),
                       read_table(spark, base_dir, "erp_ledger"))
