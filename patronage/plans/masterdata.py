@@ -209,24 +209,26 @@ def source_marks_advance(spark: SparkSession, base_dir: str, marks: DataFrame) -
     return md.advance_marks(marks, customer_increment(spark, base_dir, marks))
 
 
-def assign_master_ids(new_ids: DataFrame, start: int | DataFrame) -> DataFrame:
+def assign_master_ids(new_ids: DataFrame, start: int) -> DataFrame:
     """Consecutive master ids for new source ids, in id text order after ``start``.
 
     The ids are sorted (a distributed range sort) and numbered with
     ``zipWithIndex``, which counts each partition and offsets the next, so
     no step gathers the ids in one task. ``start`` is the highest master id
-    in use, or a one-row DataFrame holding it.
+    in use.
     """
     ordered = new_ids.select("id").distinct().orderBy("id")
     indexed = ordered.rdd.zipWithIndex().map(lambda p: (p[0][0], p[1])) \
         .toDF("id string, _index bigint")
-    if isinstance(start, DataFrame):
-        base = start.select(F.col(start.columns[0]).cast("bigint").alias("_start"))
-        return indexed.crossJoin(F.broadcast(base)).select(
-            "id", (F.col("_start") + F.col("_index") + 1).alias("pcd_id"))
     return indexed.select("id", (F.lit(start) + F.col("_index") + 1).cast("bigint").alias("pcd_id"))
 
 
+def highest_master_id(xref: DataFrame) -> int:
+    """The highest master id of a crosswalk (0 when it is empty); one number."""
+    top = xref.agg(F.max("pcd_id")).first()[0]
+    return int(top) if top is not None else 0
+
+
 def customer_crosswalk_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Crosswalk rows for source customers the crosswalk lacks: prefixed id -> new master id.
 
@@ -235,8 +237,8 @@ def customer_crosswalk_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     xref = read_table(spark, base_dir, "customer_xref")
     new = md.unknown_customers(read_table(spark, base_dir, "src_customers"), xref).select("id")
-    top = xref.agg(F.coalesce(F.max("pcd_id"), F.lit(0)).alias("top"))
-    return assign_master_ids(new, top).select(F.col("id").alias("customerid"), "pcd_id")
+    return assign_master_ids(new, highest_master_id(xref)).select(
+        F.col("id").alias("customerid"), "pcd_id")
 
 
 def customer_increment_load(spark: SparkSession, base_dir: str, marks: DataFrame,
@@ -261,8 +263,8 @@ def customer_increment_load(spark: SparkSession, base_dir: str, marks: DataFrame
             known = known.unionByName(stored_xref)
         fresh = added.select("id").join(known.select(F.col("customerid").alias("id")), "id",
                                         "left_anti")
-        top = known.agg(F.coalesce(F.max("pcd_id"), F.lit(0)).alias("top"))
-        xref_rows = assign_master_ids(fresh, top).select(F.col("id").alias("customerid"), "pcd_id")
+        xref_rows = assign_master_ids(fresh, highest_master_id(known)).select(
+            F.col("id").alias("customerid"), "pcd_id")
         sinks.append_new_keys(spark, xref_rows, f"{root}/crosswalk", ["customerid"])
         new_marks = md.advance_marks(marks, increment)
         new_marks.write.mode("overwrite").parquet(f"{root}/marks")

@@ -201,3 +201,16 @@ def test_lot_trace_against_brute_force(spark):
                                       r.unit_price)
            for r in trace_lots(rows, ledger).collect()}
     assert got == expect
+
+
+def test_master_ids_are_consecutive_in_id_order(spark, sf01):
+    from patronage.plans import masterdata
+
+    out = {r.customerid: r.pcd_id for r in masterdata.customer_crosswalk_build(spark, sf01).collect()}
+    src = spark.read.parquet(f"{sf01}/src_customers.parquet").collect()
+    xref = spark.read.parquet(f"{sf01}/customer_xref.parquet").collect()
+    known = {r.customerid for r in xref}
+    new_ids = sorted({r.source_code + r.customerid for r in src
+                      if r.source_code != "s5000" and r.source_code + r.customerid not in known})
+    top = max(r.pcd_id for r in xref)
+    assert out == {cid: top + i + 1 for i, cid in enumerate(new_ids)}
