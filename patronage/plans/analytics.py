@@ -326,3 +326,29 @@ def churn_risk_scores(spark: SparkSession, base_dir: str, as_of="2019-03-31") ->
     labels = lifecycle.daily_labels(spark, base_dir, as_of, "group")
     population = labels.where(F.col("brand_mix").isin(1, 2) & (F.col("is_churned") == 0))
     return churn_scores(totals, as_of, population=population)
+
+
+def winback_candidates(spark: SparkSession, base_dir: str, as_of="2019-06-30",
+                       scope: str = "group") -> DataFrame:
+    """Customers lost to competitors: own brand lapsed, competitor goods still bought.
+
+    These are the churned customers whose competitor side is active on
+    ``as_of`` (brand mix 3 with own-brand purchases before), listed with
+    their last own-brand day and their competitor spend and lines of the
+    trailing 91 days, for sales follow-up.
+    """
+    keys = lc.scope_keys(scope)
+    last = as_date(as_of)
+    days = lifecycle.day_level(spark, base_dir, keys, last, reuse=True)
+    labels = lifecycle.daily_labels(spark, base_dir, last, scope, days=days)
+    lost = labels.where((F.col("is_churned") == 1) & (F.col("brand_mix") == 3)
+                        & (F.col("ever_own") == 1))
+    window = (days.where((F.col("is_own") == 0)
+                         & F.col("sdate").between(F.lit(last - dt.timedelta(days=TRAILING_DAYS)),
+                                                  F.lit(last)))
+              .groupBy(*keys).agg(F.sum("amount").cast("decimal(38,4)").alias("competitor_spend"),
+                                  F.sum("lines").cast("bigint").alias("competitor_lines")))
+    out = lost.select(*keys, "as_of", F.col("last_date").alias("last_own_date")).join(
+        window, keys, "inner")
+    return lc.with_account(out, keys).select("customerid", "accountid", "as_of", "last_own_date",
+                                             "competitor_spend", "competitor_lines")

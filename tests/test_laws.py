@@ -231,3 +231,18 @@ def test_buckets_of_each_size_sum_to_the_full_cube(spark, sf001):
                                                 F.sum("quantity").alias("quantity"),
                                                 F.sum("amount").alias("amount"))
         assert _rows(summed.select(*cols)) == _rows(full.select(*cols))
+
+
+def test_winback_candidates_are_churned_competitor_buyers(spark, sf01):
+    from patronage.plans import analytics
+
+    out = analytics.winback_candidates(spark, sf01)
+    labels = lifecycle.daily_labels(spark, sf01)
+    lost = {r.customerid for r in labels.where("is_churned = 1 and brand_mix = 3 and ever_own = 1")
+            .collect()}
+    got = {r.customerid: r for r in out.collect()}
+    assert set(got) == lost
+    state = {(r.customerid, r.is_own): r for r in lifecycle.purchase_state_as_of(spark, sf01).collect()}
+    for cid, row in got.items():
+        assert row.last_own_date == state[(cid, 1)].last_date
+        assert row.competitor_lines > 0
