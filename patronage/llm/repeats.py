@@ -1,9 +1,10 @@
 """Removal of byte strings that an earlier document already has.
 
-Every window of ``length`` bytes belongs to its *anchor*, the 12-byte string
-in it with the smallest hash. Equal windows have equal anchors, so windows can
-be shuffled by anchor and compared where they meet. An anchor travels with the
-stretch of text that its windows cover. In each partition
+Every window of ``length`` bytes belongs to its *anchor*, the string of half
+that length in it with the smallest hash. Equal windows have equal anchors.
+First only the anchors' hashes are shuffled, to learn which occur in several
+documents; everything else cannot repeat. The stretches of text that the
+windows of a shared anchor cover are then brought together by anchor:
 
 * stretches that are equal as a whole are settled at once: all but those of
   the smallest document are repeats;
@@ -16,6 +17,7 @@ stretch of text that its windows cover. In each partition
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,11 +25,26 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, functions as F
 
-from patronage.llm import bwt, shingles
+from patronage.llm import bwt, exchange, shingles
 
-ANCHOR = 12
-FLUSH_ANCHORS = 400_000
+FLUSH_ANCHORS = 1_000_000
+FLUSH_STRETCHES = 100_000
 SHARDS = 4
+#: Stretches are dealt to at least so many buckets, to keep each small.
+BUCKETS = 400
+
+
+def string_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the string of ``size`` bytes at every place (at least eight)."""
+    two = data[:-1].astype(np.uint64) | (data[1:].astype(np.uint64) << np.uint64(8))
+    four = two[:-2] | (two[2:] << np.uint64(16))
+    eight = four[:-4] | (four[4:] << np.uint64(32))
+    n = len(data) - size + 1
+    out = np.zeros(n, np.uint64)
+    # Blocks of eight bytes, the last one flush with the string's end.
+    for k, at in enumerate([*range(0, size - 8, 8), size - 8]):
+        out += eight[at:at + n] * shingles._PLACES[k]
+    return shingles.mix(out)
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -35,15 +52,11 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     n = len(data)
     if n < length:
         return (np.zeros(0, np.uint64),) + (np.zeros(0, np.int64),) * 3
-    two = data[:-1].astype(np.uint64) | (data[1:].astype(np.uint64) << np.uint64(8))
-    four = two[:-2] | (two[2:] << np.uint64(16))
-    grams = four[:-8] | (four[4:-4] << np.uint64(32))
-    grams *= np.uint64(0x9E3779B97F4A7C15)
-    grams += four[8:]
-    grams = shingles.mix(grams)
+    half = length // 2
+    grams = string_hashes(data, half)
     bits = np.uint64((1 << 24) - 1)
     key = (grams & ~bits) | np.arange(len(grams), dtype=np.uint64)
-    span = length - ANCHOR + 1
+    span = length - half + 1
     low, width = key, 1
     while width * 2 <= span:
         low = np.minimum(low[:-width], low[width:])
@@ -61,7 +74,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     last = inside.copy()
     last[:-1] &= ~inside[1:] | (at[1:] != at[:-1])
     last = np.flatnonzero(last)
-    return grams[at[first]], at[first], first, last
+    return grams[at[first]] & np.uint64((1 << 48) - 1), at[first], first, last
 
 
 def stretches(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -94,8 +107,48 @@ def _later(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return out
 
 
+def _announce(length: int, buckets: int):
+    """Anchor hashes of every document."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for row, data, offsets in shingles.text_pieces(batch.column(1)):
+                anchor, _, first, _ = anchors(data, offsets, length)
+                parts.append((anchor, ids[row + np.searchsorted(offsets, first, "right") - 1]))
+                held += len(anchor)
+                if held >= FLUSH_ANCHORS:
+                    anchor, docs = (np.concatenate(x) for x in zip(*parts))
+                    yield exchange.pack(anchor, docs, np.zeros(held, np.uint32), buckets)
+                    parts, held = [], 0
+        if held:
+            anchor, docs = (np.concatenate(x) for x in zip(*parts))
+            yield exchange.pack(anchor, docs, np.zeros(held, np.uint32), buckets)
+    return run
+
+
+def _share(buckets: int):
+    """Anchor hashes that several documents have, packed by document."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        anchor, docs, _ = exchange.unpack(batches, np.int64)
+        order = np.argsort(anchor)
+        same = anchor[order][1:] == anchor[order][:-1]
+        order = order[(np.append(False, same) | np.append(same, False))[:len(order)]]
+        if not len(order):
+            return
+        anchor, docs = anchor[order], docs[order]
+        starts = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+        several = np.minimum.reduceat(docs, starts) < np.maximum.reduceat(docs, starts)
+        several = np.repeat(several, np.diff(np.append(starts, len(anchor))))
+        anchor, docs = anchor[several], docs[several]
+        order = np.argsort(docs, kind="stable")
+        if len(order):
+            yield exchange.pack(anchor[order], docs[order], np.zeros(len(order), np.uint32), buckets, by_owner=True)
+    return run
+
+
 def _pack(length: int, buckets: int):
-    """Anchors and their stretches, packed by bucket; repeats within a run of rows are settled here."""
+    """Shared anchors and their stretches, packed by bucket; repeats within a run of rows are settled here."""
     def flush(parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
         anchor, docs, starts, lengths, data = (np.concatenate(x) for x in zip(*parts))
         late = _later(shingles.mix(stretch_hashes(data, lengths) + anchor), docs)
@@ -110,8 +163,8 @@ def _pack(length: int, buckets: int):
         order = order[np.argsort(bucket[order], kind="stable")]
         rows = []
         for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-            rows.append((int(bucket[part[0]]), shingles.planes(anchor[part]), shingles.planes(docs[part]),
-                         shingles.planes(starts[part].astype(np.int32)), lengths[part].astype(np.int32).tobytes(),
+            rows.append((int(bucket[part[0]]), exchange.planes(anchor[part]), exchange.planes(docs[part]),
+                         exchange.planes(starts[part].astype(np.int32)), lengths[part].astype(np.int32).tobytes(),
                          squeeze.compress(stretches(data, begin[part], lengths[part]).tobytes())))
         yield _batch(rows)
 
@@ -121,13 +174,19 @@ def _pack(length: int, buckets: int):
             ids = batch.column(0).to_numpy()
             for row, data, offsets in shingles.text_pieces(batch.column(1)):
                 anchor, _, first, last = anchors(data, offsets, length)
+                of = np.searchsorted(offsets, first, "right") - 1
+                lists = [exchange.from_planes(x, np.uint64, 6)
+                         for x in batch.column(2)[row:row + len(offsets) - 1].to_pylist()]
+                known = np.concatenate(lists) | (np.repeat(np.arange(len(lists)), [len(x) for x in lists])
+                                                 .astype(np.uint64) << np.uint64(48))
+                keep = np.isin(anchor | (of.astype(np.uint64) << np.uint64(48)), known)
+                anchor, first, last, of = anchor[keep], first[keep], last[keep], of[keep]
                 if not len(anchor):
                     continue
-                of = np.searchsorted(offsets, first, "right") - 1
                 lengths = last - first + length
                 parts.append((anchor, ids[row + of], first - offsets[of], lengths, stretches(data, first, lengths)))
                 held += len(anchor)
-                if held >= FLUSH_ANCHORS:
+                if held >= FLUSH_STRETCHES:
                     yield from flush(parts)
                     parts, held = [], 0
         if held:
@@ -144,38 +203,36 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
                                        for i, column in enumerate(zip(*rows))], names=names)
 
 
-def _settle(length: int):
-    """Covered byte ranges of each document, from all anchors of a partition."""
+def _settle(length: int, buckets: int):
+    """Repeated byte ranges (start, and length times 2^32), packed by document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, done = [], []
-        unsqueeze = zstandard.ZstdDecompressor()
+        held, done = defaultdict(list), []
         for batch in batches:
-            for row in batch.select([1, 2, 3, 4, 5]).to_pylist():
+            for row in batch.to_pylist():
                 if row["data"] is None:
                     done.append((np.frombuffer(row["docs"], np.int64), np.frombuffer(row["starts"], np.int32),
                                  np.frombuffer(row["lengths"], np.int32)))
-                    continue
-                anchor = shingles.from_planes(row["anchors"], np.uint64)
-                parts.append((anchor, shingles.from_planes(row["docs"], np.int64),
-                              shingles.from_planes(row["starts"], np.int32), np.frombuffer(row["lengths"], np.int32),
-                              np.frombuffer(unsqueeze.decompress(row["data"]), np.uint8),
-                              np.full(len(anchor), len(parts) % SHARDS)))
-        if parts:
-            done += _compare(parts, length)
+                else:
+                    held[row["bucket"]].append(row)
+        # Bucket by bucket, so that only one is unpacked at a time.
+        for bucket in list(held):
+            done += _compare([_unpack(row, i % SHARDS) for i, row in enumerate(held.pop(bucket))], length)
         if done:
-            docs, starts, lengths = (np.concatenate(x) for x in zip(*done))
+            docs, starts, lengths = (np.concatenate(x).astype(np.int64) for x in zip(*done))
             order = np.argsort(docs, kind="stable")
-            docs, starts, lengths = docs[order], starts[order].astype(np.int32), lengths[order].astype(np.int32)
-            cuts = np.flatnonzero(np.diff(docs)) + 1
-            heads = docs[np.append(0, cuts)] if len(docs) else docs
-            starts, lengths = ([x.tobytes() for x in np.split(y, cuts)] for y in (starts, lengths))
-            for low in range(0, len(heads), 20_000):
-                cut = slice(low, low + 20_000)
-                yield pa.RecordBatch.from_arrays([pa.array(heads[cut]), pa.array(starts[cut], pa.binary()),
-                                                  pa.array(lengths[cut], pa.binary())], names=["id", "starts", "lengths"])
+            ranges = (starts | lengths << 32)[order].view(np.uint64)
+            if len(order):
+                yield exchange.pack(ranges, docs[order], np.zeros(len(order), np.uint32), buckets, by_owner=True)
     return run
 
 
+def _unpack(row: dict, shard: int) -> tuple[np.ndarray, ...]:
+    anchor = exchange.from_planes(row["anchors"], np.uint64)
+    return (anchor, exchange.from_planes(row["docs"], np.int64), exchange.from_planes(row["starts"], np.int32),
+            np.frombuffer(row["lengths"], np.int32),
+            np.frombuffer(zstandard.ZstdDecompressor().decompress(row["data"]), np.uint8), np.full(len(anchor), shard))
+
+
 def _compare(parts: list[tuple[np.ndarray, ...]], length: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     anchor, docs, starts, lengths, data, shard = (np.concatenate(x) for x in zip(*parts))
     parts.clear()
@@ -199,8 +256,10 @@ def _compare(parts: list[tuple[np.ndarray, ...]], length: int) -> list[tuple[np.
     rest = np.flatnonzero(~late)
     _, one, copy_of = np.unique(content[rest], return_index=True, return_inverse=True)
     begin = np.cumsum(lengths) - lengths
+    # A stretch that is the only one left of its anchor has nothing to be compared with.
     chosen = rest[one]
-    chosen = chosen[_alike(data, begin[chosen], lengths[chosen], length)]
+    _, place, counts = np.unique(anchor[chosen], return_inverse=True, return_counts=True)
+    chosen = chosen[counts[place] > 1]
     if len(chosen) < 2:
         return found
     which = np.full(len(content), -1)
@@ -231,42 +290,10 @@ def _compare(parts: list[tuple[np.ndarray, ...]], length: int) -> list[tuple[np.
     return found
 
 
-def _alike(data: np.ndarray, begin: np.ndarray, lengths: np.ndarray, length: int) -> np.ndarray:
-    """Which stretches may hold a window that another one has too.
-
-    Each window is told by the smallest hash among its strings of half the
-    length, which equal windows share. A stretch none of whose values recurs
-    repeats nothing.
-    """
-    half = length // 2
-    mine = stretches(data, begin, lengths)
-    heads = np.cumsum(lengths) - lengths
-    powers = shingles._powers(half)
-    hashes = np.zeros(len(mine), np.uint64)
-    for j in range(half):
-        hashes[:len(mine) - j] += (mine[j:].astype(np.uint64) + np.uint64(1)) * powers[j]
-    hashes = shingles.mix(hashes)
-    span = length - half + 1
-    low, width = hashes, 1
-    while width * 2 <= span:
-        low = np.minimum(low, np.append(low[width:], np.full(width, ~np.uint64(0))))
-        width *= 2
-    low = np.minimum(low, np.append(low[span - width:], np.full(span - width, ~np.uint64(0))))
-    windows = lengths - length + 1
-    of = np.repeat(np.arange(len(lengths)), windows)
-    value = low[np.arange(len(of)) - np.repeat(np.cumsum(windows) - windows, windows) + heads[of]]
-    fresh = np.append(True, (value[1:] != value[:-1]) | (of[1:] != of[:-1]))
-    value, of = value[fresh], of[fresh]
-    _, place, counts = np.unique(value, return_inverse=True, return_counts=True)
-    out = np.zeros(len(lengths), bool)
-    out[of[counts[place] > 1]] = True
-    return out
-
-
 def drop_repeated_bytes(docs: DataFrame, length: int = 50, keep_text: bool = True) -> DataFrame:
     """``docs`` (doc_id, text) without the bytes that an earlier document has.
 
-    A byte goes if it lies in a string of ``length`` bytes that also starts in
+    A byte goes if it lies in a string of ``length`` bytes (16 or more) that also starts in
     a document with a smaller doc_id, judged on the input texts in UTF-8.
     Returns ``doc_id, n_bytes, n_removed, n_spans`` (runs removed),
     ``kept_sha256`` and, if asked for, ``kept`` (binary: a cut may split a
@@ -274,12 +301,16 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 50, keep_text: bool = Tru
     whole; rows without a doc_id are left out.
     """
     spark = docs.sparkSession
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select("doc_id", "text").where("doc_id is not null")
-    ranges = (texts.mapInArrow(_pack(length, buckets), PACKED).repartition(buckets // 4, "bucket")
-              .mapInArrow(_settle(length), "id long, starts binary, lengths binary")
-              .groupBy("id").agg(F.collect_list("starts").alias("starts"), F.collect_list("lengths").alias("lengths")))
-    joined = texts.join(ranges, F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "starts", "lengths")
+    shared = (texts.mapInArrow(_announce(length, buckets), exchange.SCHEMA).repartition(buckets, "bucket")
+              .mapInArrow(_share(buckets), exchange.SCHEMA).repartition(buckets, "bucket")
+              .mapInArrow(exchange.by_owner, "id long, found binary"))
+    ranges = (texts.join(shared, F.col("doc_id") == F.col("id")).select("doc_id", "text", "found")
+              .mapInArrow(_pack(length, max(BUCKETS, buckets)), PACKED).repartition(buckets, "bucket")
+              .mapInArrow(_settle(length, buckets), exchange.SCHEMA).repartition(buckets, "bucket")
+              .mapInArrow(exchange.by_owner, "id long, found binary"))
+    joined = texts.join(ranges, F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "found")
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     return joined.mapInArrow(_cut(keep_text), schema + ", kept binary" * keep_text)
 
@@ -290,12 +321,13 @@ def _cut(keep_text: bool):
             ids = batch.column(0)
             data, offsets = shingles.text_bytes(batch.column(1))
             rows = []
-            for i, (starts, lengths) in enumerate(zip(batch.column(2), batch.column(3))):
+            for i, ranges in enumerate(batch.column(2).to_pylist()):
                 text = data[offsets[i]:offsets[i + 1]]
                 removed = spans = 0
-                if starts.is_valid:
-                    begin = np.frombuffer(b"".join(starts.as_py()), np.int32)
-                    end = begin + np.frombuffer(b"".join(lengths.as_py()), np.int32)
+                if ranges:
+                    found = exchange.from_planes(ranges, np.int64, 6)
+                    begin = found & 0xFFFFFFFF
+                    end = begin + (found >> 32)
                     gone = np.cumsum(np.bincount(begin, minlength=len(text) + 1)
                                      - np.bincount(end, minlength=len(text) + 1))[:-1] > 0
                     removed, spans = int(gone.sum()), int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
