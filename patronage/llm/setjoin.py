@@ -22,18 +22,19 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from patronage.llm import shingles
+from patronage.llm import exchange, shingles
 from patronage.session import stage_table
 
-COUNTERS = 1 << 18
+COUNTERS = 1 << 21
 SLICES = 16
 BLOCK_RECORDS = 1024
 BLOCK_SHINGLES = 200_000
 FLUSH_SIGNATURES = 1_000_000
+#: Sets travel as 40 of the 48 bits of each shingle.
+DROPPED_BITS = np.uint64(shingles.ELEMENT_BITS - 40)
 
 #: sizes, elements, offsets and rarity of a run of records -> signature, record index and size of each signature
 Signatures = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, float], tuple[np.ndarray, np.ndarray]]
@@ -78,13 +79,13 @@ def survey(docs: DataFrame, by_line: bool) -> tuple[DataFrame, np.ndarray]:
             "doc_id": pa.nulls(SLICES, pa.int64()), "part": pa.nulls(SLICES, pa.int32()),
             "size": pa.nulls(SLICES, pa.int32()), "print": pa.nulls(SLICES, pa.int64()),
             "slice": pa.array(range(SLICES), pa.int32()),
-            "counts": [part.tobytes() for part in np.split(counts, SLICES)]})
+            "counts": [exchange.planes(part) for part in np.split(counts, SLICES)]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for at, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                total[at] = total.get(at, 0) + np.frombuffer(data, np.int64)
+                total[at] = total.get(at, 0) + exchange.from_planes(data, np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()),
                                           pa.array([x.tobytes() for x in total.values()], pa.binary())],
                                          names=["slice", "counts"])
@@ -111,26 +112,23 @@ def similar(docs: DataFrame, records: DataFrame, ranks: np.ndarray, signatures:
     that has a similar one before it, naming the first such one of a cell.
     """
     spark = docs.sparkSession
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select("doc_id", "text").where("doc_id is not null")
     packed = texts.select("text").mapInArrow(
         _packer(ranks, signatures, by_line, threshold, buckets),
-        "bucket int, signatures binary, prints binary, sizes binary")
-    pairs = (packed.repartition(buckets // 4, "bucket").drop("bucket")
-             .mapInArrow(_meet(threshold), "cell long, print long, size int"))
-    members = stage_table(spark, pairs.groupBy("cell", "print").agg(F.max("size").alias("size")), "cells")
+        exchange.SCHEMA)
+    members = stage_table(spark, packed.repartition(buckets, "bucket").mapInArrow(_meet(threshold, buckets), exchange.SCHEMA)
+                          .repartition(buckets, "bucket").mapInArrow(_gather, "cell long, print long, size int"), "cells")
     blocks = members.groupBy("cell").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_RECORDS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int")
     placed = (members.join(blocks, "cell").withColumn("i", block)
               .withColumn("j", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("cell", "print", F.least("i", "j").alias("p"), F.greatest("i", "j").alias("q")))
-    first = (records.where("size > 0").join(members.select("print").distinct(), "print", "left_semi")
-             .groupBy("print").agg(F.min(F.struct("doc_id", "part")).alias("at")).select("print", "at.*"))
-    wanted = first.groupBy("doc_id").agg(F.collect_list("print").alias("prints"))
-    sets = texts.join(wanted, "doc_id").select("doc_id", "text", "prints").mapInArrow(
-        _sets(by_line), "doc_id long, part int, print long, elements binary")
-    cells = (placed.join(sets, "print").select("cell", "p", "q", "doc_id", "part", "elements")
+              .select("print", F.struct("cell", F.least("i", "j").alias("p"), F.greatest("i", "j").alias("q")).alias("to")))
+    first = records.where("size > 0").groupBy("print").agg(F.min(F.struct("doc_id", "part")).alias("at"))
+    wanted = placed.join(first, "print").groupBy("at.doc_id").agg(F.collect_list(F.struct("print", "to")).alias("wanted"))
+    cells = (texts.join(wanted, "doc_id").select("doc_id", "text", "wanted")
+             .mapInArrow(_sets(by_line), "cell long, p int, q int, doc_id long, part int, elements binary")
              .repartition("cell", "p", "q").sortWithinPartitions("cell", "p", "q", "doc_id", "part"))
     return cells.mapInArrow(_compare(threshold, earliest),
                             "doc_id long, part int, other_id long, other_part int").distinct()
@@ -139,14 +137,7 @@ def similar(docs: DataFrame, records: DataFrame, ranks: np.ndarray, signatures:
 def _packer(ranks: np.ndarray, signatures: Signatures, by_line: bool, threshold: float, buckets: int):
     """Signatures of every class, packed by bucket; a class is packed once per run of rows."""
     def pack(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        signature, prints, sizes = (np.concatenate(x) for x in zip(*parts))
-        bucket = (signature % np.uint64(buckets)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
-        cuts = np.flatnonzero(np.diff(bucket[order])) + 1
-        each = [[shingles.planes(x) for x in np.split(column[order], cuts)] for column in (signature, prints, sizes)]
-        heads = bucket[order][np.append(0, cuts)]
-        return pa.RecordBatch.from_arrays([pa.array(heads, pa.int32()), *(pa.array(x, pa.binary()) for x in each)],
-                                          names=["bucket", "signatures", "prints", "sizes"])
+        return exchange.pack(*(np.concatenate(x) for x in zip(*parts)), buckets)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, parts, held = np.zeros(0, np.uint64), [], 0
@@ -172,18 +163,12 @@ def _packer(ranks: np.ndarray, signatures: Signatures, by_line: bool, threshold:
     return run
 
 
-def _meet(threshold: float):
+def _meet(threshold: float, buckets: int):
     """Classes that share a signature, as members of the cell of the smallest fingerprint among them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = (np.uint64, np.uint64, np.uint32)
-        parts: list[list[np.ndarray]] = [[], [], []]
-        for batch in batches:
-            for k, kind in enumerate(kinds):
-                parts[k] += [shingles.from_planes(x.as_py(), kind) for x in batch.column(k)]
-        if not parts[0]:
+        signature, prints, sizes = exchange.unpack(batches, np.uint64)
+        if not len(signature):
             return
-        signature, prints, sizes = (np.concatenate(x) for x in parts)
-        parts.clear()
         order = np.argsort(signature)
         s = signature[order]
         same = s[1:] == s[:-1]
@@ -200,37 +185,59 @@ def _meet(threshold: float):
         group, prints, sizes = group[once], prints[once], sizes[once]
         starts = np.flatnonzero(np.append(True, group[1:] != group[:-1])[:len(group)])
         lengths = np.diff(np.append(starts, len(group)))
-        cell = np.repeat(prints[starts], lengths)
+        cell = np.repeat(prints[starts], lengths) & np.uint64((1 << 48) - 1)
         several = np.repeat(lengths, lengths) > 1
         cell, prints, sizes = cell[several], prints[several], sizes[several]
-        order = np.lexsort((prints, cell))
-        cell, prints, sizes = cell[order], prints[order], sizes[order]
-        once = np.append(True, (cell[1:] != cell[:-1]) | (prints[1:] != prints[:-1]))[:len(cell)]
-        for low in range(0, int(once.sum()), 100_000):
-            cut = slice(low, low + 100_000)
-            yield pa.RecordBatch.from_arrays([pa.array(cell[once][cut].view(np.int64)),
-                                              pa.array(prints[once][cut].view(np.int64)),
-                                              pa.array(sizes[once][cut], pa.int32())],
-                                             names=["cell", "print", "size"])
+        keep = _once(cell, prints)
+        if len(keep):
+            yield exchange.pack(cell[keep], prints[keep], sizes[keep], buckets)
     return run
 
 
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Members of cells, each once however many signatures brought them together."""
+    cell, prints, sizes = exchange.unpack(batches, np.uint64)
+    keep = _once(cell, prints)
+    for low in range(0, len(keep), 100_000):
+        cut = keep[low:low + 100_000]
+        yield pa.RecordBatch.from_arrays([pa.array(cell[cut].view(np.int64)), pa.array(prints[cut].view(np.int64)),
+                                          pa.array(sizes[cut], pa.int32())], names=["cell", "print", "size"])
+
+
+def _once(cell: np.ndarray, prints: np.ndarray) -> np.ndarray:
+    """Places of the distinct pairs, by fingerprint."""
+    order = np.lexsort((cell, prints))
+    cell, prints = cell[order], prints[order]
+    return order[np.append(True, (cell[1:] != cell[:-1]) | (prints[1:] != prints[:-1]))[:len(order)]]
+
+
 def _sets(by_line: bool):
-    """Elements of the wanted records of each text."""
+    """Sets of the wanted records of each text, one row for every cell that they go to."""
+    names = ["cell", "p", "q", "doc_id", "part", "elements"]
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.binary()]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            wanted = batch.column(2)
-            rows_of = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy(zero_copy_only=False))
-            keys = pd.MultiIndex.from_arrays([rows_of, wanted.flatten().to_numpy()])
+            ids = batch.column(0).to_pylist()
+            wanted: list[dict[int, list[dict]]] = []
+            for places in batch.column(2).to_pylist():
+                wanted.append({})
+                for place in places:
+                    wanted[-1].setdefault(place["print"], []).append(place["to"])
+            out, held = [], 0
             for rows, part, elements, bounds in _records(batch.column(1), by_line):
-                prints = shingles.fingerprints(elements, bounds).view(np.int64)
-                at = np.flatnonzero(pd.MultiIndex.from_arrays([rows, prints]).isin(keys))
-                at = at[~pd.MultiIndex.from_arrays([rows[at], prints[at]]).duplicated()]
-                if len(at):
-                    yield pa.RecordBatch.from_arrays([
-                        batch.column(0).take(pa.array(rows[at])), pa.array(part[at], pa.int32()), pa.array(prints[at]),
-                        pa.array([elements[bounds[i]:bounds[i + 1]].tobytes() for i in at], pa.binary())],
-                        names=["doc_id", "part", "print", "elements"])
+                prints = shingles.fingerprints(elements, bounds).view(np.int64).tolist()
+                for i, row in enumerate(rows.tolist()):
+                    # A record that a text repeats goes out once.
+                    for to in wanted[row].pop(prints[i], ()):
+                        out.append((to["cell"], to["p"], to["q"], ids[row], int(part[i]),
+                                    exchange.planes(elements[bounds[i]:bounds[i + 1]] >> DROPPED_BITS, 5)))
+                        held += len(out[-1][-1])
+                if held > 8_000_000:
+                    yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*out), kinds)], names=names)
+                    out, held = [], 0
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*out), kinds)], names=names)
     return run
 
 
@@ -278,7 +285,7 @@ def _compare(threshold: float, earliest: bool):
         for rows in runs_of(batches, 3):
             if len(rows) < 2:
                 continue
-            sets = [np.frombuffer(row[5], np.uint64) for row in rows]
+            sets = [exchange.from_planes(row[5], np.uint64, 5) for row in rows]
             sizes = np.array([len(x) for x in sets])
             shared = overlaps(sets)
             near = 1000 * shared >= per_mille * (sizes[:, None] + sizes[None, :] - shared)

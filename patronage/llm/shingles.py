@@ -151,13 +151,3 @@ def fingerprints(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         out[full] = mix(np.add.reduceat(mix(elements + np.uint64(77)), offsets[full]))
     return out
 
-
-def planes(values: np.ndarray) -> bytes:
-    """Bytes of an integer array, most alike bytes next to each other, so that block compression finds them."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
-
-
-def from_planes(data: bytes, kind: type) -> np.ndarray:
-    """The array that ``planes`` stored."""
-    width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
