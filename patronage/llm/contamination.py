@@ -19,12 +19,12 @@ BROADCAST_ROWS = 1_000_000
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[\x20\t-\r]+"), lambda w: w != "")
+    return F.filter(F.split(F.translate(F.lower(text), "\t\n\x0b\x0c\r", " " * 5), " "), lambda w: w != "")
 
 
-def _places(width: int) -> Column:
-    """Start of every shingle in the array column ``words``; one if there are fewer words than its width."""
-    return F.when(F.size("words") > 0, F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - (width - 1)))) \
+def _places(width: int, words: str = "words") -> Column:
+    """Start of every shingle in an array of words; one if there are fewer words than its width."""
+    return F.when(F.size(words) > 0, F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - (width - 1)))) \
         .otherwise(F.array().cast("array<int>"))
 
 
@@ -32,6 +32,15 @@ def _shingles(width: int) -> Column:
     return F.array_distinct(F.transform(_places(width), lambda i: F.array_join(F.slice("words", i, width), " ")))
 
 
+def _hashes(width: int) -> Column:
+    """Hash of every shingle, from the words' hashes in the array column ``codes``."""
+    return F.transform(_places(width, "codes"), lambda i: F.xxhash64(F.slice("codes", i, width)))
+
+
+def _coded(text: Column) -> Column:
+    return F.transform(_words(text), lambda w: F.xxhash64(w))
+
+
 def contained_items(docs: DataFrame, items: DataFrame, containment: float = 0.75, width: int = 5) -> DataFrame:
     """Pairs of a document and an item of which it has at least the given share of word shingles.
 
@@ -42,18 +51,19 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = 0.75
     and blank texts and null ids match nothing; repeated rows count once.
     """
     spark = docs.sparkSession
-    known = stage_table(spark, items.where("item_id is not null").select("item_id", _words(F.col("text")).alias("words"))
-                        .select("item_id", F.explode(_shingles(width)).alias("shingle")).distinct()
-                        .withColumn("hash", F.xxhash64("shingle")), "items")
+    worded = items.where("item_id is not null").select("item_id", _words(F.col("text")).alias("words"),
+                                                       _coded(F.col("text")).alias("codes"))
+    known = stage_table(spark, worded.select("item_id", F.explode(F.arrays_zip(
+        F.transform(_places(width), lambda i: F.array_join(F.slice("words", i, width), " ")).alias("shingle"),
+        _hashes(width).alias("hash"))).alias("x")).select("item_id", F.col("x.shingle"), F.col("x.hash")).distinct(), "items")
     # Size partitions: powers of two. Every item of one lacks at most the same number of shingles.
     sizes = known.groupBy("item_id").agg(F.count("*").alias("n_shingles"), F.sort_array(F.collect_set("hash")).alias("hashes"))
     largest = F.pow(F.lit(2), F.floor(F.log2("n_shingles")) + 1) - 1
     lacking = F.floor(largest * (1 - containment) + 1e-9).cast("int")
     sketches = stage_table(spark, sizes.select(F.explode(F.slice("hashes", 1, lacking + 1)).alias("hash")).distinct(),
                            "sketches")
-    texts = docs.where("doc_id is not null").select("doc_id", _words(F.col("text")).alias("words"))
-    hashes = F.transform(_places(width), lambda i: F.xxhash64(F.array_join(F.slice("words", i, width), " ")))
-    looked_up = texts.select("doc_id", F.explode(hashes).alias("hash"))
+    texts = docs.where("doc_id is not null").select("doc_id", _coded(F.col("text")).alias("codes"))
+    looked_up = texts.select("doc_id", F.explode(_hashes(width)).alias("hash"))
     found = looked_up.join(_small(sketches), "hash", "left_semi").select("doc_id").distinct()
     candidates = stage_table(spark, found, "candidates")
     exact = (docs.join(_small(candidates), "doc_id", "left_semi").select("doc_id", _words(F.col("text")).alias("words"))
