@@ -29,7 +29,7 @@ from patronage.llm import exchange, shingles
 from patronage.session import stage_table
 
 COUNTERS = 1 << 21
-SLICES = 16
+SLICES = 64
 BLOCK_RECORDS = 1024
 BLOCK_SHINGLES = 200_000
 FLUSH_SIGNATURES = 1_000_000
@@ -75,17 +75,19 @@ def survey(docs: DataFrame, by_line: bool) -> tuple[DataFrame, np.ndarray]:
                     pa.array(shingles.fingerprints(elements, bounds).view(np.int64)),
                     pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
                     names=["doc_id", "part", "size", "print", "slice", "counts"])
-        yield pa.RecordBatch.from_pydict({
-            "doc_id": pa.nulls(SLICES, pa.int64()), "part": pa.nulls(SLICES, pa.int32()),
-            "size": pa.nulls(SLICES, pa.int32()), "print": pa.nulls(SLICES, pa.int64()),
-            "slice": pa.array(range(SLICES), pa.int32()),
-            "counts": [exchange.planes(part) for part in np.split(counts, SLICES)]})
+        # One small batch per slice; empty slices need none.
+        for at, part in enumerate(np.split(counts.astype(np.uint32), SLICES)):
+            if part.any():
+                yield pa.RecordBatch.from_arrays([
+                    pa.nulls(1, pa.int64()), pa.nulls(1, pa.int32()), pa.nulls(1, pa.int32()), pa.nulls(1, pa.int64()),
+                    pa.array([at], pa.int32()), pa.array([exchange.planes(part)], pa.binary())],
+                    names=["doc_id", "part", "size", "print", "slice", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for at, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                total[at] = total.get(at, 0) + exchange.from_planes(data, np.int64)
+                total[at] = total.get(at, 0) + exchange.from_planes(data, np.uint32).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()),
                                           pa.array([x.tobytes() for x in total.values()], pa.binary())],
                                          names=["slice", "counts"])
