@@ -264,9 +264,11 @@ def unknown_customers(src: DataFrame, xref: DataFrame,
 
 
 def id_order_key(source: Column, local_id: Column) -> Column:
-    """Sortable key of a local id: digits compare as numbers, text ids as text."""
-    numeric = F.lpad(local_id, 40, "0")
-    return F.when(source.isin(*TEXT_ID_SOURCES), local_id).otherwise(numeric)
+    """Sortable key of a local id: digits of any length compare as numbers, text ids as text."""
+    digits = F.ltrim(local_id, F.lit("0"))
+    as_text = source.isin(*TEXT_ID_SOURCES)
+    return F.struct(F.when(as_text, 0).otherwise(F.length(digits)).alias("digits"),
+                    F.when(as_text, local_id).otherwise(digits).alias("id"))
 
 
 def above_marks(conformed: DataFrame, marks: DataFrame) -> DataFrame:

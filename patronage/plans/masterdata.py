@@ -255,13 +255,15 @@ def customer_increment_load(spark: SparkSession, base_dir: str, marks: DataFrame
     accepted = md.map_types_strict(increment, rules).distinct()
     if store_root:
         root = store_root.rstrip("/")
-        added = sinks.append_new_keys(spark, accepted, f"{root}/customers", ["id"])
+        sinks.append_new_keys(spark, accepted, f"{root}/customers", ["id"])
         md.rejected_types(increment, rules).write.mode("overwrite").parquet(f"{root}/rejected")
         stored_xref = sinks.try_read_parquet(spark, f"{root}/crosswalk")
         known = read_table(spark, base_dir, "customer_xref").select("customerid", "pcd_id")
         if stored_xref is not None:
             known = known.unionByName(stored_xref)
-        fresh = added.select("id").join(known.select(F.col("customerid").alias("id")), "id",
+        # All stored customers count, so that a run after a stop catches up on their crosswalk rows.
+        stored = spark.read.parquet(f"{root}/customers").select("id").distinct()
+        fresh = stored.join(known.select(F.col("customerid").alias("id")), "id",
                                         "left_anti")
         xref_rows = assign_master_ids(fresh, highest_master_id(known)).select(
             F.col("id").alias("customerid"), "pcd_id")

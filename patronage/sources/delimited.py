@@ -14,7 +14,7 @@ def parse_delimited(lines: DataFrame, fields: list[tuple[str, str]], separators:
     are ignored, missing or empty fields are NULL and a value that does not
     convert to its type is NULL.
     """
-    pattern = "[" + "".join("\\\\" + ch if ch in "\\^]-[" else ch for ch in separators) + "]"
+    pattern = "[" + "".join("\\" + ch if ch in "\\^]-[" else ch for ch in separators) + "]"
     parts = F.split(F.col(column), pattern, -1)
     cols = []
     for i, (name, dtype) in enumerate(fields):

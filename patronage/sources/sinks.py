@@ -19,6 +19,11 @@ def try_read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def overwrite_period(df: DataFrame, path: str, column: str, value: object) -> None:
+    """Replace one named partition with the rows of ``df``, even if it has none."""
+    df.drop(column).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace the partitions present in ``df`` and keep all others.
 
@@ -68,6 +73,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bo
     out = df.coalesce(1) if single_file else df
     (out.write.mode(mode).option("header", "false").option("sep", sep)
      .option("emptyValue", "").option("encoding", "UTF-8")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("timestampFormat", timestamp_format).csv(path))
 
 
@@ -77,7 +83,13 @@ def write_orc(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def register_table(spark: SparkSession, name: str, path: str, schema_ddl: str,
                    partition_by: list[str] | None = None, fmt: str = "parquet") -> None:
-    """Expose files at ``path`` as a catalog table and make new partitions visible."""
+    """Expose files at ``path`` as a catalog table and make new partitions visible.
+
+    An external table of that name is replaced in the catalog, so it always
+    shows the store at ``path``; files are not touched.
+    """
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema_ddl}) USING {fmt}{parts} "
               f"LOCATION '{path}'")

@@ -19,15 +19,19 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table as a file stream: every file the folder gains is a new batch.
 
-    The stream source watches ``base_dir`` and picks the table's files by
-    name, so a folder holding several tables can be streamed table by table.
+    A table stored as a folder of part files is watched itself. For a table
+    that is a single file, the stream watches ``base_dir`` and picks the file
+    by name.
     """
-    schema: T.StructType = read_table(spark, base_dir, name).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    table = read_table(spark, base_dir, name)
+    schema: T.StructType = table.schema
+    reader = spark.readStream.schema(schema)
+    folder = any(f"/{name}.parquet/" in file for file in table.inputFiles())
+    if not folder:
+        reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base_dir)
+    return reader.parquet(table_path(base_dir, name) if folder else base_dir)
 
 
 def read_snapshot(spark: SparkSession, path: str, period_column: str, period) -> DataFrame:

@@ -135,7 +135,7 @@ def message_counts(query) -> dict[str, int]:
 def publish_tables(spark: SparkSession, changes_path: str, tables_path: str) -> DataFrame:
     """Write the current rows as one keyed table per source table (``table_name=`` folders)."""
     rows = live_fields(latest_rows(spark, changes_path, ["table_name", "row_key", "field"]))
-    rows.write.mode("overwrite").partitionBy("table_name").parquet(tables_path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("table_name").parquet(tables_path)
     return spark.read.parquet(tables_path).select("table_name", "row_key", "field", "value")
 
 
@@ -151,10 +151,10 @@ def cdc_ingest(spark: SparkSession, base_dir: str, root: str | None = None) -> D
     records = read_table_stream(spark, base_dir, "cdc_log")
     query = cdc_ingest_stream(spark, records, f"{run_root}/changes", checkpoint)
     run_to_end(query)
-    counts = message_counts(query)
-    spark.createDataFrame([(counts["records"], counts["skipped"])],
-                          "records long, skipped long").write.mode("overwrite").json(
-        f"{run_root}/message_counts")
+    # Counted on the log itself: a query only remembers its latest batches.
+    read_table(spark, base_dir, "cdc_log").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(~is_valid_message()).alias("skipped")
+    ).write.mode("overwrite").json(f"{run_root}/message_counts")
     return publish_tables(spark, f"{run_root}/changes", f"{run_root}/tables")
 
 
