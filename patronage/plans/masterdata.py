@@ -184,7 +184,8 @@ def customer_info_export(spark: SparkSession, base_dir: str,
 
 def read_customer_export(spark: SparkSession, export_path: str, schema) -> DataFrame:
     """Read an export folder back with the table's schema (empty text reads as NULL)."""
-    return spark.read.schema(schema).option("header", "false").csv(export_path)
+    return (spark.read.schema(schema).option("header", "false").option("multiLine", "true")
+            .option("escape", '"').csv(export_path))
 
 
 CUSTOMER_LINE_FIELDS = [("id", "bigint"), ("customname", "string"), ("customtype", "string"),

@@ -67,12 +67,14 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bo
               timestamp_format: str = "yyyy/MM/dd HH:mm:ss", sep: str = ",") -> None:
     """Headerless delimited text export (UTF-8).
 
+    Values with quotes or line breaks are quoted, quotes inside them doubled;
+    read them back with ``multiLine`` and ``escape='"'``.
     ``single_file`` gathers the output into one file; use it only for small
     exports, since it funnels the data through one task.
     """
     out = df.coalesce(1) if single_file else df
     (out.write.mode(mode).option("header", "false").option("sep", sep)
-     .option("emptyValue", "").option("encoding", "UTF-8")
+     .option("escape", '"').option("emptyValue", "").option("encoding", "UTF-8")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("timestampFormat", timestamp_format).csv(path))
 

@@ -9,12 +9,8 @@ lines.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators.lifecycle import tag_ownership
 from ..session import checkpoint_root, fresh_folder, storage_root
@@ -32,28 +28,11 @@ def live_daily_spend(tagged_lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"))
 
 
-def live_first_purchases(tagged_lines: DataFrame) -> DataFrame:
-    """First purchase day per customer and side with that day's line count (update mode).
-
-    The state function is defined here so it ships to executors by value.
-    """
-    def fold(key: tuple, batches: Iterator[pd.DataFrame],
-             state: GroupState) -> Iterator[pd.DataFrame]:
-        first, lines = state.get if state.exists else (None, 0)
-        for pdf in batches:
-            day = pdf["sdate"].min()
-            count = int((pdf["sdate"] == day).sum())
-            if first is None or day < first:
-                first, lines = day, count
-            elif day == first:
-                lines += count
-        state.update((first, lines))
-        yield pd.DataFrame({"customerid": [key[0]], "is_own": [key[1]],
-                            "first_date": [first], "first_day_lines": [lines]})
-
-    return tagged_lines.select(*FIRST_KEYS, "sdate").groupBy(*FIRST_KEYS).applyInPandasWithState(
-        fold, "customerid long, is_own int, first_date date, first_day_lines long",
-        "first_date date, lines long", "update", GroupStateTimeout.NoTimeout)
+def first_purchases(days: DataFrame) -> DataFrame:
+    """First purchase day per customer and side, with that day's line count, from daily spend."""
+    return days.groupBy(*FIRST_KEYS).agg(
+        F.min("sdate").alias("first_date"),
+        F.coalesce(F.min_by("lines", "sdate"), F.lit(0)).alias("first_day_lines"))
 
 
 def _run(spark: SparkSession, frame: DataFrame, name: str, root: str | None) -> str:
@@ -85,8 +64,11 @@ def stream_daily_spend(spark: SparkSession, base_dir: str, root: str | None = No
 def stream_first_purchases(spark: SparkSession, base_dir: str, root: str | None = None,
                            stream_dir: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """First purchase per customer and side detected as sale lines stream in."""
+    """First purchase per customer and side detected as sale lines stream in.
+
+    The stream keeps line counts per day, so a customer with very many lines
+    is summed before the shuffle; the earliest day is taken when reading.
+    """
     tagged = _tagged_stream(spark, base_dir, stream_dir, max_files_per_trigger)
-    changes = _run(spark, live_first_purchases(tagged), "first-purchases", root)
-    return latest_rows(spark, changes, FIRST_KEYS).select(*FIRST_KEYS, "first_date",
-                                                         "first_day_lines")
+    changes = _run(spark, live_daily_spend(tagged), "first-purchases", root)
+    return first_purchases(latest_rows(spark, changes, SPEND_KEYS))

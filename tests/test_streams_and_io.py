@@ -85,6 +85,8 @@ def test_stream_first_purchases_matches_state(spark, sf001, tmp_path):
     a = {(r.customerid, r.is_own): r.first_date for r in first.collect()}
     b = {(r.customerid, r.is_own): r.first_date for r in state.collect()}
     assert a == b
+    days = {(r.customerid, r.is_own, r.sdate): r.lines for r in analytics.daily_spend(spark, sf001).collect()}
+    assert all(r.first_day_lines == days[r.customerid, r.is_own, r.first_date] for r in first.collect())
 
 
 def test_export_round_trip(spark, sf001, tmp_path):
@@ -99,6 +101,16 @@ def test_export_round_trip(spark, sf001, tmp_path):
         sorted(map(tuple, safe.select(*blank_as_null).collect()), key=str)
 
 
+def test_export_keeps_spaces_quotes_backslashes_and_line_breaks(spark, tmp_path):
+    texts = [" outer ", 'a "b" c', '"', "back\\slash\\", "two\nlines", 'end\\"', 'x\n"y"\\\nz']
+    (tmp_path / "tables").mkdir()
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, address string")
+    rows.write.parquet(str(tmp_path / "tables/customer_info.parquet"))
+    masterdata.customer_info_export(spark, str(tmp_path / "tables"), str(tmp_path / "export"))
+    back = masterdata.read_customer_export(spark, str(tmp_path / "export"), rows.schema)
+    assert dict(map(tuple, back.collect())) == dict(enumerate(texts))
+
+
 def test_cells_round_trip_keeps_highest_version(spark):
     rows = spark.createDataFrame([("k1", "a", None), ("k2", "b", "c")], "rk string, x string, y string")
     cells = encode_cells(rows, "rk", {"X": "x", "Y": "y"})
