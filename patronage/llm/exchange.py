@@ -1,8 +1,8 @@
 """Signatures in packed form, for shuffles of many of them.
 
 A signature belongs to an owner (a document, or a class of equal sets). One
-row holds all signatures of a run of owners that fall into one bucket: six
-bytes per signature, the owner only once. Rows with one bucket meet in one
+row holds all signatures of a run of owners that fall into one bucket: five or
+six bytes per signature, the owner only once. Rows with one bucket meet in one
 partition.
 """
 
@@ -32,21 +32,24 @@ def from_planes(data: bytes, kind: type, width: int | None = None) -> np.ndarray
 
 
 def pack(signature: np.ndarray, owner: np.ndarray, size: np.ndarray, buckets: int,
-         by_owner: bool = False) -> pa.RecordBatch:
+         by_owner: bool = False, hashed: bool = False) -> pa.RecordBatch:
     """Rows of signatures whose owners come one after another; ``size`` is a number that goes with the owner.
 
-    Buckets follow the signature, or the owner if asked for.
+    Buckets follow the signature, or the owner if asked for. Signatures are
+    48-bit values; of ``hashed`` ones, which use all 64 bits and are only
+    compared within a bucket, the highest 40 bits travel.
     """
     key = owner.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(20) if by_owner else signature
     bucket = (key % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
     bucket, signature, owner, size = bucket[order], signature[order], owner[order], size[order]
+    signature, width = (signature >> np.uint64(24), 5) if hashed else (signature, 6)
     cuts = np.flatnonzero(np.diff(bucket)) + 1
     rows = []
     for s, o, n in zip(*(np.split(x, cuts) for x in (signature, owner, size))):
         first = np.flatnonzero(np.append(True, o[1:] != o[:-1]))
         counts = np.diff(np.append(first, len(o))).astype(np.uint32)
-        rows.append((planes(s, 6), planes(o[first]), planes(counts), planes(n[first].astype(np.uint32))))
+        rows.append((planes(s, width), planes(o[first]), planes(counts), planes(n[first].astype(np.uint32))))
     heads = bucket[np.append(0, cuts)]
     return pa.RecordBatch.from_arrays([pa.array(heads, pa.int32()), *(pa.array(x, pa.binary()) for x in zip(*rows))],
                                       names=NAMES)
@@ -58,7 +61,7 @@ def unpack(batches: Iterable[pa.RecordBatch], owner_kind: type) -> tuple[np.ndar
     for batch in batches:
         for signatures, owners, counts, sizes in zip(*(batch.column(x).to_pylist() for x in NAMES[1:])):
             repeat = from_planes(counts, np.uint32).astype(np.int64)
-            parts.append((from_planes(signatures, np.uint64, 6), np.repeat(from_planes(owners, owner_kind), repeat),
+            parts.append((from_planes(signatures, np.uint64, len(signatures) // int(repeat.sum())), np.repeat(from_planes(owners, owner_kind), repeat),
                           np.repeat(from_planes(sizes, np.uint32), repeat)))
     if not parts:
         return np.zeros(0, np.uint64), np.zeros(0, owner_kind), np.zeros(0, np.uint32)

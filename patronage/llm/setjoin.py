@@ -139,7 +139,7 @@ def similar(docs: DataFrame, records: DataFrame, ranks: np.ndarray, signatures:
 def _packer(ranks: np.ndarray, signatures: Signatures, by_line: bool, threshold: float, buckets: int):
     """Signatures of every class, packed by bucket; a class is packed once per run of rows."""
     def pack(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        return exchange.pack(*(np.concatenate(x) for x in zip(*parts)), buckets)
+        return exchange.pack(*(np.concatenate(x) for x in zip(*parts)), buckets, hashed=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, parts, held = np.zeros(0, np.uint64), [], 0
