@@ -70,6 +70,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75) -> DataFrame
     blank texts have no shingles and stand alone; documents of equal sets are
     linked; rows without a doc_id are left out; an empty table gives no rows.
     """
+    docs = docs.select("doc_id", "text")
     records, ranks = survey(docs, by_line=False)
     links = similar(docs, records, ranks, partition_signatures, by_line=False, threshold=threshold)
     linked = connected_components(links.select(F.col("doc_id").alias("a"), F.col("other_id").alias("b")))

@@ -112,6 +112,9 @@ def similar(docs: DataFrame, records: DataFrame, ranks: np.ndarray, signatures:
     links of a spanning forest: following them reaches exactly the records
     that all links reach. With ``earliest`` there is one row for every record
     that has a similar one before it, naming the first such one of a cell.
+
+    ``docs`` is shuffled by ``doc_id`` with all its columns and rows, so a
+    query that also joins it by ``doc_id`` shuffles the texts only once.
     """
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -129,7 +132,9 @@ def similar(docs: DataFrame, records: DataFrame, ranks: np.ndarray, signatures:
               .select("print", F.struct("cell", F.least("i", "j").alias("p"), F.greatest("i", "j").alias("q")).alias("to")))
     first = records.where("size > 0").groupBy("print").agg(F.min(F.struct("doc_id", "part")).alias("at"))
     wanted = placed.join(first, "print").groupBy("at.doc_id").agg(F.collect_list(F.struct("print", "to")).alias("wanted"))
-    cells = (texts.join(wanted, "doc_id").select("doc_id", "text", "wanted")
+    others = [docs[f"`{name}`"].alias(f"other_{i}") for i, name in enumerate(docs.columns) if name not in ("doc_id", "text")]
+    cells = (docs.join(wanted, docs["doc_id"] == wanted["doc_id"], "left")
+             .select(docs["doc_id"], docs["text"], wanted["wanted"], *others)
              .mapInArrow(_sets(by_line), "cell long, p int, q int, doc_id long, part int, elements binary")
              .repartition("cell", "p", "q").sortWithinPartitions("cell", "p", "q", "doc_id", "part"))
     return cells.mapInArrow(_compare(threshold, earliest),
@@ -220,6 +225,7 @@ def _sets(by_line: bool):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.select([0, 1, 2]).filter(batch.column(2).is_valid())
             ids = batch.column(0).to_pylist()
             wanted: list[dict[int, list[dict]]] = []
             for places in batch.column(2).to_pylist():
