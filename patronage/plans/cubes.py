@@ -59,9 +59,7 @@ def sales_cube_daily(spark: SparkSession, base_dir: str, as_of="2019-06-30",
     cube = cb.build_cube(_daily_measures(spark, base_dir, as_of, snapshot=snapshot),
                          cb.DAILY_GROUPS,
                          split=cb.DAILY_SPLIT, stage=_stager(spark))
-    if cube_path:
-        cube.write.mode("overwrite").parquet(cube_path)
-    return cube
+    return sinks.replace_table(cube, cube_path) if cube_path else cube
 
 
 def sales_cube_monthly_account(spark: SparkSession, base_dir: str, month="2019-06",
@@ -77,10 +75,7 @@ def sales_cube_monthly_account(spark: SparkSession, base_dir: str, month="2019-0
                               ["customerid", "accountid"], dims)
     cube = cb.build_cube(measured, cb.ACCOUNT_GROUPS, split=cb.ACCOUNT_SPLIT,
                          stage=_stager(spark))
-    if cube_path:
-        sinks.overwrite_partitions(cube.withColumn("month", F.lit(str(month))), cube_path,
-                                   ["month"])
-    return cube
+    return sinks.store_period(cube, cube_path, month=str(month)) if cube_path else cube
 
 
 def cube_refresh_range(spark: SparkSession, base_dir: str, as_of="2019-06-30",
@@ -96,9 +91,7 @@ def cube_refresh_range(spark: SparkSession, base_dir: str, as_of="2019-06-30",
     cube = cb.build_cube(_daily_measures(spark, base_dir, as_of, sales), cb.DAILY_GROUPS,
                          split=cb.DAILY_SPLIT, stage=_stager(spark))
     seg = cb.with_segment(cube, s, e).select("segment_start", "segment_end", *cube.columns)
-    if cube_path:
-        sinks.overwrite_partitions(seg, cube_path, ["segment_start"])
-    return seg
+    return sinks.store_period(seg, cube_path, segment_start=s) if cube_path else seg
 
 
 def cube_segment_merge(spark: SparkSession, base_dir: str, as_of="2019-06-30",

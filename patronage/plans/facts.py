@@ -52,15 +52,12 @@ def sales_fact_load(spark: SparkSession, base_dir: str, month="2019-06", source:
     replaced (other months and sources stay), so a rerun never duplicates.
     """
     fact = sales_fact_from_erp(spark, base_dir, month, source)
-    if fact_path:
-        store_fact_partition(fact, fact_path, source)
-    return fact
+    return store_fact_partition(fact, fact_path, source, month) if fact_path else fact
 
 
-def store_fact_partition(fact: DataFrame, fact_path: str, source: str) -> None:
-    """Overwrite the (pardate, source) partition of a stored fact."""
-    sinks.overwrite_partitions(fact.withColumn("source", F.lit(source)), fact_path,
-                               ["pardate", "source"])
+def store_fact_partition(fact: DataFrame, fact_path: str, source: str, month) -> DataFrame:
+    """Replace the (pardate, source) partition of a stored fact and read it back."""
+    return sinks.store_period(fact, fact_path, pardate=fx.yyyymm_text(month_start(month)), source=source)
 
 
 def settlement_fact_load(spark: SparkSession, base_dir: str, month="2019-06",
@@ -69,9 +66,7 @@ def settlement_fact_load(spark: SparkSession, base_dir: str, month="2019-06",
     profit = gross_profit(spark, base_dir)
     fact = fx.settlement_fact(profit, read_table(spark, base_dir, "customer_xref"),
                               read_table(spark, base_dir, "goods_xref"), source, month)
-    if fact_path:
-        store_fact_partition(fact, fact_path, source)
-    return fact
+    return store_fact_partition(fact, fact_path, source, month) if fact_path else fact
 
 
 def lines_from_cells(header_cells: DataFrame, line_cells: DataFrame, source: str) -> DataFrame:
@@ -100,19 +95,14 @@ def sales_fact_from_cells(spark: SparkSession, base_dir: str, header_cells: Data
     lines = lines_from_cells(header_cells, line_cells, source)
     fact = fx.conform_sales(lines, read_table(spark, base_dir, "customer_xref"),
                             read_table(spark, base_dir, "goods_xref"), source, month)
-    if fact_path:
-        store_fact_partition(fact, fact_path, source)
-    return fact
+    return store_fact_partition(fact, fact_path, source, month) if fact_path else fact
 
 
 def product_fact_monthly(spark: SparkSession, base_dir: str, month="2019-06",
                          fact_path: str | None = None) -> DataFrame:
     """A month of the sale fact for product KPIs (gift = unit price at most 0.1)."""
     fact = fx.product_fact(read_table(spark, base_dir, "sale_fact"), month)
-    if fact_path:
-        sinks.overwrite_partitions(fact.withColumn("month", F.lit(fx.yyyymm_text(month_start(month)))),
-                                   fact_path, ["month"])
-    return fact
+    return sinks.store_period(fact, fact_path, month=fx.yyyymm_text(month_start(month))) if fact_path else fact
 
 
 def kpi_fact_daily(spark: SparkSession, base_dir: str, day="2019-06-12",
@@ -123,9 +113,7 @@ def kpi_fact_daily(spark: SparkSession, base_dir: str, day="2019-06-12",
     """
     fact = fx.kpi_fact(read_table(spark, base_dir, "sale_fact"), read_table(spark, base_dir, "goods"),
                        read_table(spark, base_dir, "customer_info"), as_date(day))
-    if fact_path:
-        sinks.overwrite_partitions(fact.withColumn("day", F.col("sdate")), fact_path, ["day"])
-    return fact
+    return sinks.store_period(fact, fact_path, day=as_date(day)) if fact_path else fact
 
 
 def ownership_tagging(spark: SparkSession, base_dir: str) -> DataFrame:

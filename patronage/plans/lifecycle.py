@@ -25,11 +25,7 @@ TIER_HISTORY_START = "2017-01"
 def _store_partition(spark: SparkSession, df: DataFrame, path: str | None, column: str,
                      value) -> DataFrame:
     """With a path, replace the partition ``column = value`` and return it read back."""
-    if not path:
-        return df
-    sinks.overwrite_partitions(df, path, [column])
-    stored = spark.read.parquet(path).where(F.col(column) == F.lit(value))
-    return stored.select(*df.columns)
+    return sinks.store_period(df, path, **{column: value}) if path else df
 
 
 def tagged_sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,10 +103,14 @@ def monthly_labels_rollup(spark: SparkSession, base_dir: str, month="2019-06",
 
 
 def monthly_labels_legacy(spark: SparkSession, base_dir: str, month="2019-06",
-                          through="2019-06-30") -> DataFrame:
-    """Legacy monthly labels without brand columns; new customers also count as retained."""
+                          through="2019-06-30", labels_path: str | None = None) -> DataFrame:
+    """Legacy monthly labels without brand columns; new customers also count as retained.
+
+    With ``labels_path`` the month's partition is replaced.
+    """
     keys = ["customerid"]
-    return lc.label_simple_month(purchase_days_of(spark, base_dir, keys), keys, month, through)
+    labels = lc.label_simple_month(purchase_days_of(spark, base_dir, keys), keys, month, through)
+    return _store_partition(spark, labels, labels_path, "month", month_start(month))
 
 
 def monthly_tiers(spark: SparkSession, base_dir: str, month="2019-05",
@@ -247,7 +247,8 @@ def history_backfill_labels(spark: SparkSession, base_dir: str, start="2019-04-0
         sinks.overwrite_partitions(state.select(*lc.STATE_COLUMNS)
                                    .withColumn("as_of", F.lit(as_date(end))), state_path, ["as_of"])
     if labels_path:
-        sinks.overwrite_partitions(labels, labels_path, ["as_of"])
+        # Rows of one day come together first; otherwise every task writes a file for every day.
+        sinks.overwrite_partitions(labels.hint("rebalance", "as_of"), labels_path, ["as_of"])
         return spark.read.parquet(labels_path).where(
             F.col("as_of").between(F.lit(as_date(start)), F.lit(as_date(end)))).select(
             *lc.LABEL_COLUMNS)

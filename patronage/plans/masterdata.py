@@ -158,7 +158,7 @@ def customer_discovery_load(spark: SparkSession, base_dir: str,
         "id", "customname", "category", "address", "provincename", "cityname", "city_area_id",
         "contactname", "phone")
     if staging_path:
-        out.write.mode("overwrite").parquet(staging_path)
+        out = sinks.replace_table(out, staging_path)
     if review_path:
         out.where(F.col("provincename").isNull()).write.mode("overwrite").parquet(review_path)
     return out
@@ -205,9 +205,15 @@ def customer_increment(spark: SparkSession, base_dir: str, marks: DataFrame) ->
     return md.above_marks(source_customer_union(spark, base_dir), marks)
 
 
-def source_marks_advance(spark: SparkSession, base_dir: str, marks: DataFrame) -> DataFrame:
-    """New high-water mark per source after the increment above ``marks``."""
-    return md.advance_marks(marks, customer_increment(spark, base_dir, marks))
+def source_marks_advance(spark: SparkSession, base_dir: str, marks: DataFrame,
+                         marks_path: str | None = None) -> DataFrame:
+    """New high-water mark per source after the increment above ``marks``.
+
+    With ``marks_path`` the stored marks are replaced; give another folder
+    than the one that ``marks`` is read from.
+    """
+    advanced = md.advance_marks(marks, customer_increment(spark, base_dir, marks))
+    return sinks.replace_table(advanced, marks_path) if marks_path else advanced
 
 
 def assign_master_ids(new_ids: DataFrame, start: int) -> DataFrame:

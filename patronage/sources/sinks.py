@@ -24,6 +24,25 @@ def overwrite_period(df: DataFrame, path: str, column: str, value: object) -> No
     df.drop(column).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
 
 
+def store_period(df: DataFrame, path: str, **period: object) -> DataFrame:
+    """Replace one period's partition with the rows of ``df``, even if it has none, and read it back.
+
+    ``period`` names the partition's columns and values, outermost first.
+    Other periods stay as they are. Returns the columns of ``df``.
+    """
+    folder = "/".join([path.rstrip("/"), *(f"{column}={value}" for column, value in period.items())])
+    df.drop(*period).write.mode("overwrite").parquet(folder)
+    kinds = dict(df.dtypes)
+    return df.sparkSession.read.parquet(folder).select(
+        *(F.lit(period[c]).cast(kinds[c]).alias(c) if c in period else F.col(c) for c in df.columns))
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace the whole table at ``path`` with the rows of ``df`` and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace the partitions present in ``df`` and keep all others.
 
