@@ -305,7 +305,8 @@ def _compare(threshold: float, earliest: bool):
                 if (closest == head).all():
                     break
                 head = closest
-            found += [(*rows[i][3:5], *rows[k][3:5]) for i, k in enumerate(head.tolist()) if k != i]
+            # A row given twice has the same records twice; they are no others of each other.
+            found += [(*rows[i][3:5], *rows[k][3:5]) for i, k in enumerate(head.tolist()) if rows[k][3:5] != rows[i][3:5]]
             if len(found) > 50_000:
                 yield _links(found)
                 found = []

@@ -79,6 +79,14 @@ def test_repeated_lines_equal_brute_force(docs, by_id):
         assert (result[k].text or "") == kept
 
 
+def test_lines_of_a_row_given_twice_stay(spark):
+    line = "a b c d e f g h i j k l m n o p q r s t"
+    rows = [(1, line + "\nother words"), (1, line + "\nother words"), (2, line + " u\nown words")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((r.doc_id, r.text) for r in line_dedup.drop_repeated_lines(table).collect())
+    assert found == [*rows[:2], (2, "own words")]
+
+
 def test_repeated_bytes_equal_brute_force(docs, by_id):
     data = {k: v.encode() for k, v in by_id.items()}
     first: dict[bytes, int] = {}
