@@ -30,6 +30,8 @@ from patronage.llm import bwt, exchange, shingles
 FLUSH_ANCHORS = 1_000_000
 FLUSH_STRETCHES = 100_000
 SHARDS = 4
+#: Anchors are looked for in runs of so many windows, whose places fit 24 bits.
+RUN_WINDOWS = 1 << 23
 #: Stretches are dealt to at least so many buckets, to keep each small.
 BUCKETS = 400
 
@@ -47,6 +49,17 @@ def string_hashes(data: np.ndarray, size: int) -> np.ndarray:
     return shingles.mix(out)
 
 
+def _lowest(grams: np.ndarray, span: int) -> np.ndarray:
+    """Place of the smallest of every ``span`` adjacent hashes, of fewer than 2^24."""
+    bits = np.uint64((1 << 24) - 1)
+    low, width = (grams & ~bits) | np.arange(len(grams), dtype=np.uint64), 1
+    while width * 2 <= span:
+        low = np.minimum(low[:-width], low[width:])
+        width *= 2
+    n = len(grams) - span + 1
+    return (np.minimum(low[:n], low[span - width:span - width + n]) & bits).astype(np.int64)
+
+
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Hash, position, first and last window start of every anchor in a run of texts."""
     n = len(data)
@@ -54,15 +67,9 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
         return (np.zeros(0, np.uint64),) + (np.zeros(0, np.int64),) * 3
     half = length // 2
     grams = string_hashes(data, half)
-    bits = np.uint64((1 << 24) - 1)
-    key = (grams & ~bits) | np.arange(len(grams), dtype=np.uint64)
     span = length - half + 1
-    low, width = key, 1
-    while width * 2 <= span:
-        low = np.minimum(low[:-width], low[width:])
-        width *= 2
-    low = np.minimum(low[:n - length + 1], low[span - width:span - width + n - length + 1])
-    at = (low & bits).astype(np.int64)
+    at = np.concatenate([_lowest(grams[low:low + RUN_WINDOWS + span - 1], span) + low
+                         for low in range(0, n - length + 1, RUN_WINDOWS)])
     whole = np.zeros(n + 1, np.int32)
     ends = offsets[1:]
     np.add.at(whole, np.maximum(offsets[:-1], ends - length + 1), 1)

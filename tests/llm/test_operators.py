@@ -104,6 +104,17 @@ def test_repeated_bytes_equal_brute_force(docs, by_id):
         assert row.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_anchors_far_into_a_long_text():
+    rng = np.random.default_rng(6)
+    passage = rng.integers(97, 123, 400).astype(np.uint8)
+    long = np.append(rng.integers(97, 123, (1 << 24) + 1000).astype(np.uint8), passage)
+    alone, at, first, last = repeats.anchors(passage, np.array([0, 400]), 50)
+    found = repeats.anchors(long, np.array([0, len(long)]), 50)
+    # The windows before the passage may share its first anchor.
+    for got, want in zip(found, (alone, *(x + len(long) - 400 for x in (at, first, last)))):
+        assert (got[-len(alone) + 1:] == want[1:]).all()
+
+
 def test_encoding_in_parts_equals_encoding_at_once(by_id):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         codec = byte_bpe.Codec(file.read(), leaf_chars=5)
