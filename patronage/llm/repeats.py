@@ -12,6 +12,12 @@ windows of a shared anchor cover are then brought together by anchor:
   passages), form shards by origin. The shards' Burrows-Wheeler transforms
   are merged by interleave refinement; intervals of suffixes with a common
   prefix of ``length`` bytes are the repeated windows.
+
+Anchors that very many documents have would bring all those documents' stretches
+together in one task. They are told beforehand from a sample of the documents,
+and their windows are compared one by one instead: by hash, after each run of
+documents has settled its own repeats, so that no task depends on how many
+documents share a passage. Which anchors the sample names has no effect on the result.
 """
 
 from __future__ import annotations
@@ -32,6 +38,10 @@ FLUSH_STRETCHES = 100_000
 SHARDS = 4
 #: Anchors are looked for in runs of so many windows, whose places fit 24 bits.
 RUN_WINDOWS = 1 << 23
+FLUSH_WINDOWS = 1_000_000
+#: An anchor is common if so many documents have it among one in so many.
+COMMON_IN_SAMPLE = 32
+SAMPLED_ONE_IN = 256
 #: Stretches are dealt to at least so many buckets, to keep each small.
 BUCKETS = 400
 
@@ -114,14 +124,42 @@ def _later(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return out
 
 
-def _announce(length: int, buckets: int):
-    """Anchor hashes of every document."""
+def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the window of ``length`` bytes at every place, from those of its halves."""
+    half, n = length // 2, len(data) - length + 1
+    grams = string_hashes(data, half)
+    # The last half is flush with the window's end, for odd lengths.
+    return shingles.mix(grams[:n] + grams[half:half + n] * shingles._PLACES[0]
+                        + grams[length - half:length - half + n] * shingles._PLACES[1])
+
+
+def common_anchors(texts: DataFrame, length: int) -> np.ndarray:
+    """Hashes of the anchors that very many documents of ``texts`` (doc_id, text) have."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in shingles.text_pieces(batch.column(0)):
+                anchor, _, first, _ = anchors(data, offsets, length)
+                of = np.searchsorted(offsets, first, "right").astype(np.uint64)
+                once = np.unique(anchor | of << np.uint64(48)) & np.uint64((1 << 48) - 1)
+                yield pa.RecordBatch.from_arrays([pa.array(once.view(np.int64))], names=["anchor"])
+
+    found = (texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED_ONE_IN)) == 0).select("text")
+             .mapInArrow(run, "anchor long").groupBy("anchor").count()
+             .where(F.col("count") >= COMMON_IN_SAMPLE).select("anchor"))
+    return np.sort(found.toArrow().column(0).to_numpy()).view(np.uint64)
+
+
+def _announce(length: int, buckets: int, common: np.ndarray):
+    """Anchor hashes of every document, without the common ones."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for row, data, offsets in shingles.text_pieces(batch.column(1)):
                 anchor, _, first, _ = anchors(data, offsets, length)
+                if len(common):
+                    rare = ~np.isin(anchor, common)
+                    anchor, first = anchor[rare], first[rare]
                 parts.append((anchor, ids[row + np.searchsorted(offsets, first, "right") - 1]))
                 held += len(anchor)
                 if held >= FLUSH_ANCHORS:
@@ -154,8 +192,36 @@ def _share(buckets: int):
     return run
 
 
-def _pack(length: int, buckets: int):
-    """Shared anchors and their stretches, packed by bucket; repeats within a run of rows are settled here."""
+def _pack(length: int, buckets: int, common: np.ndarray):
+    """Shared anchors and their stretches, and windows of common anchors, packed by bucket.
+
+    Repeats within a run of rows are settled here.
+    """
+    def settled(docs: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.RecordBatch:
+        # These need no comparison, so any bucket will do.
+        return _batch([(int(docs[0] % buckets), None, docs.tobytes(), starts.astype(np.int32).tobytes(),
+                        lengths.astype(np.int32).tobytes(), None)])
+
+    def windows(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hash, stretch and place within it of every window of the stretches."""
+        lengths, counts = last - first + length, last - first + 1
+        of = np.repeat(np.arange(len(first)), counts)
+        place = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
+        begin = np.cumsum(lengths) - lengths
+        return window_hashes(stretches(data, first, lengths), length)[begin[of] + place], of, place
+
+    def flush_windows(parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        keys, docs, starts = (np.concatenate(x) for x in zip(*parts))
+        late = _later(keys, docs)
+        if late.any():
+            yield settled(*_joined(docs[late], starts[late], length))
+        keys, docs, starts = keys[~late], docs[~late], starts[~late]
+        bucket = (keys % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        yield _batch([(int(bucket[part[0]]), exchange.planes(keys[part]), exchange.planes(docs[part]),
+                       exchange.planes(starts[part].astype(np.int32)), None, None)
+                      for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1)])
+
     def flush(parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
         anchor, docs, starts, lengths, data = (np.concatenate(x) for x in zip(*parts))
         late = _later(shingles.mix(stretch_hashes(data, lengths) + anchor), docs)
@@ -163,9 +229,7 @@ def _pack(length: int, buckets: int):
         squeeze = zstandard.ZstdCompressor(level=3)
         bucket = (anchor % np.uint64(buckets)).astype(np.int64)
         if late.any():
-            at = int(bucket[late][0])
-            yield _batch([(at, None, docs[late].tobytes(), starts[late].astype(np.int32).tobytes(),
-                           lengths[late].astype(np.int32).tobytes(), None)])
+            yield settled(docs[late], starts[late], lengths[late])
         order = np.flatnonzero(~late)
         order = order[np.argsort(bucket[order], kind="stable")]
         rows = []
@@ -176,13 +240,22 @@ def _pack(length: int, buckets: int):
         yield _batch(rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, held = [], 0
+        parts, held, single, waiting = [], 0, [], 0
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for row, data, offsets in shingles.text_pieces(batch.column(1)):
                 anchor, _, first, last = anchors(data, offsets, length)
                 of = np.searchsorted(offsets, first, "right") - 1
-                lists = [exchange.from_planes(x, np.uint64, 6)
+                spread = np.flatnonzero(np.isin(anchor, common)) if len(common) else []
+                if len(spread):
+                    keys, stretch, place = windows(data, first[spread], last[spread])
+                    stretch = spread[stretch]
+                    single.append((keys, ids[row + of[stretch]], first[stretch] - offsets[of[stretch]] + place))
+                    waiting += len(keys)
+                    if waiting >= FLUSH_WINDOWS:
+                        yield from flush_windows(single)
+                        single, waiting = [], 0
+                lists = [np.zeros(0, np.uint64) if x is None else exchange.from_planes(x, np.uint64, 6)
                          for x in batch.column(2)[row:row + len(offsets) - 1].to_pylist()]
                 known = np.concatenate(lists) | (np.repeat(np.arange(len(lists)), [len(x) for x in lists])
                                                  .astype(np.uint64) << np.uint64(48))
@@ -198,9 +271,19 @@ def _pack(length: int, buckets: int):
                     parts, held = [], 0
         if held:
             yield from flush(parts)
+        if waiting:
+            yield from flush_windows(single)
     return run
 
 
+def _joined(docs: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Byte ranges that windows cover; adjacent windows make one range, up to 2^15 of them."""
+    fresh = np.append(True, (docs[1:] != docs[:-1]) | (starts[1:] != starts[:-1] + 1))
+    fresh[::1 << 15] = True
+    heads = np.flatnonzero(fresh)
+    return docs[heads], starts[heads], np.diff(np.append(heads, len(docs))) + length - 1
+
+
 PACKED = "bucket int, anchors binary, docs binary, starts binary, lengths binary, data binary"
 
 
@@ -213,17 +296,23 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 def _settle(length: int, buckets: int):
     """Repeated byte ranges (start, and length times 2^32), packed by document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, done = defaultdict(list), []
+        held, single, done = defaultdict(list), defaultdict(list), []
         for batch in batches:
             for row in batch.to_pylist():
-                if row["data"] is None:
+                if row["anchors"] is None:
                     done.append((np.frombuffer(row["docs"], np.int64), np.frombuffer(row["starts"], np.int32),
                                  np.frombuffer(row["lengths"], np.int32)))
                 else:
-                    held[row["bucket"]].append(row)
+                    (single if row["data"] is None else held)[row["bucket"]].append(row)
         # Bucket by bucket, so that only one is unpacked at a time.
         for bucket in list(held):
             done += _compare([_unpack(row, i % SHARDS) for i, row in enumerate(held.pop(bucket))], length)
+        for bucket in list(single):
+            rows = single.pop(bucket)
+            keys, docs, starts = (np.concatenate([exchange.from_planes(row[name], kind) for row in rows])
+                                  for name, kind in (("anchors", np.uint64), ("docs", np.int64), ("starts", np.int32)))
+            late = _later(keys, docs)
+            done.append((docs[late], starts[late], np.full(np.count_nonzero(late), length)))
         if done:
             docs, starts, lengths = (np.concatenate(x).astype(np.int64) for x in zip(*done))
             order = np.argsort(docs, kind="stable")
@@ -310,11 +399,14 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 50, keep_text: bool = Tru
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select("doc_id", "text").where("doc_id is not null")
-    shared = (texts.mapInArrow(_announce(length, buckets), exchange.SCHEMA).repartition(buckets, "bucket")
+    common = common_anchors(texts, length)
+    shared = (texts.mapInArrow(_announce(length, buckets, common), exchange.SCHEMA).repartition(buckets, "bucket")
               .mapInArrow(_share(buckets), exchange.SCHEMA).repartition(buckets, "bucket")
               .mapInArrow(exchange.by_owner, "id long, found binary"))
-    ranges = (texts.join(shared, F.col("doc_id") == F.col("id")).select("doc_id", "text", "found")
-              .mapInArrow(_pack(length, max(BUCKETS, buckets)), PACKED).repartition(buckets, "bucket")
+    # Documents may have common anchors only.
+    known = texts.join(shared, F.col("doc_id") == F.col("id"), "left" if len(common) else "inner")
+    ranges = (known.select("doc_id", "text", "found")
+              .mapInArrow(_pack(length, max(BUCKETS, buckets), common), PACKED).repartition(buckets, "bucket")
               .mapInArrow(_settle(length, buckets), exchange.SCHEMA).repartition(buckets, "bucket")
               .mapInArrow(exchange.by_owner, "id long, found binary"))
     joined = texts.join(ranges, F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "found")

@@ -87,7 +87,11 @@ def test_lines_of_a_row_given_twice_stay(spark):
     assert found == [*rows[:2], (2, "own words")]
 
 
-def test_repeated_bytes_equal_brute_force(docs, by_id):
+@pytest.mark.parametrize("common", [None, 1, 3])
+def test_repeated_bytes_equal_brute_force(docs, by_id, common, monkeypatch):
+    if common:
+        monkeypatch.setattr(repeats, "SAMPLED_ONE_IN", 1)
+        monkeypatch.setattr(repeats, "COMMON_IN_SAMPLE", common)
     data = {k: v.encode() for k, v in by_id.items()}
     first: dict[bytes, int] = {}
     for k in sorted(data):
@@ -104,6 +108,21 @@ def test_repeated_bytes_equal_brute_force(docs, by_id):
         assert row.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_stretches_of_a_common_passage_do_not_meet_in_one_task(spark):
+    rng = random.Random(8)
+    own = lambda: "".join(rng.choices("abcdefghij", k=60))
+    passage = own() + own()
+    table = spark.createDataFrame([(i, own() + passage + own()) for i in range(20_000)], "doc_id long, text string")
+    common = repeats.common_anchors(table, 50)
+    rows = table.limit(2000).selectExpr("doc_id", "text", "cast(null as binary) found").toArrow().to_batches()
+    packed = [row for batch in repeats._pack(50, 400, common)(iter(rows)) for row in batch.to_pylist()]
+    assert packed and all(row["data"] is None for row in packed)
+    windows = [len(row["anchors"]) // 8 for row in packed if row["anchors"]]
+    assert len(windows) >= 400 and max(windows) < 3 * sum(windows) / 400
+    removed = {r.doc_id: r.n_removed for r in repeats.drop_repeated_bytes(table, keep_text=False).collect()}
+    assert removed[0] == 0 and all(removed[i] >= 120 for i in range(1, 20_000))
+
+
 def test_anchors_far_into_a_long_text():
     rng = np.random.default_rng(6)
     passage = rng.integers(97, 123, 400).astype(np.uint8)
