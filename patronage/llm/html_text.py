@@ -3,7 +3,7 @@
 A page is read into a tree of its block elements; inline markup belongs to the
 text of the block around it. Parts that are never content by their element or
 by what their class or id calls them (menus, notices, adverts, comments, ...)
-are left out. A node's density is its characters per tag, lowered by the share
+are left out, unless they turn out to be a wrapper around the article. A node's density is its characters per tag, lowered by the share
 of its characters that are link text. The node with the largest sum of its
 children's densities is the core of the article. The extraction then widens to
 the highest ancestor below the body that is still denser than the body as a
@@ -38,6 +38,11 @@ BOILERPLATE_NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "adverti
                      "newsletter", "notice", "pagination", "popup", "promo", "promoted", "related", "replies",
                      "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe",
                      "toolbar", "widget"}
+# Before one of these names, such a word tells of the page's state, as in "has-sidebar" or "no-comments".
+STATES = {"has", "hide", "no", "show", "with", "without"}
+# Parts of these names may well be longer than the article.
+LONG_NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "advertising", "comment", "comments", "consent",
+              "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "replies", "sponsored"}
 ARTICLE = {"article", "main"}
 # An opening tag of the first kind ends an open element of the second kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -47,10 +52,10 @@ SCOPES = {"ul", "ol", "dl", "table", "body", "article", "section", "div", "td",
 
 class Node:
     """A block element: text parts and child blocks in page order."""
-    __slots__ = ("name", "parent", "parts", "chars", "linked", "tags", "skipped", "density")
+    __slots__ = ("name", "parent", "parts", "chars", "linked", "tags", "skipped", "apart", "density")
 
-    def __init__(self, name: str, parent: "Node | None", skipped: bool):
-        self.name, self.parent, self.skipped = name, parent, skipped
+    def __init__(self, name: str, parent: "Node | None", skipped: bool, apart: bool):
+        self.name, self.parent, self.skipped, self.apart = name, parent, skipped, apart
         self.parts: list[str | "Node"] = []
         self.chars = self.linked = self.tags = 0
         self.density = 0.0
@@ -58,12 +63,12 @@ class Node:
 
 def parse(page: str) -> Node:
     """Tree of the block elements of a page, however broken its markup."""
-    root = Node("", None, False)
+    root = Node("", None, False, False)
     node, links, at = root, 0, 0
     while at < len(page):
         tag = _MARKUP.search(page, at)
         text = page[at:tag.start() if tag else len(page)]
-        if text and not node.skipped:
+        if text:
             text = html.unescape(text)
             node.parts.append(text)
             size = len("".join(text.split()))
@@ -97,18 +102,58 @@ def parse(page: str) -> Node:
             end = end.parent
         if end.parent and (end.name == "p" or end.name in closing):
             node = end.parent
-        named = {w for m in _NAMED.finditer(tag[3]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-        skipped = node.skipped or (name in BOILERPLATE and not (name == "header" and _within_article(node))) or (name not in ("html", "body") and bool(named & BOILERPLATE_NAMES))
-        child = Node(name, node, skipped)
+        named = _names(tag[3]) if name not in ("html", "body") else set()
+        skipped = (name in BOILERPLATE and not (name == "header" and _within_article(node))) or bool(named)
+        apart = node.apart or bool(named & LONG_NAMES) or (name in BOILERPLATE and name not in ("form", "head"))
+        child = Node(name, node, skipped, apart)
         node.parts.append(child)
         if name in RAW:
             close = re.compile(rf"</{re.escape(name)}\b[^>]*(?:>|\Z)", re.I).search(page, at)
             at = close.end() if close else len(page)
         elif not (tag[3] or "").endswith("/") or name not in ("svg", "path"):
             node, links = child, 0
+    _keep_wrapper(root)
     return root
 
 
+def _names(attributes: str) -> set[str]:
+    """Words in a tag's class, id and role that mark it as something else than the article."""
+    found = set()
+    for match in _NAMED.finditer(attributes):
+        for token in (match[1] or match[2] or match[3] or "").lower().split():
+            for word in re.split(r"[^a-z]+", token):
+                if word in STATES:
+                    break
+                found.add(word)
+    return found & BOILERPLATE_NAMES
+
+
+def _keep_wrapper(root: Node) -> None:
+    """Keep a part marked for exclusion, and those around it, if it has more text than all that would stay.
+
+    Of parts that may well be longer than the article, only an article or main element in them counts.
+    """
+    order, stack = [], [root]
+    while stack:
+        node = stack.pop()
+        order.append(node)
+        stack += [x for x in node.parts if isinstance(x, Node)]
+    text: dict[Node, int] = {}
+    article: dict[Node, int] = {}
+    for node in reversed(order):
+        inner = [x for x in node.parts if isinstance(x, Node) and not x.skipped]
+        text[node] = node.chars - node.linked + sum(text[x] for x in inner)
+        article[node] = text[node] if node.name in ARTICLE else max((article[x] for x in inner), default=0)
+    size = {node: (article if node.apart else text)[node] for node in order if node.skipped}
+    node = max(size, key=size.get, default=None)
+    if node and size[node] > text[root]:
+        while node:
+            node.skipped, node = False, node.parent
+    for node in order:
+        if node.skipped:
+            node.chars = node.linked = 0
+
+
 def _within_article(node: Node | None) -> bool:
     """Whether a node is part of an article, whose own header holds its title."""
     while node and node.name != "article":

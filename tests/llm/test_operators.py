@@ -215,6 +215,16 @@ def test_article_text():
     assert [html_text.main_text(x) for x in (None, "", "<p", "just text")] == ["", "", "", "just text"]
 
 
+@pytest.mark.parametrize("wrapper", [
+    "<div class='content has-sidebar'>%s</div>", "<main class='no-comments'>%s</main>", "<form id=page>%s</form>",
+    "<form><div class='content-sidebar'>%s</div></form>", "<div class='comments-open'><main>%s</main></div>"])
+def test_article_text_within_a_wrapper_named_like_other_parts(wrapper):
+    article = "<h1>Title</h1><p>The first paragraph of the article.</p><p>The second paragraph of it.</p>"
+    page = ("<html><body><nav><a href=x>Home</a></nav>" + wrapper % article
+            + "<div class='cookie-notice'>We use cookies</div><footer>Imprint</footer></body></html>")
+    assert html_text.main_text(page) == "Title The first paragraph of the article. The second paragraph of it."
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     for result in (near_duplicates.near_duplicate_groups(none), line_dedup.drop_repeated_lines(none),
