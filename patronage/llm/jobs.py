@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from patronage.llm import (byte_bpe, contamination, html_text, language, line_dedup, nearest, near_duplicates,
-                           quality, repeats, secret_scan)
+                           periodic_runs, quality, repeats, secret_scan)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -99,3 +99,21 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain a benchmark item, with the item and the share of it they have."""
     return contamination.contained_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Number, longest one and digest of each document's periodic runs, and a digest of its text without repetitions.
+
+    ``docs`` has ``doc_id`` and ``text``. The columns of the longest run (the
+    first and then the shorter period among equals) are null without one.
+    """
+    found = periodic_runs.periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length, (-r.start).alias("start"), (-r.period).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"),
+                        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                        F.sha2("collapsed", 256).alias("collapsed_sha256")).select(
+        "doc_id", "n_runs", (-F.col("longest.start")).alias("start"), "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.floor(-1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        "runs_sha256", "collapsed_sha256")
