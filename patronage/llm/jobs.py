@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from patronage.llm import (byte_bpe, contamination, html_text, language, line_dedup, nearest, near_duplicates,
-                           periodic_runs, quality, repeats, secret_scan)
+from patronage.llm import (byte_bpe, chat_template, contamination, html_text, language, line_dedup, nearest,
+                           near_duplicates, periodic_runs, quality, repeats, reply_trees, secret_scan)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -117,3 +117,21 @@ def periodic_run_report(docs: DataFrame) -> DataFrame:
         (-F.col("longest.period")).alias("period"),
         F.floor(-1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
         "runs_sha256", "collapsed_sha256")
+
+
+def conversation_report(conversations: DataFrame) -> DataFrame:
+    """Size and digests of every conversation as chat training text, read back from that text.
+
+    ``conversations`` has ``conv_id, turn, role, text``; each turn answers the
+    one before it. Rows without a turn number come first.
+    """
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(-2 ** 62))
+    earlier = Window.partitionBy("tree_id").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    messages = conversations.select(F.col("conv_id").alias("tree_id"), turn.alias("message_id"), "role", "text").withColumn(
+        "parent_id", F.max("message_id").over(earlier)).withColumn("score", F.lit(0.0))
+    chats = chat_template.read_conversations(chat_template.format_conversations(reply_trees.branch_turns(messages)))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    return chats.select(
+        F.col("tree_id").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(said, 256).alias("turns_sha256"), F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"))
