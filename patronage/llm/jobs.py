@@ -11,8 +11,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from patronage.llm import (byte_bpe, chat_template, contamination, html_text, language, line_dedup, nearest,
-                           near_duplicates, periodic_runs, quality, repeats, reply_trees, secret_scan)
+from patronage.llm import (byte_bpe, chat_template, contamination, divergence, html_text, language, line_dedup,
+                           nearest, near_duplicates, periodic_runs, quality, repeats, reply_trees, secret_scan)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -135,3 +135,8 @@ def conversation_report(conversations: DataFrame) -> DataFrame:
         F.col("tree_id").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
         F.sha2(said, 256).alias("turns_sha256"), F.length("loss_text").cast("long").alias("loss_chars"),
         F.sha2("loss_text", 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def source_word_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Distances in word use between the sources of each language, and the words that mark each source."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))
