@@ -25,6 +25,7 @@ PIECE_BYTES = 1 << 23
 SHARD_CELLS = 1 << 18
 BROADCAST_BYTES = 1 << 26
 TASK_CELLS = 1 << 24
+BROADCAST_SOURCES = 100_000
 SCALE_STEPS = (1000, 1000, 1000)
 
 
@@ -209,7 +210,9 @@ def source_divergence(docs: DataFrame, least_docs: int = 3, top: int = 200) -> D
     kept = frequent.groupBy("lang").agg(F.count("*").alias("kept")).join(
         groups.groupBy("lang").agg(F.count("*").alias("sources")), "lang").select(
         "lang", "kept", F.ceil(F.col("kept") * F.col("sources") / SHARD_CELLS).cast("int").alias("shards"))
-    tables = stage_table(spark, frequent.join(kept, "lang").withColumn("shard", (F.col("hash") % F.col("shards")).cast("int"))
+    # Few sources mean few languages: tables of these are sent along, so that no language's terms meet in one task.
+    sent = F.broadcast if groups.count() <= BROADCAST_SOURCES else lambda table: table
+    tables = stage_table(spark, frequent.join(sent(kept), "lang").withColumn("shard", (F.col("hash") % F.col("shards")).cast("int"))
                          .groupBy("lang", "shard").applyInArrow(
         _build, "lang string, shard int, shards int, sizes array<int>, bits binary, terms binary"), "hashes")
     size = tables.agg(F.sum(F.length("terms") + F.length("bits"))).first()[0] or 0
@@ -226,9 +229,9 @@ def source_divergence(docs: DataFrame, least_docs: int = 3, top: int = 200) -> D
         counts = stage_table(spark, found.repartition("lang", "shard").sortWithinPartitions("lang", "shard", "source").mapInArrow(
             _add_up, "lang string, shard int, source string, counts binary, total long"), "counts")
         totals = groups.join(counts.groupBy("lang", "source").agg(F.sum("total").alias("total")), ["lang", "source"], "left")
-        about = tables.select("lang", "shard", "terms").join(kept.select("lang", "kept"), "lang").join(
-            totals.groupBy("lang").agg(F.collect_list(F.struct("source", F.coalesce("total", F.lit(0)).alias("total"))).alias("groups")),
-            "lang")
+        listed = F.collect_list(F.struct("source", F.coalesce("total", F.lit(0)).alias("total")))
+        about = tables.select("lang", "shard", "terms").join(
+            sent(kept.select("lang", "kept").join(totals.groupBy("lang").agg(listed.alias("groups")), "lang")), "lang")
         values = zero.unionByName(counts.groupBy("lang", "shard").cogroup(about.groupBy("lang", "shard")).applyInArrow(
             _compare(top), "lang string, source string, part string, item string, value long"))
     order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
