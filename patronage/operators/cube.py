@@ -17,6 +17,7 @@ not on the number of sale lines.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -154,6 +155,43 @@ def build_cube(measured: DataFrame, groups: list[list[str]],
     return out
 
 
+def build_chosen_sets(measured: DataFrame, dims: dict[str, str], sets: list[list[str]], stage) -> DataFrame:
+    """Only the listed sets of dimensions, each summed from the smallest table at hand.
+
+    ``measured`` has ``row_count``, ``quantity``, ``amount`` and the columns
+    named in ``sets``, which are some of ``dims`` (name and type). Sets are built from the widest to the
+    narrowest. One that others can be summed from is kept by ``stage`` (a
+    function DataFrame -> DataFrame), and each set reads the kept one with the
+    fewest rows that has all its columns, so the lines behind ``measured`` are
+    read once. Columns outside a row's set are NULL; ``dims`` names the set.
+    """
+    unknown = {column for chosen in sets for column in chosen} - set(dims)
+    if unknown:
+        raise ValueError(f"unknown dimensions: {', '.join(sorted(unknown))}")
+    wanted = {tuple(d for d in dims if d in chosen) for chosen in sets}
+    if not wanted:
+        raise ValueError("no set of dimensions is listed")
+    grain = tuple(d for d in dims if any(d in chosen for chosen in wanted))
+    kept: list[tuple[int, tuple[str, ...], DataFrame]] = []
+    pieces = []
+    for chosen in sorted(wanted | {grain}, key=lambda columns: (-len(columns), columns)):
+        sources = [entry for entry in kept if set(chosen) < set(entry[1])]
+        source = min(sources, key=lambda entry: entry[:2])[2] if sources else measured
+        # Without columns an empty input would still give one row.
+        summed = _sum_measures(source, list(chosen)).where(F.col("row_count") > 0)
+        if any(set(other) < set(chosen) for other in wanted):
+            summed = stage(summed)
+            kept.append((summed.count(), chosen, summed))
+        if chosen in wanted:
+            pieces.append(summed.select(
+                F.lit(",".join(chosen)).alias("dims"),
+                *[F.col(d) if d in chosen else F.lit(None).cast(kind).alias(d)
+                  for d, kind in dims.items()],
+                F.col("row_count").cast("bigint").alias("row_count"), F.col("quantity").cast("bigint").alias("quantity"),
+                F.col("amount").cast("decimal(38,4)").alias("amount")))
+    return reduce(DataFrame.unionByName, pieces)
+
+
 def with_segment(df: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     return df.withColumn("segment_start", F.lit(start)).withColumn("segment_end", F.lit(end))
 

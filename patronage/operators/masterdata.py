@@ -203,8 +203,9 @@ def city_area_of_name(areas: DataFrame) -> DataFrame:
         F.col("name").alias("_locality"), F.col("city_id").alias("city_area_id"))
 
 
-def resolve_geography(customers: DataFrame, areas: DataFrame) -> DataFrame:
-    """Province, city and city area id of source customers.
+def resolve_geography(customers: DataFrame, areas: DataFrame,
+                      keep: tuple[str, ...] = ("source_code", "customerid")) -> DataFrame:
+    """Columns ``keep`` of source customers with their province, city and city area id.
 
     Province and city fields are trusted for some sources only (empty text
     counts as missing). A missing one sends the address through the city
@@ -226,7 +227,7 @@ def resolve_geography(customers: DataFrame, areas: DataFrame) -> DataFrame:
     loc = F.broadcast(city_area_of_name(areas))
     step4 = step3.join(loc, F.col("_c") == F.col("_locality"), "left")
     return step4.select(
-        "source_code", "customerid", F.col("province").alias("provincename"),
+        *keep, F.col("province").alias("provincename"),
         F.col("_c").alias("cityname"),
         F.when(no_province, F.col("city_area_id")).cast("int").alias("city_area_id"))
 

@@ -15,6 +15,15 @@ from . import lifecycle
 # The test cell of the drill-through report: June 2019 anti-infectives, own brand.
 DEFAULT_CELL = {"pardate": "201906", "classname": "抗感染", "is_own": 1}
 
+# Dimensions a chosen set may use, in output order.
+CUBE_DIMENSIONS = {
+    "pardate": "string", "accountid": "bigint", "classname": "string", "vendor": "string", "is_own": "int",
+    "competename": "string", "is_new": "int", "is_retained": "int", "is_churned": "int", "brand_mix": "int",
+    "spend_tier": "int", "customtype": "string", "provincename": "string", "cityname": "string"}
+# Vendor, brand and place reports, and spend by subsidiary.
+REPORT_SETS = [[], ["vendor"], ["pardate", "vendor"], ["is_own", "competename"],
+               ["customtype", "provincename", "cityname"], ["accountid", "pardate", "classname", "spend_tier"]]
+
 
 def _stager(spark: SparkSession):
     """Stage the cube's finest grain once for all lattice branches."""
@@ -78,6 +87,22 @@ def sales_cube_monthly_account(spark: SparkSession, base_dir: str, month="2019-0
     return sinks.store_period(cube, cube_path, month=str(month)) if cube_path else cube
 
 
+def sales_cube_chosen_sets(spark: SparkSession, base_dir: str, as_of="2019-06-30",
+                           sets: list[list[str]] | None = None) -> DataFrame:
+    """Sales over the daily snapshot for just the listed combinations of CUBE_DIMENSIONS.
+
+    For reports that need wide dimensions (vendor, competing brand, customer
+    type), where every combination would be far too many. ``sets`` defaults to
+    REPORT_SETS; a set listed twice counts once.
+    """
+    sets = REPORT_SETS if sets is None else sets
+    used = [d for d in CUBE_DIMENSIONS if any(d in chosen for chosen in sets)]
+    measured = cb.summed_star(read_table(spark, base_dir, "sale_fact"), daily_snapshot(spark, base_dir, as_of),
+                              read_table(spark, base_dir, "goods"), ["customerid"],
+                              [d for d in used if d != "accountid"], [d for d in used if d == "accountid"])
+    return cb.build_chosen_sets(measured, CUBE_DIMENSIONS, sets, _stager(spark))
+
+
 def cube_refresh_range(spark: SparkSession, base_dir: str, as_of="2019-06-30",
                        start="2019-06-01", end="2019-07-01",
                        cube_path: str | None = None) -> DataFrame:

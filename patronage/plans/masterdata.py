@@ -9,7 +9,8 @@ from ..functions.address import address_city as parse_city
 from ..functions.address import address_locality as parse_locality
 from ..functions.text import strip_delimiters
 from ..operators import masterdata as md
-from ..session import checkpoint_root
+from ..operators.matching import match_by_name
+from ..session import checkpoint_root, stage_table
 from ..sources import sinks
 from ..sources.delimited import parse_delimited
 from ..sources.tables import read_table
@@ -111,10 +112,8 @@ def customer_geography(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
     """One source customer per name, province and city: the lowest id in text order."""
     rows = _distinct_source_rows(spark, base_dir).where(F.col("source_code") != "s5000")
-    geo = _geography(spark, base_dir, rows)
-    named = geo.join(rows.select("source_code", "customerid", "customername"),
-                     ["source_code", "customerid"], "inner")
-    named = named.withColumn("id", F.concat("source_code", "customerid"))
+    named = md.resolve_geography(rows.withColumn("id", F.concat("source_code", "customerid")),
+                                 read_table(spark, base_dir, "areas"), keep=("id", "customername"))
     out = md.dedupe_customers(named, ["customername", "provincename", "cityname"])
     return out.select("id", "customername", "provincename", "cityname", "members")
 
@@ -135,28 +134,19 @@ def customer_discovery_load(spark: SparkSession, base_dir: str,
     ``review_path`` the rows still lacking a province are written there too.
     All rows are returned.
     """
-    src = read_table(spark, base_dir, "src_customers")
-    new = md.unknown_customers(src, read_table(spark, base_dir, "customer_xref"))
-    new_rows = new.dropDuplicates(["id"])
-    ids = new_rows.select("id", "source_code", "customerid")
-    cleaned = md.blank_to_null(src.dropDuplicates(["source_code", "customerid"]),
-                               md.SOURCE_TEXT_COLUMNS).join(
-        ids.select("source_code", "customerid"), ["source_code", "customerid"], "left_semi")
-    raw = src.dropDuplicates(["source_code", "customerid"]).join(
-        ids.select("source_code", "customerid"), ["source_code", "customerid"], "left_semi")
-    types = md.harmonise_types(raw.select("source_code", "customerid", "customertype"),
+    new = md.unknown_customers(read_table(spark, base_dir, "src_customers"),
+                               read_table(spark, base_dir, "customer_xref")).dropDuplicates(["id"])
+    typed = md.harmonise_types(new.withColumnRenamed("customtype", "customertype"),
                                read_table(spark, base_dir, "type_rules"))
-    geo = _geography(spark, base_dir, cleaned)
-    enriched = (new_rows.select("id", "source_code", "customerid", "customname", "address",
-                                "contactname", "phone")
-                .join(types.select("source_code", "customerid", "category"),
-                      ["source_code", "customerid"], "left")
-                .join(geo, ["source_code", "customerid"], "left"))
-    keepers = md.dedupe_customers(enriched, ["customname", "provincename", "cityname"]) \
-        .select("id")
-    out = enriched.join(keepers, "id", "left_semi").select(
-        "id", "customname", "category", "address", "provincename", "cityname", "city_area_id",
-        "contactname", "phone")
+    # Places are read from addresses with empty text as missing; the stored text stays in the result.
+    placed = md.resolve_geography(
+        typed.withColumn("stored_address", F.col("address")).withColumn("address", F.nullif("address", F.lit(""))),
+        read_table(spark, base_dir, "areas"),
+        keep=("id", "customname", "category", "stored_address", "contactname", "phone"))
+    details = F.struct("id", "category", F.col("stored_address").alias("address"), "city_area_id", "contactname", "phone")
+    first = placed.groupBy("customname", "provincename", "cityname").agg(F.min_by(details, "id").alias("first"))
+    out = first.select("first.id", "customname", "first.category", "first.address", "provincename", "cityname",
+                       "first.city_area_id", "first.contactname", "first.phone")
     if staging_path:
         out = sinks.replace_table(out, staging_path)
     if review_path:
@@ -164,6 +154,19 @@ def customer_discovery_load(spark: SparkSession, base_dir: str,
     return out
 
 
+def customer_match_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Master customers that newly discovered ones may already be: near-equal name, same province.
+
+    One row per pair whose names are at most one edit apart, so that reviewers
+    do not create a customer twice.
+    """
+    new = stage_table(spark, customer_discovery_load(spark, base_dir).select("id", "customname", "provincename"), "discovered")
+    master = read_table(spark, base_dir, "customer_info").select(
+        F.col("id").alias("master_id"), F.col("customname").alias("master_name"), "provincename")
+    return match_by_name(new, master, "customname", "master_name", "provincename").select(
+        "id", "master_id", "customname", "master_name", "provincename", "distance")
+
+
 def customer_info_export(spark: SparkSession, base_dir: str,
                          export_path: str | None = None) -> DataFrame:
     """Master customers made delimiter-safe for headerless comma-separated export.
