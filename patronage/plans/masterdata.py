@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.address import address_city as parse_city
@@ -13,6 +13,7 @@ from ..operators.matching import match_by_name
 from ..session import checkpoint_root, stage_table
 from ..sources import sinks
 from ..sources.delimited import parse_delimited
+from ..sources.run_log import RunLog
 from ..sources.tables import read_table
 
 CLEANED_COLUMNS = ["source_code", "customerid", *md.SOURCE_TEXT_COLUMNS]
@@ -222,15 +223,18 @@ def source_marks_advance(spark: SparkSession, base_dir: str, marks: DataFrame,
 def assign_master_ids(new_ids: DataFrame, start: int) -> DataFrame:
     """Consecutive master ids for new source ids, in id text order after ``start``.
 
-    The ids are sorted (a distributed range sort) and numbered with
-    ``zipWithIndex``, which counts each partition and offsets the next, so
-    no step gathers the ids in one task. ``start`` is the highest master id
-    in use.
+    The ids are sorted across the cluster and stored with their partition and
+    place in it; a partition's first id follows the counts of those before it,
+    so no task ever holds all ids. ``start`` is the highest master id in use.
     """
-    ordered = new_ids.select("id").distinct().orderBy("id")
-    indexed = ordered.rdd.zipWithIndex().map(lambda p: (p[0][0], p[1])) \
-        .toDF("id string, _index bigint")
-    return indexed.select("id", (F.lit(start) + F.col("_index") + 1).cast("bigint").alias("pcd_id"))
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    ordered = stage_table(new_ids.sparkSession, new_ids.select("id").distinct().orderBy("id").select(
+        "id", F.spark_partition_id().alias("part"), place.alias("place")), "new-ids")
+    counts = ordered.groupBy("part").agg(F.count(F.lit(1)).alias("size"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
+    return ordered.join(offsets, "part").select(
+        "id", (F.lit(start) + F.col("offset") + F.col("place") + 1).cast("bigint").alias("pcd_id"))
 
 
 def highest_master_id(xref: DataFrame) -> int:
@@ -281,3 +285,37 @@ def customer_increment_load(spark: SparkSession, base_dir: str, marks: DataFrame
         new_marks = md.advance_marks(marks, increment)
         new_marks.write.mode("overwrite").parquet(f"{root}/marks")
     return accepted
+
+
+NO_MARKS = "source_code string, mark string"
+
+
+def next_customer_increment(spark: SparkSession, customers: DataFrame, rules: DataFrame, crosswalk: DataFrame,
+                            root: str) -> DataFrame:
+    """One night's load of new source customers, from where the last finished night stopped.
+
+    ``customers`` has the conformed source customers, ``crosswalk`` the ids
+    that already have a master id. The stored marks say which customers are
+    new; before the first run all are. Stored below ``root``: accepted
+    customers, rejected ones (their type has no rule), crosswalk rows and the
+    advanced marks. They become visible together when the run is finished, so
+    a run repeated after a stop at any point loses and doubles nothing.
+    Returns the accepted customers with their ``run``.
+    """
+    runs = RunLog(spark, root)
+    marks = runs.read("marks", since=runs.last)
+    marks = marks.drop("run") if marks is not None else spark.createDataFrame([], NO_MARKS)
+    increment = stage_table(spark, md.above_marks(customers, marks), "increment")
+    accepted = runs.write("customers", md.map_types_strict(increment, rules).distinct())
+    runs.write("rejected", md.rejected_types(increment, rules))
+
+    known = crosswalk.select("customerid", "pcd_id")
+    earlier = runs.read("crosswalk")
+    if earlier is not None:
+        known = known.unionByName(earlier.drop("run"))
+    fresh = accepted.select("id").join(known.select(F.col("customerid").alias("id")), "id", "left_anti")
+    runs.write("crosswalk", assign_master_ids(fresh, highest_master_id(known)).select(
+        F.col("id").alias("customerid"), "pcd_id"))
+    runs.write("marks", md.advance_marks(marks, increment))
+    done = runs.finish()
+    return runs.read("customers", since=done).select("run", *customers.columns)
