@@ -129,6 +129,35 @@ def _distinct_xref(xref: DataFrame, key: str) -> DataFrame:
     return xref.dropDuplicates([key])
 
 
+def map_lines(lines: DataFrame, customer_xref: DataFrame, goods_xref: DataFrame) -> DataFrame:
+    """ERP lines with the ids they map to and what becomes of them in the sale fact.
+
+    Adds ``pcd_id``, ``ownproduct_id``, ``quantity`` (pack factor) and
+    ``outcome``, the first that applies: ``no_header`` (where ``has_header``
+    is false), ``no_date``, ``no_product`` (not in the crosswalk); these lines
+    stay out of the fact. ``no_customer`` lines enter it under the default
+    customer, ``loaded`` ones with all ids. Repeated crosswalk rows count once.
+    """
+    cx = _distinct_xref(customer_xref, "customerid").select(
+        F.col("customerid").alias("_cx_key"), F.col("pcd_id"))
+    gx = _distinct_xref(goods_xref, "bus_goodsid").select(
+        F.col("bus_goodsid").alias("_gx_key"), "ownproduct_id", "quantity")
+    j = (lines.withColumn("_cx_key", namespace_id(F.col("source_code"), F.col("customerid")))
+         .withColumn("_gx_key", namespace_id(F.col("source_code"), F.col("goodsid")))
+         .join(cx, "_cx_key", "left").join(gx, "_gx_key", "left"))
+    has_header = F.col("has_header") if "has_header" in lines.columns else F.lit(True)
+    outcome = (F.when(~has_header, "no_header").when(F.col("sale_date").isNull(), "no_date")
+               .when(F.col("ownproduct_id").isNull(), "no_product").when(F.col("pcd_id").isNull(), "no_customer")
+               .otherwise("loaded"))
+    return j.drop("_cx_key", "_gx_key").withColumn("outcome", outcome)
+
+
+def count_outcomes(mapped: DataFrame) -> DataFrame:
+    """Lines and amounts per source, sale month and outcome of :func:`map_lines`."""
+    return (mapped.groupBy("source_code", yyyymm(F.col("sale_date")).alias("sale_month"), "outcome")
+            .agg(F.count(F.lit(1)).alias("line_count"), F.sum("l_money").cast("decimal(38,4)").alias("amount")))
+
+
 def conform_sales(lines: DataFrame, customer_xref: DataFrame, goods_xref: DataFrame,
                   source: str, month) -> DataFrame:
     """ERP lines with header fields -> shared sale-fact rows of one month.
@@ -138,15 +167,9 @@ def conform_sales(lines: DataFrame, customer_xref: DataFrame, goods_xref: DataFr
     through the crosswalk (0 when unmapped); unmapped products drop.
     """
     first, last = month_start(month), month_end(month)
-    cx = _distinct_xref(customer_xref, "customerid").select(
-        F.col("customerid").alias("_cx_key"), F.col("pcd_id"))
-    gx = _distinct_xref(goods_xref, "bus_goodsid").select(
-        F.col("bus_goodsid").alias("_gx_key"), "ownproduct_id", "quantity")
     scoped = (lines.where(F.col("source_code") == F.lit(source))
-              .where(F.col("sale_date").between(F.lit(first), F.lit(last)))
-              .withColumn("_cx_key", namespace_id(F.col("source_code"), F.col("customerid")))
-              .withColumn("_gx_key", namespace_id(F.col("source_code"), F.col("goodsid"))))
-    j = scoped.join(cx, "_cx_key", "left").join(gx, "_gx_key", "inner")
+              .where(F.col("sale_date").between(F.lit(first), F.lit(last))))
+    j = map_lines(scoped, customer_xref, goods_xref).where(F.col("ownproduct_id").isNotNull())
     return j.select(
         line_id(F.col("sale_date"), F.col("saledtlid"), F.col("saleid"), F.col("source_code"))
         .alias("id"),
@@ -172,6 +195,15 @@ def erp_lines(rows: DataFrame, docs: DataFrame, source: str) -> DataFrame:
         .join(headers, ["saleid", "source_code"], "inner")
 
 
+def lines_with_headers(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """All ERP lines with ``has_header``, and customer and sale date of the header where it is valid."""
+    kept, rejected = validate_sale_dates(docs)
+    headers = kept.select("saleid", "source_code", "customerid", "sale_date").unionByName(
+        rejected.select("saleid", "source_code", "customerid", F.lit(None).cast("date").alias("sale_date")))
+    return rows.drop("customerid").join(headers.withColumn("has_header", F.lit(True)), ["saleid", "source_code"], "left") \
+        .withColumn("has_header", F.coalesce("has_header", F.lit(False)))
+
+
 def settlement_fact(profit_lines: DataFrame, customer_xref: DataFrame, goods_xref: DataFrame,
                     source: str, month) -> DataFrame:
     """Profit fact of one month: unmapped customers and products keep default ids.

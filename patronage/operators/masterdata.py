@@ -232,6 +232,30 @@ def resolve_geography(customers: DataFrame, areas: DataFrame,
         F.when(no_province, F.col("city_area_id")).cast("int").alias("city_area_id"))
 
 
+def mark_disagreements(customers: DataFrame, columns: list[str]) -> DataFrame:
+    """Mark rows whose master customer has another value in another account: ``<column>_differs`` 0 or 1.
+
+    ``customers`` has ``pcd_id`` (master id), ``accountid`` and text
+    ``columns``. Each master id is summarised by the smallest and largest value
+    per account. A value differs from some value of another account exactly
+    when it differs from one of that account's two, so no row is compared with
+    another row, and a master id with very many rows comes down to one entry
+    per account. NULL ids, accounts and values disagree with nothing.
+    """
+    per_account = (customers.where(F.col("pcd_id").isNotNull() & F.col("accountid").isNotNull())
+                   .groupBy("pcd_id", "accountid")
+                   .agg(*[F.array(F.min(c), F.max(c)).alias(c) for c in columns]))
+    summary = per_account.groupBy("pcd_id").agg(F.collect_list(F.struct("accountid", *columns)).alias("_accounts"))
+
+    def differs(column: str) -> Column:
+        here, account = F.col(column), F.col("accountid")
+        found = F.exists("_accounts", lambda other: (other["accountid"] != account)
+                         & F.exists(other[column], lambda value: value != here))
+        return F.when(found, 1).otherwise(0).alias(f"{column.removesuffix('name')}_differs")
+
+    return customers.join(summary, "pcd_id", "left").select(*customers.columns, *map(differs, columns))
+
+
 def dedupe_customers(df: DataFrame, group: list[str], id_col: str = "id") -> DataFrame:
     """One row per ``group`` (NULL equal to NULL): the smallest id in text order.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import as_date, month_start, sale_date_from_text
 from ..operators import facts as fx
 from ..operators import lifecycle as lc
-from ..operators.lots import stage_purchase_settlements, trace_lots
+from ..operators import lots
 from ..sources import sinks
 from ..sources.cells import decode_cells
 from ..sources.tables import read_table
@@ -124,18 +124,36 @@ def ownership_tagging(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def purchase_settlement(spark: SparkSession, base_dir: str,
                         staging_path: str | None = None) -> DataFrame:
-    """Goods-received ledger movements joined to their purchase settlement lines.
+    """Goods-received lines joined to their purchase settlement lines.
 
     With ``staging_path`` the staged rows are written there as ORC,
     replacing the previous staging.
     """
-    staged = stage_purchase_settlements(read_table(spark, base_dir, "erp_ledger"))
+    staged = lots.settled_purchases(read_table(spark, base_dir, "erp_purchase_receipts"),
+                                    read_table(spark, base_dir, "erp_purchase_settlements"))
     if staging_path:
         sinks.write_orc(staged, staging_path)
     return staged
 
 
+def _settled_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lots.settled_sales(read_table(spark, base_dir, "erp_sale_settlements"),
+                              read_table(spark, base_dir, "erp_shipments"))
+
+
 def lot_trace(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Settled sale lines traced to purchases of the same product and batch."""
-    return trace_lots(read_table(spark, base_dir, "erp_sale_rows"),
-                      read_table(spark, base_dir, "erp_ledger"))
+    """Settled sale lines traced through shipments to the purchases of the same product, lot and batch."""
+    return lots.trace_lots(_settled_sales(spark, base_dir), purchase_settlement(spark, base_dir))
+
+
+def lot_collection_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each lot is paid to suppliers, next to how much of it customers have paid for."""
+    return lots.lot_rates(purchase_settlement(spark, base_dir), _settled_sales(spark, base_dir))
+
+
+def sales_load_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every ERP sale line accounted for: loaded into the sale fact, or why not, per source and month."""
+    lines = fx.lines_with_headers(read_table(spark, base_dir, "erp_sale_rows").where(F.col("source_code").isin("6000", "3000")),
+                                  read_table(spark, base_dir, "erp_sale_docs"))
+    return fx.count_outcomes(fx.map_lines(lines, read_table(spark, base_dir, "customer_xref"),
+                                          read_table(spark, base_dir, "goods_xref")))

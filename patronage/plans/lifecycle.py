@@ -244,14 +244,9 @@ def history_backfill_labels(spark: SparkSession, base_dir: str, start="2019-04-0
     labels = lc.backfill_labels(days, keys, start, end)
     if state_path:
         state = lc.purchase_state(days.where(F.col("sdate") <= F.lit(as_date(end))), keys)
-        sinks.overwrite_partitions(state.select(*lc.STATE_COLUMNS)
-                                   .withColumn("as_of", F.lit(as_date(end))), state_path, ["as_of"])
+        sinks.overwrite_period(state.select(*lc.STATE_COLUMNS), state_path, "as_of", as_date(end))
     if labels_path:
-        # Rows of one day come together first; otherwise every task writes a file for every day.
-        sinks.overwrite_partitions(labels.hint("rebalance", "as_of"), labels_path, ["as_of"])
-        return spark.read.parquet(labels_path).where(
-            F.col("as_of").between(F.lit(as_date(start)), F.lit(as_date(end)))).select(
-            *lc.LABEL_COLUMNS)
+        return sinks.replace_range(labels, labels_path, "as_of", as_date(start), as_date(end))
     return labels
 
 

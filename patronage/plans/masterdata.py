@@ -110,6 +110,17 @@ def customer_geography(spark: SparkSession, base_dir: str) -> DataFrame:
     return _geography(spark, base_dir, rows)
 
 
+def customer_geography_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Places of source customers with their master id, marked where accounts disagree on the place."""
+    known = read_table(spark, base_dir, "customer_xref").dropDuplicates(["customerid"]).select(
+        F.col("customerid").alias("id"), "pcd_id")
+    rows = (customer_geography(spark, base_dir)
+            .withColumn("id", F.concat("source_code", "customerid")).join(known, "id", "left")
+            .select("source_code", "customerid", md.account_of(F.col("source_code")).alias("accountid"), "pcd_id",
+                    "provincename", "cityname", "city_area_id"))
+    return md.mark_disagreements(rows, ["provincename", "cityname"])
+
+
 def customer_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
     """One source customer per name, province and city: the lowest id in text order."""
     rows = _distinct_source_rows(spark, base_dir).where(F.col("source_code") != "s5000")

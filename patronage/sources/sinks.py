@@ -53,6 +53,38 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
      .partitionBy(*partition_by).parquet(path))
 
 
+def _one_file_of_each(spark: SparkSession, path: str, column: str, first: object, last: object) -> dict:
+    """Periods stored between ``first`` and ``last``, each with the name of one of its files."""
+    stored = try_read_parquet(spark, path)
+    if stored is None:
+        return {}
+    rows = (stored.where(F.col(column).between(F.lit(first), F.lit(last)))
+            .select(column, F.col("_metadata.file_name").alias("file")).groupBy(column).agg(F.min("file").alias("file")))
+    return {row[0]: row[1] for row in rows.collect()}
+
+
+def replace_range(df: DataFrame, path: str, column: str, first: object, last: object) -> DataFrame:
+    """Replace all periods from ``first`` to ``last`` with the rows of ``df`` and read them back.
+
+    ``df`` holds only such periods. They are written in one job; one that was
+    stored before and now has no rows becomes empty. Other periods stay.
+    """
+    spark = df.sparkSession
+    before = _one_file_of_each(spark, path, column, first, last)
+    # Rows of one period come together first; otherwise every task writes a file for every period.
+    overwrite_partitions(df.hint("rebalance", column), path, [column])
+    after = _one_file_of_each(spark, path, column, first, last)
+    for period in before.keys() & after.keys():
+        if before[period] == after[period]:
+            overwrite_period(df.limit(0), path, column, period)
+    kind = dict(df.dtypes)[column]
+    stored = try_read_parquet(spark, path)
+    if stored is None:
+        return df.limit(0)
+    return stored.withColumn(column, F.col(column).cast(kind)).where(
+        F.col(column).between(F.lit(first), F.lit(last))).select(*df.columns)
+
+
 def append_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
                     partition_by: list[str] | None = None,
                     stored_filter=None) -> DataFrame:

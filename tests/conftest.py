@@ -17,7 +17,8 @@ os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("P
 
 TABLES = ["sale_fact", "goods", "customer_info", "src_customers", "customer_xref",
           "goods_xref", "erp_sale_docs", "erp_sale_rows", "erp_ledger", "areas",
-          "type_rules", "cdc_log"]
+          "type_rules", "cdc_log", "erp_sale_settlements", "erp_shipments",
+          "erp_purchase_receipts", "erp_purchase_settlements"]
 
 
 def data_dir(scale: str) -> str:

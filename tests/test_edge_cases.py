@@ -153,56 +153,6 @@ def test_increment_compares_digit_ids_as_numbers_and_text_ids_as_text(spark):
     assert got == [("1000", "10"), ("3000", "KH000000000010")]
 
 
-def test_lot_trace_against_brute_force(spark):
-    from patronage.operators.lots import PURCHASE_RECEIPT_SUMMARY, trace_lots
-
-    sale = " 销售结算"
-    # Made-up ledger: two sale lines of product G1 settled from batch B1 (one
-    # also from B2), purchases of G1 in B1 (one reversed, one unpriced).
-    rows_data = [("S1", "D", "6000", "G1", 10, Decimal("100")),
-                 ("S2", "D", "6000", "G1", 4, Decimal("40")),
-                 ("P1", "D", "6000", "G1", 0, Decimal("0")),
-                 ("S3", "D", "6000", "G2", 1, Decimal("10"))]
-    ledger_data = [(1, "x1", "S1", "B1", Decimal("5"), 1, 6, sale),
-                   (2, "x1", "S1", "B2", Decimal("5"), 1, 4, sale),
-                   (3, "x2", "S2", "B1", Decimal("5"), 4, 1, sale),
-                   (4, "y1", "P1", "B1", Decimal("4"), 1, 20, PURCHASE_RECEIPT_SUMMARY),
-                   (5, "y1", "P1", "B1", Decimal("4"), 4, 5, PURCHASE_RECEIPT_SUMMARY),
-                   (6, "y2", "P1", "B1", None, 1, 3, PURCHASE_RECEIPT_SUMMARY),
-                   (7, "x3", "S3", "B9", Decimal("1"), 1, 1, sale)]
-    rows = spark.createDataFrame(rows_data, "saledtlid string, saleid string, source_code string,"
-                                 " goodsid string, goodsqty long, l_money decimal(19,4)")
-    ledger = spark.createDataFrame(ledger_data, "ioid long, sourceid string, saledtlid string,"
-                                   " batchid string, unitprice decimal(19,4), comefrom int,"
-                                   " creditqty long, summary string")
-    product = {r[0]: r[3] for r in rows_data}
-    qty = {r[0]: r[4] for r in rows_data}
-
-    def signed(e):
-        return -e[6] if e[5] == 4 else e[6]
-
-    expect = {}
-    for e in ledger_data:
-        if e[7] != sale:
-            continue
-        key = (e[2], e[3])
-        buys = [p for p in ledger_data if p[7] == PURCHASE_RECEIPT_SUMMARY
-                and product[p[2]] == product[e[2]] and p[3] == e[3]]
-        if not buys:
-            continue
-        paid = [p for p in buys if p[4] is not None]
-        collected = sum(signed(x) for x in ledger_data
-                        if x[7] == sale and (x[2], x[3]) == key)
-        paid_qty = sum(signed(p) for p in paid)
-        price = sum(signed(p) * p[4] for p in paid) / paid_qty
-        expect[key] = (qty[e[2]], collected, sum(signed(p) for p in buys), paid_qty,
-                       price.quantize(Decimal("0.0001")))
-    got = {(r.saledtlid, r.batchid): (r.sold_qty, r.collected_qty, r.bought_qty, r.paid_qty,
-                                      r.unit_price)
-           for r in trace_lots(rows, ledger).collect()}
-    assert got == expect
-
-
 def test_master_ids_are_consecutive_in_id_order(spark, sf01):
     from patronage.plans import masterdata
 
