@@ -202,15 +202,17 @@ def bucket_start(day: Column, size: int, anchor: dt.date = HISTORY_START) -> Col
     return F.date_add(F.lit(anchor), offset.cast("int"))
 
 
-def with_buckets(sales: DataFrame, sizes: tuple[int, ...]) -> DataFrame:
-    """Each line once per bucket size, with ``bucket_days`` and ``bucket_start``."""
+def with_buckets(segments: DataFrame, sizes: tuple[int, ...]) -> DataFrame:
+    """Each stored segment once per bucket size, with ``bucket_days`` and the ``bucket_start`` it belongs to.
+
+    ``segments`` holds sums per ``segment_start``; every size must be a
+    multiple of the segments' length, so that a segment lies in one bucket.
+    """
     options = F.array(*[F.struct(F.lit(s).alias("bucket_days"),
-                                 bucket_start(F.col("sdate"), s).alias("bucket_start"))
+                                 bucket_start(F.col("segment_start"), s).alias("bucket_start"))
                         for s in sizes])
-    return (sales.withColumn("_bucket", F.explode(options))
-            .withColumn("bucket_days", F.col("_bucket.bucket_days"))
-            .withColumn("bucket_start", F.col("_bucket.bucket_start"))
-            .drop("_bucket"))
+    return segments.withColumn("_bucket", F.explode(options)).select(
+        "*", "_bucket.bucket_days", "_bucket.bucket_start").drop("_bucket", "segment_start")
 
 
 def rollup_derived(cuboid: DataFrame, lookup: DataFrame, host_key: str, attribute: str,

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from math import gcd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.constants import HISTORY_START
 from ..functions.dates import as_date
 from ..operators import cube as cb
-from ..session import stage_table
+from ..session import fresh_folder, stage_table, storage_root
 from ..sources import sinks
 from ..sources.tables import read_table
 from . import lifecycle
@@ -119,15 +123,43 @@ def cube_refresh_range(spark: SparkSession, base_dir: str, as_of="2019-06-30",
     return sinks.store_period(seg, cube_path, segment_start=s) if cube_path else seg
 
 
-def cube_segment_merge(spark: SparkSession, base_dir: str, as_of="2019-06-30",
-                       sizes: tuple[int, ...] = (7, 28)) -> DataFrame:
-    """Daily-cube aggregates per 7-day and 28-day bucket of sale dates."""
-    sales = cb.with_buckets(read_table(spark, base_dir, "sale_fact"), sizes)
-    measured = _daily_measures(spark, base_dir, as_of, sales, ["bucket_days", "bucket_start"])
-    return cb.build_cube(measured, cb.DAILY_GROUPS, fixed=["bucket_days", "bucket_start"],
+def refresh_segments(spark: SparkSession, base_dir: str, path: str, as_of="2019-06-30", start=None, end=None,
+                     length: int = 7) -> DataFrame:
+    """Sums of the star per ``length`` days of sale dates, stored at ``path`` by ``segment_start``.
+
+    Only segments that hold days of ``[start, end)`` are read and replaced; all
+    of history by default. Keep ``as_of`` and ``length`` the same for a folder.
+    Returns the refreshed segments.
+    """
+    sales = read_table(spark, base_dir, "sale_fact").withColumn("segment_start", cb.bucket_start(F.col("sdate"), length))
+    first, last = HISTORY_START, as_date("9999-12-31")
+    if start is not None:
+        first = HISTORY_START + length * dt.timedelta((as_date(start) - HISTORY_START).days // length)
+        sales = sales.where(F.col("sdate") >= F.lit(first))
+    if end is not None:
+        last = HISTORY_START + length * dt.timedelta((as_date(end) - HISTORY_START).days // -length * -1) - dt.timedelta(1)
+        sales = sales.where(F.col("sdate") <= F.lit(last))
+    return sinks.replace_range(_daily_measures(spark, base_dir, as_of, sales, ["segment_start"]), path,
+                               "segment_start", first, last)
+
+
+def merge_segments(spark: SparkSession, segments: DataFrame, sizes: tuple[int, ...] = (7, 28)) -> DataFrame:
+    """The daily cube per bucket of each size, from stored segments alone."""
+    return cb.build_cube(cb.with_buckets(segments, sizes), cb.DAILY_GROUPS, fixed=["bucket_days", "bucket_start"],
                          split=cb.DAILY_SPLIT, stage=_stager(spark))
 
 
+def cube_segment_merge(spark: SparkSession, base_dir: str, as_of="2019-06-30",
+                       sizes: tuple[int, ...] = (7, 28), segments_path: str | None = None) -> DataFrame:
+    """Daily-cube aggregates per 7-day and 28-day bucket of sale dates.
+
+    The sale lines are read once, into segments of the sizes' common length
+    (stored at ``segments_path``, or in a new folder); the buckets are merged from these.
+    """
+    path = segments_path or fresh_folder(storage_root(spark), "segments")
+    return merge_segments(spark, refresh_segments(spark, base_dir, path, as_of, length=gcd(*sizes)), sizes)
+
+
 def cube_rollup_derived(spark: SparkSession, base_dir: str, as_of="2019-06-30") -> DataFrame:
     """Product-level cuboid rolled up to the vendor through the product key."""
     star = star_join_sales(spark, base_dir, as_of)

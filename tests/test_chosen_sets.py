@@ -47,3 +47,18 @@ def test_sets_are_summed_from_the_smallest_table_kept(spark):
     assert build_chosen_sets(measured.limit(0), kinds, [[]], stage).count() == 0
     with pytest.raises(ValueError, match="nowhere"):
         build_chosen_sets(measured, kinds, [["nowhere"]], stage)
+
+
+def test_refreshed_segments_merge_into_the_same_buckets(spark, sf001, tmp_path):
+    """Stored sums of a wrong snapshot range are replaced; merging them reads no sale line."""
+    path = str(tmp_path / "segments")
+    whole = rows_of(cubes.cube_segment_merge(spark, sf001).where("gid = 127").collect())
+    stored = cubes.refresh_segments(spark, sf001, path)
+    spoiled = spark.read.parquet(path).where("segment_start BETWEEN '2019-05-25' AND '2019-06-25'")
+    assert spoiled.count()
+    spoiled.withColumn("row_count", F.lit(1000).cast("long")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("segment_start").parquet(path)
+    cubes.refresh_segments(spark, sf001, path, start="2019-05-31", end="2019-06-26")
+    merged = cubes.merge_segments(spark, spark.read.parquet(path).select(*stored.columns))
+    assert rows_of(merged.where("gid = 127").select(*cubes.cube_segment_merge(spark, sf001).columns).collect()) == whole
+    assert all("sale_fact" not in name for name in merged.inputFiles())

@@ -150,7 +150,7 @@ def test_skipped_messages_are_counted(spark, tmp_path):
     query = cdc.cdc_ingest_stream(spark, stream, str(tmp_path / "count-changes"),
                                   str(tmp_path / "count-ckpt"))
     changelog.run_to_end(query)
-    assert cdc.message_counts(query) == {"records": 8, "skipped": 2}
+    assert cdc.message_counts(spark, str(tmp_path / "count-changes")) == {"records": 8, "skipped": 2}
 
 
 def test_restart_resumes_from_the_checkpoint(spark, sf001, tmp_path):
@@ -182,6 +182,33 @@ def test_restart_resumes_from_the_checkpoint(spark, sf001, tmp_path):
         sorted(map(tuple, single.select(*key).collect()))
 
 
+def test_a_publish_rewrites_only_changed_buckets(spark, tmp_path):
+    """Made-up rows change over three batches; one is deleted, all others keep their files."""
+    changes, tables = str(tmp_path / "changes"), tmp_path / "tables"
+
+    def record(row, offset, op, after):
+        return ("srv.public.items", 0, offset, json.dumps({"a": str(row)}), json.dumps({"op": op, "after": after}),
+                dt.datetime(2019, 12, 1))
+
+    def publish(batch, records):
+        cdc._write_changes(changes)(spark.createDataFrame(records, RECORD_SCHEMA), batch)
+        rows = cdc.publish_tables(spark, changes, str(tables), buckets=8)
+        files = {f.relative_to(tables): f.parent for f in tables.rglob("*.parquet")}
+        return {(r.row_key, r.field): r.value for r in rows.collect()}, files
+
+    first, before = publish(0, [record(i, i, "c", {"p": str(i)}) for i in range(40)])
+    assert len(first) == 40 and len(set(before.values())) == 8
+    second, after = publish(1, [record(7, 50, "u", {"q": "x"}), record(7, 50, "u", {"q": "x"})])
+    assert second == first | {("7", "q"): "x"}
+    assert len({before[f] for f in before.keys() - after.keys()}) == 1
+    third, _ = publish(2, [record(7, 51, "d", None), record(3, 2, "u", {"p": "too late"})])
+    assert third == {cell: value for cell, value in first.items() if cell[0] != "7"}
+    emptied, _ = publish(3, [record(i, 60 + i, "d", None) for i in range(40)])
+    assert emptied == {}
+    assert cdc.publish_tables(spark, changes, str(tables), buckets=8).count() == 0
+    assert cdc.message_counts(spark, changes) == {"records": 84, "skipped": 0}
+
+
 def test_daily_spend_stream_restart_counts_each_line_once(spark, sf001, tmp_path):
     lines = spark.read.parquet(f"{sf001}/sale_fact.parquet")
     inbox = tmp_path / "lines"
