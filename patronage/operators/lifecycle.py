@@ -37,6 +37,8 @@ LABEL_COLUMNS = ["customerid", "accountid", "as_of", "first_date", "prev_date",
                  "ever_own"]
 STATE_COLUMNS = ["customerid", "accountid", "is_own", "first_date", "prev_date",
                  "last_date"]
+# Latest own-brand day on which the keys were new, and the own purchase day before it.
+EVENT_COLUMNS = ["event_day", "event_prev"]
 
 # Rules for "retained" on an own-active customer (first purchase day,
 # reactivation day): "nightly" 1/0, "active" 1/1, "repeat" 0/0.
@@ -89,41 +91,53 @@ def _same_side(offset_fn, w) -> Column:
     return F.when(offset_fn("is_own").over(w) == F.col("is_own"), offset_fn("sdate").over(w))
 
 
-def purchase_state(days: DataFrame, keys: list[str]) -> DataFrame:
+def purchase_state(days: DataFrame, keys: list[str], threshold: int = CHURN_DAYS) -> DataFrame:
     """First, previous and latest distinct purchase day per keys and side.
 
     ``prev_date`` is the latest day before ``last_date``, or ``last_date``
-    when the side has a single purchase day.
+    when the side has a single purchase day. The own side also has its latest
+    new event (EVENT_COLUMNS): a first purchase, or one after more than
+    ``threshold`` idle days.
     """
     w = _side_window(keys)
     marked = days.select(*keys, "is_own", "sdate").withColumn(
         "_before", _same_side(F.lag, w))
+    new = (F.col("is_own") == 1) & (F.col("_before").isNull() | (F.datediff("sdate", "_before") > F.lit(threshold)))
     state = marked.groupBy(*keys, "is_own").agg(
         F.min("sdate").alias("first_date"),
         F.max_by(F.coalesce("_before", "sdate"), "sdate").alias("prev_date"),
-        F.max("sdate").alias("last_date"))
+        F.max("sdate").alias("last_date"),
+        F.max(F.when(new, F.col("sdate"))).alias("event_day"),
+        F.max_by(F.coalesce("_before", "sdate"), F.when(new, F.col("sdate"))).alias("event_prev"))
     return with_account(state, keys)
 
 
 def advance_state(state: DataFrame, day_purchases: DataFrame, keys: list[str],
-                  day) -> DataFrame:
+                  day, threshold: int = CHURN_DAYS) -> DataFrame:
     """Fold one day's purchases into the previous state.
 
     First purchase: first = prev = last = day. Bought again: prev becomes the
-    old last, last becomes day. No purchase: unchanged. Rows never expire.
+    old last, last becomes day. No purchase: unchanged. Rows never expire. An
+    own purchase that is the first, or follows more than ``threshold`` idle
+    days, is the latest new event; otherwise the old one stays (NULL where
+    ``state`` has none).
     """
     day_lit = F.lit(as_date(day))
     bought = day_purchases.select(*keys, "is_own").distinct().withColumn("_bought", F.lit(True))
-    old = state.select(*keys, "is_own", "first_date", "prev_date", "last_date")
+    events = [F.col(c) if c in state.columns else F.lit(None).cast("date").alias(c) for c in EVENT_COLUMNS]
+    old = state.select(*keys, "is_own", "first_date", "prev_date", "last_date", *events)
     j = old.join(bought, [*keys, "is_own"], "full_outer")
     has_old = F.col("first_date").isNotNull()
     has_new = F.col("_bought").isNotNull()
+    is_event = has_new & (F.col("is_own") == 1) & (~has_old | (F.datediff(day_lit, "last_date") > F.lit(threshold)))
     out = j.select(
         *keys, "is_own",
         F.when(has_old, F.col("first_date")).otherwise(day_lit).alias("first_date"),
         F.when(has_old & has_new, F.col("last_date"))
          .when(has_old, F.col("prev_date")).otherwise(day_lit).alias("prev_date"),
-        F.when(has_new, day_lit).otherwise(F.col("last_date")).alias("last_date"))
+        F.when(has_new, day_lit).otherwise(F.col("last_date")).alias("last_date"),
+        F.when(is_event, day_lit).otherwise(F.col("event_day")).alias("event_day"),
+        F.when(is_event, F.coalesce("last_date", day_lit)).otherwise(F.col("event_prev")).alias("event_prev"))
     return with_account(out, keys)
 
 
@@ -325,6 +339,17 @@ def label_monthly(days: DataFrame, keys: list[str], month, through=None,
     return _monthly_from_labels(labels, F.lit(first))
 
 
+def label_monthly_from_state(state: DataFrame, keys: list[str], as_of,
+                             threshold: int = CHURN_DAYS) -> DataFrame:
+    """The labels of :func:`label_monthly` for the month of ``as_of`` through that day, from its state alone.
+
+    ``state`` holds the EVENT_COLUMNS, so no purchase history is read.
+    """
+    events = state.withColumnsRenamed({c: f"_{c}" for c in EVENT_COLUMNS})
+    labels = label_daily(events, keys, as_of, threshold, keep_events=True)
+    return _monthly_from_labels(labels, F.lit(month_start(as_of)))
+
+
 def label_month_series(days: DataFrame, keys: list[str], first_month, last_month,
                        threshold: int = CHURN_DAYS) -> DataFrame:
     """Monthly labels (each month through its last day) for a range of months.

@@ -71,6 +71,11 @@ def purchase_state_as_of(spark: SparkSession, base_dir: str, as_of="2019-06-30",
         *lc.STATE_COLUMNS, F.lit(as_date(as_of)).alias("as_of"))
 
 
+def state_to_store(spark: SparkSession, base_dir: str, as_of, scope: str = "group") -> DataFrame:
+    """The purchase state of a date as the nightly job stores it, from sale history alone."""
+    return _state(spark, base_dir, lc.scope_keys(scope), as_of).select(*lc.STATE_COLUMNS, *lc.EVENT_COLUMNS)
+
+
 def daily_labels(spark: SparkSession, base_dir: str, as_of="2019-06-30",
                  scope: str = "group", retained=("nightly", "nightly"),
                  days: DataFrame | None = None) -> DataFrame:
@@ -244,7 +249,7 @@ def history_backfill_labels(spark: SparkSession, base_dir: str, start="2019-04-0
     labels = lc.backfill_labels(days, keys, start, end)
     if state_path:
         state = lc.purchase_state(days.where(F.col("sdate") <= F.lit(as_date(end))), keys)
-        sinks.overwrite_period(state.select(*lc.STATE_COLUMNS), state_path, "as_of", as_date(end))
+        sinks.overwrite_period(state.select(*lc.STATE_COLUMNS, *lc.EVENT_COLUMNS), state_path, "as_of", as_date(end))
     if labels_path:
         return sinks.replace_range(labels, labels_path, "as_of", as_date(start), as_date(end))
     return labels
