@@ -37,10 +37,6 @@ def days(n: int) -> dt.timedelta:
     return dt.timedelta(days=n)
 
 
-def lit_date(value) -> Column:
-    return F.lit(as_date(value))
-
-
 def sale_date_from_text(text: Column) -> Column:
     """Date of the first ten characters of a ``yyyy-MM-dd ...`` text, NULL if invalid."""
     return F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
@@ -52,8 +48,3 @@ def yyyymm(day: Column) -> Column:
 
 def yyyymmdd(day: Column) -> Column:
     return F.date_format(day, "yyyyMMdd")
-
-
-def filter_period(df, column: str, start, end):
-    """Rows whose date column lies in the inclusive range ``[start, end]``."""
-    return df.where(F.col(column).between(F.lit(as_date(start)), F.lit(as_date(end))))

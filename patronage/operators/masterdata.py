@@ -67,14 +67,6 @@ def conform_source_customers(src: DataFrame) -> DataFrame:
     })
 
 
-def union_sources(frames: list[DataFrame]) -> DataFrame:
-    """Stack several conformed inputs by column name, keeping duplicates."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def blank_to_null(df: DataFrame, columns: list[str]) -> DataFrame:
     """Empty strings become NULL in ``columns``; white space is kept."""
     return df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if c in columns else F.col(c)
@@ -317,9 +309,3 @@ def advance_marks(marks: DataFrame, increment: DataFrame) -> DataFrame:
         F.max_by(F.col("customerid"), order).alias("_new"))
     j = marks.select("source_code", "mark").join(newest, "source_code", "full_outer")
     return j.select("source_code", F.coalesce(F.col("_new"), F.col("mark")).alias("mark"))
-
-
-def window_first(df: DataFrame, partition: list[str], order: Column) -> DataFrame:
-    """First row per partition by ``order`` (ties broken by the full order)."""
-    w = Window.partitionBy(*partition).orderBy(order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")

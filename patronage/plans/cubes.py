@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 from math import gcd
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,6 +92,30 @@ def sales_cube_monthly_account(spark: SparkSession, base_dir: str, month="2019-0
     return sinks.store_period(cube, cube_path, month=str(month)) if cube_path else cube
 
 
+def nightly_cubes(spark: SparkSession, base_dir: str, as_of="2019-06-30", root: str | None = None) -> DataFrame:
+    """The four sales cubes of a night: daily and month-to-date snapshot, for the group and per subsidiary.
+
+    Each is stored below ``root`` under its scope and period, so a rebuild
+    replaces only that day's or month's cube. Returns all four, told apart by
+    ``cube``; columns that a cube lacks are NULL.
+    """
+    root = root or fresh_folder(storage_root(spark), "cubes")
+    month = as_date(as_of).strftime("%Y-%m")
+    shapes = {"group": (["customerid"], cb.DAILY_GROUPS, cb.DAILY_SPLIT),
+              "account": (["customerid", "accountid"], cb.ACCOUNT_GROUPS, cb.ACCOUNT_SPLIT)}
+    cubes = []
+    for scope, (keys, groups, split) in shapes.items():
+        for span, snapshot in (("day", lifecycle.daily_customer_dimension(spark, base_dir, as_of, scope)),
+                               ("month", lifecycle.monthly_customer_dimension(spark, base_dir, month, as_of, scope))):
+            measured = cb.summed_star(read_table(spark, base_dir, "sale_fact"), snapshot, read_table(spark, base_dir, "goods"),
+                                      keys, [c for g in groups for c in g])
+            cube = cb.build_cube(measured, groups, split=split, stage=_stager(spark))
+            stored = sinks.store_period(cube, f"{root.rstrip('/')}/{scope}_{span}", period=month if span == "month" else str(as_of))
+            cubes.append(stored.withColumn("cube", F.lit(f"{scope}_{span}")))
+    columns = ["cube", "gid", "accountid", *[c for g in cb.DAILY_GROUPS for c in g], *cb.MEASURES]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), cubes).select(*columns)
+
+
 def sales_cube_chosen_sets(spark: SparkSession, base_dir: str, as_of="2019-06-30",
                            sets: list[list[str]] | None = None) -> DataFrame:
     """Sales over the daily snapshot for just the listed combinations of CUBE_DIMENSIONS.
@@ -162,12 +187,10 @@ def cube_segment_merge(spark: SparkSession, base_dir: str, as_of="2019-06-30",
 
 def cube_rollup_derived(spark: SparkSession, base_dir: str, as_of="2019-06-30") -> DataFrame:
     """Product-level cuboid rolled up to the vendor through the product key."""
-    star = star_join_sales(spark, base_dir, as_of)
-    cuboid = star.groupBy("pardate", "goodsid").agg(
-        F.count(F.lit(1)).alias("row_count"), F.sum("productnumber").alias("quantity"),
-        F.sum("amount").alias("amount"))
-    return cb.rollup_derived(cuboid, read_table(spark, base_dir, "goods"), "goodsid", "vendor",
-                             ["pardate"])
+    goods = read_table(spark, base_dir, "goods")
+    cuboid = cb.summed_star(read_table(spark, base_dir, "sale_fact"), daily_snapshot(spark, base_dir, as_of), goods,
+                            ["customerid"], ["pardate", "goodsid"])
+    return cb.rollup_derived(cuboid, goods, "goodsid", "vendor", ["pardate"])
 
 
 def cube_drill_through(spark: SparkSession, base_dir: str, as_of="2019-06-30",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import as_date, month_start, sale_date_from_text
+from ..functions.dates import as_date, month_end, month_start, sale_date_from_text
 from ..operators import facts as fx
 from ..operators import lifecycle as lc
 from ..operators import lots
@@ -63,8 +63,12 @@ def store_fact_partition(fact: DataFrame, fact_path: str, source: str, month) ->
 def settlement_fact_load(spark: SparkSession, base_dir: str, month="2019-06",
                          source: str = "6000", fact_path: str | None = None) -> DataFrame:
     """Monthly profit fact of the ledger source with default ids for unmapped keys."""
-    profit = gross_profit(spark, base_dir)
-    fact = fx.settlement_fact(profit, read_table(spark, base_dir, "customer_xref"),
+    # Only the month's lines, and their entries of the ledger, are summed.
+    sold = sale_date_from_text(F.col("cfr_date")).between(F.lit(month_start(month)), F.lit(month_end(month)))
+    docs = read_table(spark, base_dir, "erp_sale_docs").where((F.col("source_code") == source) & sold)
+    rows = read_table(spark, base_dir, "erp_sale_rows").join(docs.select("saleid", "source_code"), ["saleid", "source_code"], "left_semi")
+    ledger = read_table(spark, base_dir, "erp_ledger").join(rows.select("saledtlid"), "saledtlid", "left_semi")
+    fact = fx.settlement_fact(fx.gross_profit(rows, docs, ledger), read_table(spark, base_dir, "customer_xref"),
                               read_table(spark, base_dir, "goods_xref"), source, month)
     return store_fact_partition(fact, fact_path, source, month) if fact_path else fact
 

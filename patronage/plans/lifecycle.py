@@ -283,6 +283,25 @@ def customer_dim_simple(spark: SparkSession, base_dir: str, as_of="2019-06-30")
                                           read_table(spark, base_dir, "customer_info"))
 
 
+def customer_dim_simple_monthly(spark: SparkSession, base_dir: str, month="2019-06", through="2019-06-30",
+                                publish_root: str | None = None, prefix: str = "customer_dim_simple") -> DataFrame:
+    """Legacy monthly dimension: customers with labels, a carried tier and master details.
+
+    A churned customer keeps their tier. With ``publish_root`` the rows become
+    the month's table ``<prefix>_<yyyyMM>``, replaced on a rerun, and all sale
+    lines joined to it the view ``<prefix>_sales_<yyyyMM>``.
+    """
+    labels = monthly_labels_legacy(spark, base_dir, month, through).select(
+        "customerid", "month", "first_date", "is_new", "is_retained", "is_churned")
+    tiers = tier_carry_forward(spark, base_dir, add_months(month_start(month), -1)).select("customerid", "spend_tier")
+    dim = dims.attach_details(labels.join(tiers, "customerid"), read_table(spark, base_dir, "customer_info"), how="inner")
+    if publish_root:
+        label = month_start(month).strftime("%Y%m")
+        dim = spark.table(sinks.publish_period_table(spark, dim, publish_root, prefix, label))
+        sinks.publish_view(read_table(spark, base_dir, "sale_fact").join(dim, "customerid"), f"{prefix}_sales_{label}")
+    return dim
+
+
 def rolling_churn(spark: SparkSession, base_dir: str, as_of="2019-06-30") -> DataFrame:
     """Customers entering or leaving the trailing 31-day own-brand buying window."""
     own = tagged_sales(spark, base_dir).where(F.col("is_own") == 1)

@@ -72,6 +72,12 @@ def monthly_customer_dimension(spark: SparkSession, base_dir: str, root: str | N
     return lifecycle.monthly_customer_dimension(spark, base_dir, publish_root=f"{root}/dimensions", **options)
 
 
+def customer_dim_simple_monthly(spark: SparkSession, base_dir: str, root: str | None = None, **options) -> DataFrame:
+    """Legacy monthly dimension, published as the month's table with a view of its sale lines."""
+    root = _root(spark, root)
+    return lifecycle.customer_dim_simple_monthly(spark, base_dir, publish_root=f"{root}/dimensions", **options)
+
+
 def erp_sale_dates(spark: SparkSession, base_dir: str, root: str | None = None, **options) -> DataFrame:
     """Valid sale dates; headers with an invalid date go to a quarantine table."""
     root = _root(spark, root)

@@ -174,7 +174,3 @@ def publish_view(df: DataFrame, name: str) -> None:
 def dedupe_exact(df: DataFrame) -> DataFrame:
     """Identical rows removed (NULL equals NULL), as a set union does."""
     return df.distinct()
-
-
-def with_partition_value(df: DataFrame, column: str, value) -> DataFrame:
-    return df.withColumn(column, F.lit(value))
