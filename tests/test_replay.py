@@ -10,26 +10,25 @@ from patronage.sources import sinks
 
 
 def test_every_period_equals_its_own_job(spark, odd, tmp_path):
-    for folder in (odd,):
-        root = f"{tmp_path}/{folder.rsplit('/', 1)[-1]}"
-        found = replay.history_replay_run(spark, folder, "2019-05", "2019-06", root)
-        for scope in ("group", "account"):
-            def stored(table, column, value):
-                return spark.read.parquet(f"{root}/{scope}/{table}").where(F.col(column) == value)
-
-            for month, end in (("2019-05", "2019-05-31"), ("2019-06", "2019-06-30")):
-                alone = lifecycle.monthly_customer_dimension(spark, folder, month, end, scope)
-                rows = rows_of(alone.collect())
-                assert rows and rows_of(stored("dimension_month", "month", f"{month}-01").select(*alone.columns).collect()) == rows
-                labels = lifecycle.monthly_labels_rollup(spark, folder, month, end, scope)
-                assert rows_of(stored("monthly_labels", "month", f"{month}-01").select(*labels.columns).collect()) == \
-                    rows_of(labels.collect())
-                if scope == "group":
-                    assert rows_of(found.where(F.col("month") == f"{month}-01").collect()) == \
-                        rows_of(alone.select(*found.columns).collect())
-            day = lifecycle.daily_customer_dimension(spark, folder, "2019-05-17", scope)
-            assert rows_of(stored("dimension", "as_of", "2019-05-17").select(*day.columns).collect()) == rows_of(day.collect())
-            assert stored("labels", "as_of", "2019-05-17").count() == lifecycle.daily_labels(spark, folder, "2019-05-17", scope).count()
+    root = str(tmp_path)
+    found = replay.history_replay_run(spark, odd, "2019-05", "2019-06", root)
+    for scope in ("group", "account"):
+        def stored(table, column, value):
+            return spark.read.parquet(f"{root}/{scope}/{table}").where(F.col(column) == value)
+
+        for month, end in (("2019-05", "2019-05-31"), ("2019-06", "2019-06-30")):
+            alone = lifecycle.monthly_customer_dimension(spark, odd, month, end, scope)
+            rows = rows_of(alone.collect())
+            assert rows and rows_of(stored("dimension_month", "month", f"{month}-01").select(*alone.columns).collect()) == rows
+            labels = lifecycle.monthly_labels_rollup(spark, odd, month, end, scope)
+            assert rows_of(stored("monthly_labels", "month", f"{month}-01").select(*labels.columns).collect()) == \
+                rows_of(labels.collect())
+            if scope == "group":
+                assert rows_of(found.where(F.col("month") == f"{month}-01").collect()) == \
+                    rows_of(alone.select(*found.columns).collect())
+        day = lifecycle.daily_customer_dimension(spark, odd, "2019-05-17", scope)
+        assert rows_of(stored("dimension", "as_of", "2019-05-17").select(*day.columns).collect()) == rows_of(day.collect())
+        assert stored("labels", "as_of", "2019-05-17").count() == lifecycle.daily_labels(spark, odd, "2019-05-17", scope).count()
 
 
 def test_adjoining_ranges_give_the_joined_range_and_reruns_change_nothing(spark, sf001, tmp_path):
