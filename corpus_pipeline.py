@@ -18,8 +18,10 @@ from patronage.session import stage_table
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the compression classifier scores 0.7 or more."""
+    """Documents that the compression classifier scores 0.7 or more; all, if the labels don't show good and bad texts."""
     model = quality.learn_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    if not model.slope:
+        return docs
     return quality.score_quality(docs, model, "_quality").where("_quality >= 0.7").drop("_quality")
 
 
