@@ -124,6 +124,28 @@ def gross_profit(rows: DataFrame, docs: DataFrame, ledger: DataFrame) -> DataFra
         cost.alias("cost"), (F.col("l_money") - cost).cast("decimal(38,4)").alias("gross_profit"))
 
 
+def margin_by_class(profit_lines: DataFrame, goods_xref: DataFrame, goods: DataFrame) -> DataFrame:
+    """Amount, cost and margin of :func:`gross_profit` lines per sale month, brand side and product class.
+
+    Lines without a date or amount drop; lines whose product is unknown stay,
+    with NULL side and class. Lines are summed per month and local product
+    before the products are looked up. The margin of a zero amount is NULL.
+    """
+    def total(column: str) -> Column:
+        return F.sum(column).cast("decimal(38,4)").alias(column)
+
+    money = [total(c) for c in ("amount", "cost", "gross_profit")]
+    sums = (profit_lines.where(F.col("sale_date").isNotNull() & F.col("amount").isNotNull())
+            .groupBy(yyyymm(F.col("sale_date")).alias("sale_month"), "source_code", "goodsid")
+            .agg(F.count(F.lit(1)).alias("line_count"), *money))
+    products = _distinct_xref(goods_xref, "bus_goodsid").select("bus_goodsid", "ownproduct_id").join(
+        goods.select(F.col("goodsid").alias("ownproduct_id"), "is_own", "classname"), "ownproduct_id")
+    local = sums.withColumn("bus_goodsid", namespace_id(F.col("source_code"), F.col("goodsid")))
+    return (local.join(products, "bus_goodsid", "left").groupBy("sale_month", "is_own", "classname")
+            .agg(F.sum("line_count").alias("line_count"), *money)
+            .withColumn("margin", F.col("gross_profit").cast("double") / F.nullif(F.col("amount"), F.lit(0)).cast("double")))
+
+
 def _distinct_xref(xref: DataFrame, key: str) -> DataFrame:
     """Crosswalk with repeated rows counted once (rows equal in the key are copies)."""
     return xref.dropDuplicates([key])

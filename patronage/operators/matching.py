@@ -17,6 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import stage_table
+from .components import connected_components
+
 EQUAL, LEFT_SHORTER, LEFT_LONGER, REPLACED = range(4)
 
 
@@ -70,3 +73,31 @@ def match_by_name(left: DataFrame, right: DataFrame, left_name: str, right_name:
     pairs = pairs.select(F.col("within").alias(within), F.col("left_name").alias(left_name),
                          F.col("right_name").alias(right_name), "distance")
     return left.join(pairs, [within, left_name]).join(right, [within, right_name])
+
+
+def near_name_groups(rows: DataFrame, key: str, name: str, within: str) -> DataFrame:
+    """Rows connected by names at most one edit apart in the same ``within``, however long the chain.
+
+    Returns ``rows`` with ``group_id``, the smallest ``key`` (a unique long) of
+    the group, and ``members``, its number of rows; rows without a partner
+    drop. Each distinct name is one node of the graph, so a name that many
+    rows carry is compared once and makes no links among its own rows. Null
+    and empty names, and null or empty ``within``, link with nothing.
+    """
+    spark = rows.sparkSession
+    named = rows.where((F.col(name) != "") & (F.col(within) != ""))
+    nodes = stage_table(spark, named.groupBy(F.col(within).alias("within"), F.col(name).alias("name")).agg(
+        F.min(key).alias("node"), F.count(F.lit(1)).alias("held")), "names")
+    names = nodes.select("name", "within")
+    pairs = one_edit_names(names, names).where("left_name < right_name")
+
+    def end(side: str, node: str) -> DataFrame:
+        return nodes.select("within", F.col("name").alias(side), F.col("node").alias(node))
+
+    edges = pairs.join(end("left_name", "a"), ["within", "left_name"]).join(end("right_name", "b"), ["within", "right_name"])
+    grouped = nodes.join(connected_components(edges.select("a", "b")), "node", "left").withColumn(
+        "group_id", F.coalesce("component", "node"))
+    sizes = grouped.groupBy("group_id").agg(F.sum("held").alias("members")).where("members > 1")
+    found = grouped.join(sizes, "group_id").select(
+        F.col("within").alias(within), F.col("name").alias(name), "group_id", "members")
+    return named.join(found, [within, name])

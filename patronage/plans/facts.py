@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import as_date, month_end, month_start, sale_date_from_text
 from ..operators import facts as fx
 from ..operators import lifecycle as lc
-from ..operators import lots
+from ..operators import lots, receivables
 from ..sources import sinks
 from ..sources.cells import decode_cells
 from ..sources.tables import read_table
@@ -161,3 +161,21 @@ def sales_load_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
                                   read_table(spark, base_dir, "erp_sale_docs"))
     return fx.count_outcomes(fx.map_lines(lines, read_table(spark, base_dir, "customer_xref"),
                                           read_table(spark, base_dir, "goods_xref")))
+
+
+def gross_margin_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gross margin of all ERP sales per month, brand side and product class."""
+    return fx.margin_by_class(gross_profit(spark, base_dir), read_table(spark, base_dir, "goods_xref"),
+                              read_table(spark, base_dir, "goods"))
+
+
+def lot_recall_register(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whom to tell when a maker recalls a lot: its customers, quantities, days and contacts."""
+    return lots.recall_register(*(read_table(spark, base_dir, name) for name in (
+        "erp_shipments", "erp_sale_rows", "erp_sale_docs", "src_customers")))
+
+
+def receivables_aging(spark: SparkSession, base_dir: str, as_of="2020-02-29") -> DataFrame:
+    """What each customer owes for settled sales at a date, by age, for credit control."""
+    return receivables.age_debts(receivables.open_debts(*(read_table(spark, base_dir, name) for name in (
+        "erp_sale_settlements", "erp_sale_rows", "erp_sale_docs"))), as_of)

@@ -9,7 +9,7 @@ from ..functions.address import address_city as parse_city
 from ..functions.address import address_locality as parse_locality
 from ..functions.text import strip_delimiters
 from ..operators import masterdata as md
-from ..operators.matching import match_by_name
+from ..operators.matching import match_by_name, near_name_groups
 from ..session import checkpoint_root, stage_table
 from ..sources import sinks
 from ..sources.delimited import parse_delimited
@@ -179,6 +179,17 @@ def customer_match_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
         "id", "master_id", "customname", "master_name", "provincename", "distance")
 
 
+def master_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Master customers that are probably one and the same, as whole groups to review and merge.
+
+    Customers of one province whose names are at most one edit apart are
+    linked; a group holds all that links connect.
+    """
+    info = read_table(spark, base_dir, "customer_info").select("id", "customname", "provincename")
+    return near_name_groups(info, "id", "customname", "provincename").select(
+        "id", "group_id", "members", "customname", "provincename")
+
+
 def customer_info_export(spark: SparkSession, base_dir: str,
                          export_path: str | None = None) -> DataFrame:
     """Master customers made delimiter-safe for headerless comma-separated export.

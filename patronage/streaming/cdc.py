@@ -47,12 +47,13 @@ def is_valid_message() -> Column:
             & parsed.getField("_corrupt_record").isNull())
 
 
-def cdc_decode(records: DataFrame, keep_topic: bool = False) -> DataFrame:
+def cdc_decode(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Target table, row key, operation and row image of every valid change record.
 
     ``table_name`` is the third dot-separated part of the topic and
     ``row_key`` the key's field values in their order, joined by ``|``.
-    Works on batch and streaming DataFrames alike.
+    Works on batch and streaming DataFrames alike. ``keep`` names further
+    columns of the records to carry along.
     """
     parsed = _parsed_value()
     key_values = F.map_values(F.from_json(F.col("key"), "map<string,string>"))
@@ -61,9 +62,7 @@ def cdc_decode(records: DataFrame, keep_topic: bool = False) -> DataFrame:
             parsed.getField("op").alias("op"),
             parsed.getField("after").alias("after"),
             "kafka_partition", "kafka_offset"]
-    if keep_topic:
-        cols.append("topic")
-    return records.where(is_valid_message()).select(*cols)
+    return records.where(is_valid_message()).select(*cols, *keep)
 
 
 # Field name of the marker cell that records a row's latest delete.
