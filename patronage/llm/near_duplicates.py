@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
 from patronage.llm import shingles
-from patronage.llm.components import connected_components
+from patronage.operators.components import connected_components
 from patronage.llm.setjoin import similar, survey
 
 FIRST_BAND = 64
