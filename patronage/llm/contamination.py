@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from patronage.session import stage_table
 
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 << 20
 
 
 def _words(text: Column) -> Column:
@@ -29,7 +30,7 @@ def _places(width: int, words: str = "words") -> Column:
 
 
 def _shingles(width: int) -> Column:
-    return F.array_distinct(F.transform(_places(width), lambda i: F.array_join(F.slice("words", i, width), " ")))
+    return F.transform(_places(width), lambda i: F.array_join(F.slice("words", i, width), " "))
 
 
 def _hashes(width: int) -> Column:
@@ -47,12 +48,16 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = 0.75
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and
     ``text``. Returns ``doc_id, item_id, shared, n_shingles, containment``.
     Words are split at white space and lower-cased; an item of fewer than
-    ``width`` words is only found in a document of exactly these words. Null
-    and blank texts and null ids match nothing; repeated rows count once.
+    ``width`` words is found wherever a document has all of them in a row.
+    Null and blank texts and null ids match nothing; repeated rows count once.
+    Documents are searched whole, however long.
     """
     spark = docs.sparkSession
     worded = items.where("item_id is not null").select("item_id", _words(F.col("text")).alias("words"),
                                                        _coded(F.col("text")).alias("codes"))
+    # Documents also look up runs of fewer words if there are items of that length.
+    short = worded.select(F.size("words").alias("n")).where(F.col("n").between(1, width - 1)).distinct().collect()
+    widths = [width, *sorted(row.n for row in short)]
     known = stage_table(spark, worded.select("item_id", F.explode(F.arrays_zip(
         F.transform(_places(width), lambda i: F.array_join(F.slice("words", i, width), " ")).alias("shingle"),
         _hashes(width).alias("hash"))).alias("x")).select("item_id", F.col("x.shingle"), F.col("x.hash")).distinct(), "items")
@@ -63,11 +68,11 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = 0.75
     sketches = stage_table(spark, sizes.select(F.explode(F.slice("hashes", 1, lacking + 1)).alias("hash")).distinct(),
                            "sketches")
     texts = docs.where("doc_id is not null").select("doc_id", _coded(F.col("text")).alias("codes"))
-    looked_up = texts.select("doc_id", F.explode(_hashes(width)).alias("hash"))
+    looked_up = texts.select("doc_id", F.explode(F.concat(*map(_hashes, widths))).alias("hash"))
     found = looked_up.join(_small(sketches), "hash", "left_semi").select("doc_id").distinct()
     candidates = stage_table(spark, found, "candidates")
     exact = (docs.join(_small(candidates), "doc_id", "left_semi").select("doc_id", _words(F.col("text")).alias("words"))
-             .select("doc_id", F.explode(_shingles(width)).alias("shingle"))
+             .select("doc_id", F.explode(F.array_distinct(F.concat(*map(_shingles, widths)))).alias("shingle"))
              .join(_small(known.select("item_id", "shingle")), "shingle").distinct()
              .groupBy("doc_id", "item_id").agg(F.count("*").alias("shared")))
     share = F.col("shared") / F.col("n_shingles")
@@ -77,8 +82,10 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = 0.75
 
 
 def _small(table: DataFrame) -> DataFrame:
-    """The table, marked for broadcast if its row count allows; a larger one is joined by shuffling."""
-    return F.broadcast(table) if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else table
+    """The table, marked for broadcast if its rows and bytes allow; a larger one is joined by shuffling."""
+    size = F.sum(F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in table.columns))))
+    rows, held = table.limit(BROADCAST_ROWS + 1).agg(F.count("*"), size).first()
+    return F.broadcast(table) if rows <= BROADCAST_ROWS and (held or 0) <= BROADCAST_BYTES else table
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, containment: float = 0.75, width: int = 5) -> DataFrame:

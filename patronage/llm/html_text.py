@@ -18,8 +18,10 @@ import re
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)", re.S)
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# A quote opens a value only after "="; elsewhere it is an ordinary character of a broken attribute.
+_VALUE = r"""=\s*(?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|[^\s>"'][^\s>]*)"""
+_MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:{_VALUE}|[^>])*)(?:>|\Z)", re.S)
+_NAMED = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _SPACE = re.compile(r"\s+")
 
 # Elements whose content is text for the parser, not markup.
@@ -38,8 +40,11 @@ BOILERPLATE_NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "adverti
                      "newsletter", "notice", "pagination", "popup", "promo", "promoted", "related", "replies",
                      "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe",
                      "toolbar", "widget"}
-# Before one of these names, such a word tells of the page's state, as in "has-sidebar" or "no-comments".
-STATES = {"has", "hide", "no", "show", "with", "without"}
+# Words that leave the meaning of such a name as it is, as in "site-footer" or "comment-list".
+PLACES = {"area", "bar", "block", "body", "bottom", "box", "button", "buttons", "col", "column", "container", "content",
+          "form", "global", "group", "header", "inner", "item", "items", "left", "link", "links", "list", "main", "mobile",
+          "outer", "page", "panel", "post", "posts", "primary", "right", "row", "secondary", "section", "site", "slot",
+          "thread", "title", "top", "unit", "wrap", "wrapper"}
 # Parts of these names may well be longer than the article.
 LONG_NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "advertising", "comment", "comments", "consent",
               "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "replies", "sponsored"}
@@ -117,15 +122,18 @@ def parse(page: str) -> Node:
 
 
 def _names(attributes: str) -> set[str]:
-    """Words in a tag's class, id and role that mark it as something else than the article."""
+    """Words in a tag's class, id and role that mark it as something else than the article.
+
+    A compound name counts only if its other words tell a place or a part, so
+    "menu-list" does and "menu-planning" does not.
+    """
     found = set()
     for match in _NAMED.finditer(attributes):
         for token in (match[1] or match[2] or match[3] or "").lower().split():
-            for word in re.split(r"[^a-z]+", token):
-                if word in STATES:
-                    break
-                found.add(word)
-    return found & BOILERPLATE_NAMES
+            words = set(re.split(r"[^a-z]+", token)) - {""}
+            if words <= BOILERPLATE_NAMES | PLACES:
+                found |= words & BOILERPLATE_NAMES
+    return found
 
 
 def _keep_wrapper(root: Node) -> None:
@@ -155,8 +163,8 @@ def _keep_wrapper(root: Node) -> None:
 
 
 def _within_article(node: Node | None) -> bool:
-    """Whether a node is part of an article, whose own header holds its title."""
-    while node and node.name != "article":
+    """Whether a node is part of an article or main element, whose own header holds its title."""
+    while node and node.name not in ARTICLE:
         node = node.parent
     return node is not None
 
@@ -186,8 +194,9 @@ def main_text(page: str | None) -> str:
     core = nodes[max(range(len(nodes)), key=lambda i: (sums[i], -i))]
     body = next((x for x in nodes if x.name == "body"), nodes[0])
     top, at = core, core
-    while at.parent and at is not body and top.name not in ARTICLE:
-        if at.density >= body.density:
+    while at.parent and at is not body and top.name != "main":
+        # Beyond an article only the main element counts, which may hold several.
+        if at.density >= body.density and (top.name != "article" or at.name == "main"):
             top = at
         at = at.parent
     pieces: list[str] = []

@@ -16,62 +16,61 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from patronage.llm.shingles import mix
+
 DIMENSIONS = 512
-LETTERS = 40
 UNKNOWN = "und"
+_WORDS = np.arange(1, DIMENSIONS // 64 + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
-    """Letter class of every code point: 0 for others, a-z, and the remaining letters dealt over the rest."""
-    classes = np.zeros(0x110000, np.uint8)
-    points = np.array([c for c in range(0x110000) if chr(c).isalpha()])
-    classes[points] = 27 + points * 2654435761 % 4294967296 % (LETTERS - 27)
-    classes[97:123] = np.arange(1, 27)
-    return classes
-
+    """Whether a code point is a letter."""
+    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
-@lru_cache(maxsize=1)
-def _trigrams() -> np.ndarray:
-    """Bound vector of every trigram of letter classes."""
-    letter = np.random.default_rng(7).integers(0, 2, (LETTERS, DIMENSIONS), dtype=np.int8) * 2 - 1
-    first, second = np.roll(letter, 2, axis=1), np.roll(letter, 1, axis=1)
-    return (first[:, None, None] * second[None, :, None] * letter[None, None, :]).reshape(-1, DIMENSIONS)
 
+def _letter_bits(points: np.ndarray) -> np.ndarray:
+    """Random vector of each code point as bits (1 for -1); 0 stands for a gap between words."""
+    return mix(mix(points.astype(np.uint64) + np.uint64(1))[:, None] ^ _WORDS)
 
-def _codes(text: str) -> np.ndarray:
-    """Trigram numbers of a text; runs of other characters count as one gap. Empty without letters."""
-    kind = _letters()[np.frombuffer(text.lower().encode("utf-32-le"), np.uint32)]
-    if not kind.any():
-        return np.zeros(0, np.int32)
-    kind = np.concatenate([[0], kind, [0]]).astype(np.int32)
-    kind = kind[np.append(True, (kind[1:] > 0) | (kind[:-1] > 0))]
-    return (kind[:-2] * LETTERS + kind[1:-1]) * LETTERS + kind[2:]
 
+def _trigrams(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct letter trigrams of a text as rows of code points, and how often each occurs.
 
-def _bundle(codes: np.ndarray) -> np.ndarray:
-    grams, counts = np.unique(codes, return_counts=True)
-    return counts.astype(np.float32) @ _trigrams()[grams].astype(np.float32)
+    Runs of other characters count as one gap. Empty without letters.
+    """
+    points = np.frombuffer(text.lower().encode("utf-32-le"), np.uint32)
+    points = np.where(_letters()[points], points, 0).astype(np.uint64)
+    if not points.any():
+        return np.zeros((0, 3), np.uint64), np.zeros(0, np.int64)
+    points = np.concatenate([[0], points, [0]]).astype(np.uint64)
+    points = points[np.append(True, (points[1:] > 0) | (points[:-1] > 0))]
+    low, high = np.uint64(21), np.uint64(42)
+    grams, counts = np.unique((points[:-2] << high) | (points[1:-1] << low) | points[2:], return_counts=True)
+    mask = np.uint64((1 << 21) - 1)
+    return np.column_stack([grams >> high, (grams >> low) & mask, grams & mask]), counts
+
+
+def _bundle(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Sum of the trigrams' vectors. Vectors of +1 and -1 are multiplied by the exclusive or of their bits."""
+    total = np.zeros(DIMENSIONS, np.float32)
+    for low in range(0, len(grams), 4096):
+        points, place = np.unique(grams[low:low + 4096], return_inverse=True)
+        letter, place = _letter_bits(points), place.reshape(-1, 3)
+        bound = np.roll(letter, 2, axis=1)[place[:, 0]] ^ np.roll(letter, 1, axis=1)[place[:, 1]] ^ letter[place[:, 2]]
+        count = counts[low:low + 4096].astype(np.float32)
+        total += count.sum() - 2 * (count @ np.unpackbits(bound.view(np.uint8), axis=1).astype(np.float32))
+    return total
 
 
 def learn_prototypes(docs: DataFrame) -> dict[str, np.ndarray]:
     """Unit prototype of every language in ``docs`` (text, lang), from all its texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, np.ndarray] = {}
+        sums: dict[str, np.ndarray] = {}
         for batch in batches:
             for text, lang in zip(batch.column(0), batch.column(1).to_pylist()):
-                codes = _codes(text.as_py())
-                if lang not in counts:
-                    counts[lang] = np.zeros(LETTERS ** 3)
-                np.add.at(counts[lang], codes, 1)
-        sums = []
-        for count in counts.values():
-            used = np.flatnonzero(count)
-            total = np.zeros(DIMENSIONS)
-            for part in np.array_split(used, len(used) // 4096 + 1):
-                total += count[part] @ _trigrams()[part]
-            sums.append(total)
-        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(sums, pa.list_(pa.float64()))],
+                sums[lang] = sums.get(lang, np.zeros(DIMENSIONS)) + _bundle(*_trigrams(text.as_py()))
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.string()), pa.array(list(sums.values()), pa.list_(pa.float64()))],
                                          names=["lang", "total"])
 
     rows = (docs.select("text", "lang").where("text is not null and lang is not null")
@@ -99,10 +98,10 @@ def predict_language(docs: DataFrame, learn_from: Column) -> DataFrame:
         for batch in batches:
             langs, scores = [], []
             for text in batch.column(1):
-                codes = _codes(text.as_py() or "")
+                grams, counts = _trigrams(text.as_py() or "")
                 lang, score = UNKNOWN, 0.0
-                if len(codes) and names:
-                    vector = _bundle(codes)
+                if len(grams) and names:
+                    vector = _bundle(grams, counts)
                     cosines = matrix @ vector / max(float(np.linalg.norm(vector)), 1e-9)
                     best = int(cosines.argmax())
                     lang, score = names[best], min(1.0, max(0.0, float(cosines[best])))

@@ -50,17 +50,18 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
     """``docs`` with every repeated line taken out of ``text``.
 
-    Keeps all rows and columns and adds ``n_lines`` and ``n_removed``. Lines
+    Keeps all rows and columns and adds ``n_lines`` and ``n_removed``, in place
+    of columns of these names. Lines
     end at a line feed. A text whose every line repeats becomes empty; blank
     lines, null texts and rows without a doc_id stay as they are. Of lines
     that are repeated within one document the first stays.
     """
-    late = repeated_lines(docs, threshold).groupBy("doc_id").agg(F.collect_set("part").alias("_late"))
-    joined = docs.join(late.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left").drop("_id")
-    lines = F.split("text", "\n", -1)
-    kept = F.filter(lines, lambda line, i: ~F.array_contains("_late", i.cast("int")))
-    return joined.select(
-        *(F.when(F.col("_late").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
-          if name == "text" else F.col(f"`{name}`") for name in docs.columns),
+    late = repeated_lines(docs, threshold).groupBy("doc_id").agg(F.collect_set("part").alias("late"))
+    # Conditions name the side they mean, so any further column of docs may have the same name.
+    gone, lines = late["late"], F.split(docs["text"], "\n", -1)
+    kept = F.filter(lines, lambda line, i: ~F.array_contains(gone, i.cast("int")))
+    return docs.join(late, docs["doc_id"] == late["doc_id"], "left").select(
+        *(F.when(gone.isNull(), docs["text"]).otherwise(F.array_join(kept, "\n")).alias("text")
+          if name == "text" else docs[f"`{name}`"] for name in docs.columns if name not in ("n_lines", "n_removed")),
         F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(F.size("_late"), F.lit(0)).cast("long").alias("n_removed"))
+        F.coalesce(F.size(gone), F.lit(0)).cast("long").alias("n_removed"))
