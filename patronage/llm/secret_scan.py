@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, functions as F
 SAMPLE_DOCS = 500
 EXAMPLES = 1500
 CONTEXT_TOKENS = 7
-MIN_LENGTH = 12
+MIN_LENGTH = 6
 OUT, BEGIN, IN = 0, 1, 2
 
 _ASSIGN = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A)
@@ -152,7 +152,7 @@ def _made_up(rng: np.random.Generator) -> str:
         return "".join(rng.choice(list(alphabet), int(rng.integers(low, high))))
 
     upper, lower, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
-    form = int(rng.integers(5))
+    form = int(rng.integers(6))
     if form == 0:
         return letters(lower, 2, 5) + "_" + letters(upper + lower + digits * 2, 24, 44)
     if form == 1:
@@ -161,16 +161,19 @@ def _made_up(rng: np.random.Generator) -> str:
         return letters("abcdef" + digits, 18, 64)
     if form == 3:
         return "-".join(letters(lower + digits * 2, 8, 20) for _ in range(3))
+    if form == 4:
+        return letters(upper + lower + digits * 2 + "#!%$@*", 8, 16)
     return letters(upper + lower + digits * 2 + "+/", 28, 64)
 
 
-def train(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, seed: int = 11) -> Field:
+def train(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, examples: int = EXAMPLES, seed: int = 11) -> Field:
     """Fit a field on at most ``sample_docs`` texts with a pattern secret and as many others.
 
-    The texts are those with the smallest hash of their id. The stretch around
-    each secret is learned several times, with random credentials in its place
-    and with or without the word that announces it; of the other texts,
-    ordinary stretches are learned.
+    The texts are those with the smallest hash of their id, and are read
+    whole. About ``examples`` times, the stretch around one of all their
+    secrets, each as likely as the others, is learned with a random credential
+    in its place and with or without the word that announces it; of the other
+    texts, ordinary stretches are learned.
     """
     texts = docs.select("doc_id", "text").where("doc_id is not null and text <> ''")
     likely = F.col("text").rlike(r"(?i)(?:password|passwd|secret|token|api_?key)[\"']? *[:=]|AKIA[A-Z0-9]{16}")
@@ -182,15 +185,15 @@ def train(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, seed: int = 11) -> Fi
     sample = texts.join(F.broadcast(ids), "doc_id").orderBy("doc_id", "text").collect()  # twice sample_docs rows at most
     rng = np.random.default_rng(seed)
     learned: list[tuple[np.ndarray, np.ndarray, int]] = []
-    known = sum(len(pattern_spans(row.text)[:4]) for row in sample)
-    variants = -(-EXAMPLES // max(1, known))
-    for row in sample:
+    found = [pattern_spans(row.text) for row in sample]
+    variants = examples / max(1, sum(map(len, found)))
+    known = _Shapes()
+    for row, spans in zip(sample, found):
         text = row.text
-        file = _file_class(np.array([_shape(x) for x in _TOKEN.findall(text[:20_000])]))
-        spans = pattern_spans(text)
-        for start, kind, end in spans[:4]:
+        file = _file_class(np.array([known[x] for x in _TOKEN.findall(text)]))
+        for start, kind, end in spans:
             value = _ASSIGN.match(text, start).start(2) if kind == 0 else start
-            for _ in range(variants):
+            for _ in range(int(variants + rng.random())):
                 before = text[:value if rng.random() < 0.5 else start]
                 secret = text[value:end] if rng.random() < 0.2 else _made_up(rng)
                 learned.append((*_stretch(before, secret, text[end:]), file))

@@ -60,3 +60,42 @@ def test_languages_in_other_scripts(spark):
     none = table.limit(0)
     assert language.predict_language(none, F.lit(True)).count() == 0
     assert {r.lang_pred for r in language.predict_language(table, F.lit(False)).collect()} == {"und"}
+
+
+def test_planted_secrets_that_no_pattern_covers(spark):
+    # All credentials and names here are made up for this test.
+    from patronage.llm import secret_scan
+    rng = random.Random(8)
+    signs = "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789"
+    plain = ["the", "server", "starts", "when", "a", "user", "logs", "in", "and", "reads", "config", "files", "from", "disk"]
+
+    def prose(n: int) -> str:
+        return " ".join(rng.choices(plain, k=n))
+
+    def value(n: int) -> str:
+        return "".join(rng.choices(signs, k=n)) + "7"
+
+    learned = [(i, f'{prose(30)}\n{rng.choice(["password", "token", "api_key", "secret"])} = "{value(14)}"\n{prose(30)}') for i in range(60)]
+    learned += [(100 + i, prose(80)) for i in range(60)]
+    planted = {1000 + i: value((8, 12, 30)[i % 3]) for i in range(60)}
+    scanned = [(i, f'{prose(20)}\npwd: "{secret}"\n{prose(20)}') for i, secret in planted.items()]
+    scanned += [(2000 + i, prose(60)) for i in range(60)]
+    schema = "doc_id long, text string"
+    field = secret_scan.train(spark.createDataFrame(learned, schema))
+    found = {r.doc_id: r.spans for r in secret_scan.scan(spark.createDataFrame(scanned, schema), field).collect()}
+    texts = dict(scanned)
+    hits = [any(secret in texts[i][s.start:s.end] for s in found[i]) for i, secret in planted.items()]
+    assert sum(hits) >= 54 and not any(found[i] for i in found if i >= 2000)
+
+
+def test_quality_of_empty_texts_and_without_labels(spark):
+    from patronage.llm import quality
+    rng = random.Random(5)
+    rows = [(i, " ".join(rng.choices(["ordinary", "words", "of", "text", "#%&"[i % 2:]], k=60))) for i in range(80)]
+    docs = spark.createDataFrame([*rows, (900, None), (901, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(80)], "doc_id long, quality int")
+    scores = {r.doc_id: r.score for r in quality.score_quality(docs, quality.learn_quality(docs, labels)).collect()}
+    assert scores[900] == scores[901] == pytest.approx(0.75)
+    model = quality.learn_quality(docs, labels.limit(0))
+    assert {r.score for r in quality.score_quality(docs, model).collect()} == {0.5}
+    assert quality.score_quality(docs.limit(0), model).count() == 0
