@@ -44,6 +44,9 @@ COMMON_IN_SAMPLE = 32
 SAMPLED_ONE_IN = 256
 #: Stretches are dealt to at least so many buckets, to keep each small.
 BUCKETS = 400
+#: Stretches are merged in runs of about so many bytes. A merge reads its arrays in no order, once per
+#: byte of the window length, so they should fit the processor's cache however large a bucket is.
+MERGED_BYTES = 1 << 18
 
 
 def string_hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -133,6 +136,15 @@ def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
                         + grams[length - half:length - half + n] * shingles._PLACES[1])
 
 
+def windows(data: np.ndarray, first: np.ndarray, last: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, stretch and place within it of every window of the stretches, given their first and last window."""
+    lengths, counts = last - first + length, last - first + 1
+    of = np.repeat(np.arange(len(first)), counts)
+    place = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
+    begin = np.cumsum(lengths) - lengths
+    return window_hashes(stretches(data, first, lengths), length)[begin[of] + place], of, place
+
+
 def common_anchors(texts: DataFrame, length: int) -> np.ndarray:
     """Hashes of the anchors that very many documents of ``texts`` (doc_id, text) have."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,14 +214,6 @@ def _pack(length: int, buckets: int, common: np.ndarray):
         return _batch([(int(docs[0] % buckets), None, docs.tobytes(), starts.astype(np.int32).tobytes(),
                         lengths.astype(np.int32).tobytes(), None)])
 
-    def windows(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hash, stretch and place within it of every window of the stretches."""
-        lengths, counts = last - first + length, last - first + 1
-        of = np.repeat(np.arange(len(first)), counts)
-        place = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
-        begin = np.cumsum(lengths) - lengths
-        return window_hashes(stretches(data, first, lengths), length)[begin[of] + place], of, place
-
     def flush_windows(parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
         keys, docs, starts = (np.concatenate(x) for x in zip(*parts))
         late = _later(keys, docs)
@@ -248,7 +252,7 @@ def _pack(length: int, buckets: int, common: np.ndarray):
                 of = np.searchsorted(offsets, first, "right") - 1
                 spread = np.flatnonzero(np.isin(anchor, common)) if len(common) else []
                 if len(spread):
-                    keys, stretch, place = windows(data, first[spread], last[spread])
+                    keys, stretch, place = windows(data, first[spread], last[spread], length)
                     stretch = spread[stretch]
                     single.append((keys, ids[row + of[stretch]], first[stretch] - offsets[of[stretch]] + place))
                     waiting += len(keys)
@@ -358,8 +362,38 @@ def _compare(parts: list[tuple[np.ndarray, ...]], length: int) -> list[tuple[np.
     chosen = chosen[counts[place] > 1]
     if len(chosen) < 2:
         return found
-    which = np.full(len(content), -1)
-    which[chosen] = np.arange(len(chosen))
+    results = [_repeated(run, docs, lengths, begin, data, shard, length) for run in _runs(chosen, anchor, lengths)]
+    owner, offset = (np.concatenate(x) for x in zip(*results))
+    # Back to every copy of the stretch within its document.
+    order = np.argsort(owner, kind="stable")
+    owner, offset = owner[order], offset[order]
+    copies = rest[np.isin(rest[one][copy_of], owner)]
+    source = rest[one][copy_of][np.isin(rest[one][copy_of], owner)]
+    a, b = np.searchsorted(owner, source), np.searchsorted(owner, source, "right")
+    windows = stretches(offset, a, b - a)
+    copies = np.repeat(copies, b - a)
+    found.append((docs[copies], starts[copies] + windows, np.full(len(copies), length)))
+    return found
+
+
+def _runs(chosen: np.ndarray, anchor: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+    """The stretches in runs of about MERGED_BYTES, each with all stretches of its anchors."""
+    chosen = chosen[np.argsort(anchor[chosen], kind="stable")]
+    heads = np.append(0, np.flatnonzero(np.diff(anchor[chosen])) + 1)
+    run = (np.cumsum(lengths[chosen]) - lengths[chosen])[heads] // MERGED_BYTES
+    return np.split(chosen, heads[1:][run[1:] != run[:-1]])
+
+
+def _repeated(chosen: np.ndarray, docs: np.ndarray, lengths: np.ndarray, begin: np.ndarray, data: np.ndarray,
+              shard: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Stretch and place in it of every window that a chosen stretch of a smaller document has too."""
+    # Only stretches with a window whose hash occurs again need to be merged.
+    keys, of, _ = windows(data, begin[chosen], begin[chosen] + lengths[chosen] - length, length)
+    order = np.argsort(keys)
+    again = np.flatnonzero(keys[order][1:] == keys[order][:-1])
+    chosen = chosen[np.unique(of[order[np.append(again, again + 1)]])]
+    if not len(chosen):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     transforms, owner, offset = [], [], []
     for k in range(SHARDS):
         mine = chosen[shard[chosen] == k]
@@ -373,17 +407,7 @@ def _compare(parts: list[tuple[np.ndarray, ...]], length: int) -> list[tuple[np.
     woven, interval = bwt.merge(transforms, length)
     owner, offset = np.concatenate(owner)[woven], np.concatenate(offset)[woven]
     repeated = _later(interval, docs[owner])
-    owner, offset = owner[repeated], offset[repeated]
-    # Back to every copy of the stretch within its document.
-    order = np.argsort(owner, kind="stable")
-    owner, offset = owner[order], offset[order]
-    copies = rest[np.isin(rest[one][copy_of], owner)]
-    source = rest[one][copy_of][np.isin(rest[one][copy_of], owner)]
-    a, b = np.searchsorted(owner, source), np.searchsorted(owner, source, "right")
-    windows = stretches(offset, a, b - a)
-    copies = np.repeat(copies, b - a)
-    found.append((docs[copies], starts[copies] + windows, np.full(len(copies), length)))
-    return found
+    return owner[repeated], offset[repeated]
 
 
 def drop_repeated_bytes(docs: DataFrame, length: int = 50, keep_text: bool = True) -> DataFrame:

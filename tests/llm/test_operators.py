@@ -123,6 +123,22 @@ def test_stretches_of_a_common_passage_do_not_meet_in_one_task(spark):
     assert removed[0] == 0 and all(removed[i] >= 120 for i in range(1, 20_000))
 
 
+def test_merges_stay_small_however_many_stretches_meet(monkeypatch):
+    rng = np.random.default_rng(5)
+    pairs, merged = 3000, []
+    merge = repeats.bwt.merge
+    monkeypatch.setattr(repeats.bwt, "merge", lambda shards, depth: merged.append(sum(len(s.before) for s in shards)) or merge(shards, depth))
+    # Two stretches for each anchor: every second pair shares 90 bytes, the others nothing.
+    own = rng.integers(97, 123, (2 * pairs, 160)).astype(np.uint8)
+    own[1::4, 35:125] = own[::4, 35:125]
+    own[1::4, [34, 125]] = 65
+    part = (np.repeat(np.arange(pairs).astype(np.uint64), 2), np.arange(2 * pairs), np.zeros(2 * pairs, np.int32),
+            np.full(2 * pairs, 160, np.int32), own.ravel(), np.arange(2 * pairs) % repeats.SHARDS)
+    found = {(int(doc), int(start)) for found in repeats._compare([part], 50) for doc, start in zip(*found[:2])}
+    assert found == {(doc, start) for doc in range(1, 2 * pairs, 4) for start in range(35, 76)}
+    assert sum(merged) < 0.6 * own.size and max(merged) < 0.3 * own.size
+
+
 def test_anchors_far_into_a_long_text():
     rng = np.random.default_rng(6)
     passage = rng.integers(97, 123, 400).astype(np.uint8)
