@@ -18,7 +18,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours to its smallest neighbour, then its smaller ones. Both are a
     minimum per node (combined before the shuffle) joined back to the edges,
     so no task ever holds a node's whole neighbourhood; the number of passes
-    grows with the logarithm of the graph's diameter.
+    grows with the logarithm of the graph's diameter. The joins are merge joins:
+    stored edges compress so well that by the size of their files Spark would
+    send millions of nodes through the driver as a broadcast.
     """
     spark = edges.sparkSession
     current = stage_table(spark, edges.where("a <> b").select(
@@ -28,9 +30,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both = current.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(
             current.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
         nearest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.where("v > u").join(nearest, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo"))
+        large = both.where("v > u").join(nearest.hint("merge"), "u").select(F.col("v").alias("hi"), F.col("m").alias("lo"))
         least = large.groupBy("hi").agg(F.min("lo").alias("m"))
-        small = (large.join(least, "hi")
+        small = (large.join(least.hint("merge"), "hi")
                  .select(F.explode(F.array(F.struct("hi", F.col("m").alias("lo")),
                                            F.struct(F.col("lo").alias("hi"), F.col("m").alias("lo")))).alias("e"))
                  .select("e.hi", "e.lo").where("hi <> lo").distinct())

@@ -14,7 +14,7 @@ Each pair meets in exactly one of these ways.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import stage_table
@@ -75,6 +75,27 @@ def match_by_name(left: DataFrame, right: DataFrame, left_name: str, right_name:
     return left.join(pairs, [within, left_name]).join(right, [within, right_name])
 
 
+def near_name_links(nodes: DataFrame) -> DataFrame:
+    """Links ``a, b`` that connect all names at most one edit apart, without one link per pair.
+
+    ``nodes`` has distinct ``name, within`` rows, each with its ``node``. Names
+    that are equal but for the character in one place are all one edit apart,
+    so each links to the smallest of them only; a name that is another one
+    with a character more links to that one. A name of n characters has at
+    most 2n links, however many others are near it.
+    """
+    name = F.col("name")
+    places = F.sequence(F.lit(1), F.length(name))
+    replaced = F.transform(places, lambda i: F.struct(i.alias("place"), _without(name, i).alias("rest")))
+    shorter = F.array_distinct(F.transform(places, lambda i: F.struct(F.lit(0).alias("place"), _without(name, i).alias("rest"))))
+    whole = F.array(F.struct(F.lit(-1).alias("place"), name.alias("rest")))
+    keyed = nodes.select("within", "node", F.explode(F.concat(whole, replaced, shorter)).alias("key")).select(
+        "within", "node", "key.rest", F.greatest("key.place", F.lit(0)).alias("place"),
+        F.when(F.col("key.place") != 0, F.col("node")).alias("centre"))
+    alike = Window.partitionBy("within", "rest", "place")
+    return keyed.select(F.col("node").alias("a"), F.min("centre").over(alike).alias("b")).where("a <> b")
+
+
 def near_name_groups(rows: DataFrame, key: str, name: str, within: str) -> DataFrame:
     """Rows connected by names at most one edit apart in the same ``within``, however long the chain.
 
@@ -88,14 +109,7 @@ def near_name_groups(rows: DataFrame, key: str, name: str, within: str) -> DataF
     named = rows.where((F.col(name) != "") & (F.col(within) != ""))
     nodes = stage_table(spark, named.groupBy(F.col(within).alias("within"), F.col(name).alias("name")).agg(
         F.min(key).alias("node"), F.count(F.lit(1)).alias("held")), "names")
-    names = nodes.select("name", "within")
-    pairs = one_edit_names(names, names).where("left_name < right_name")
-
-    def end(side: str, node: str) -> DataFrame:
-        return nodes.select("within", F.col("name").alias(side), F.col("node").alias(node))
-
-    edges = pairs.join(end("left_name", "a"), ["within", "left_name"]).join(end("right_name", "b"), ["within", "right_name"])
-    grouped = nodes.join(connected_components(edges.select("a", "b")), "node", "left").withColumn(
+    grouped = nodes.join(connected_components(near_name_links(nodes)).hint("merge"), "node", "left").withColumn(
         "group_id", F.coalesce("component", "node"))
     sizes = grouped.groupBy("group_id").agg(F.sum("held").alias("members")).where("members > 1")
     found = grouped.join(sizes, "group_id").select(

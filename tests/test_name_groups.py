@@ -6,7 +6,7 @@ import random
 
 from test_matching import one_edit
 
-from patronage.operators.matching import near_name_groups
+from patronage.operators.matching import near_name_groups, near_name_links
 
 
 def expected_groups(rows: list[tuple]) -> set[tuple]:
@@ -38,3 +38,13 @@ def test_a_chain_is_one_group_and_an_empty_table_has_none(spark):
     found = near_name_groups(spark.createDataFrame(chain, schema), "id", "name", "place").collect()
     assert {(r.id, r.group_id, r.members) for r in found} == {(i, 0, 30) for i in range(30)}
     assert near_name_groups(spark.createDataFrame([], schema), "id", "name", "place").count() == 0
+
+
+def test_names_near_very_many_others_have_few_links(spark):
+    letters = "abcdefghijklmnopqrst"
+    rows = [(i, f"{a}{b}店", "p") for i, (a, b) in enumerate((a, b) for a in letters for b in letters)]
+    links = near_name_links(spark.createDataFrame(rows, "node long, name string, within string"))
+    # Each of the 400 names has 38 neighbours, so all pairs would be 7,600 links.
+    assert links.count() == 2 * 20 * 19
+    found = near_name_groups(spark.createDataFrame(rows, "id long, name string, place string"), "id", "name", "place")
+    assert {(r.group_id, r.members) for r in found.collect()} == {(0, 400)}
