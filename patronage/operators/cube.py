@@ -119,18 +119,17 @@ def build_cube(measured: DataFrame, groups: list[list[str]],
 
     def expand(df: DataFrame, present: list[int], forced: set[int]) -> DataFrame:
         free = [i for i in present if i not in forced]
-        sets = []
-        for mask in range(2 ** len(free)):
-            chosen = set(forced) | {free[j] for j in range(len(free)) if mask & (1 << j)}
-            sets.append([F.col(c) for c in [*fixed, *[c for i in sorted(chosen)
-                                                          for c in groups[i]]]])
+        always = [*fixed, *[c for i in sorted(forced) for c in groups[i]]]
         absent = sum(2 ** (n - 1 - i) for i in range(n) if i not in present)
-        gid: Column = F.lit(absent)
-        for i in free:
-            gid = gid + F.grouping(groups[i][0]) * F.lit(2 ** (n - 1 - i))
-        present_cols = [c for i in present for c in groups[i]]
-        out = df.groupingSets(sets, *[F.col(c) for c in [*fixed, *present_cols]]).agg(
-            gid.cast("int").alias("gid"),
+        gids = [absent + sum(2 ** (n - 1 - i) for j, i in enumerate(free) if mask & (1 << j))
+                for mask in range(2 ** len(free))]
+        if always:
+            # Columns of every set decide where a row goes, so rows are shuffled before they are multiplied.
+            df = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *always)
+        out = df.withColumn("gid", F.explode(F.array(*map(F.lit, gids)))).select(*always, "gid", "row_count", "quantity", "amount", *[
+            F.when(F.col("gid").bitwiseAND(F.lit(2 ** (n - 1 - i))) == 0, F.col(c)).alias(c)
+            for i in free for c in groups[i]])
+        out = out.groupBy(*always, "gid", *[c for i in free for c in groups[i]]).agg(
             F.sum("row_count").cast("bigint").alias("row_count"),
             F.sum("quantity").cast("bigint").alias("quantity"),
             F.sum("amount").cast("decimal(38,4)").alias("amount"))
