@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from patronage.operators import cube as cb
+from patronage.operators import dimensions as dims
 from patronage.operators import lifecycle as lc
 
 
@@ -20,6 +23,24 @@ def test_a_day_series_is_expanded_after_all_grouping(spark, capsys):
         assert alone and sorted(alone) == sorted(labels.where(F.col("as_of") == day).collect())
 
 
+def test_dimensions_of_a_day_series_shuffle_no_row_per_day(spark, capsys):
+    days = spark.sql("SELECT id % 5 AS customerid, int(id % 2) AS is_own, date_add(DATE'2019-01-01', int(id)) AS sdate "
+                     "FROM range(40)")
+    spans = lc.side_spans(days, ["customerid"], dt.date(2019, 1, 1), dt.date(2019, 2, 28))
+    tiers = spark.sql("SELECT id AS customerid, int(side) AS is_own, int(id + side) AS spend_tier, month FROM range(4) "
+                      "CROSS JOIN (SELECT explode(array(0, 1)) AS side) CROSS JOIN (SELECT explode(array(DATE'2019-01-01', DATE'2019-02-01')) AS month)")
+    info = spark.sql("SELECT id, 'name' AS customname, 'type' AS customtype, 'street' AS address, 'contact' AS contactname, "
+                     "'1' AS phone, 'province' AS provincename, 'city' AS cityname FROM range(3)")
+    series = dims.daily_dimensions(spans, tiers, info, ["customerid"])
+    series.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Generate") < plan.index("Exchange")
+    labels = lc.backfill_labels(days, ["customerid"], "2019-01-01", "2019-02-28").withColumn("month", F.trunc("as_of", "MM"))
+    alone = dims.customer_dimension(labels, tiers, info, ["customerid", "month"])
+    assert series.columns == alone.columns and alone.count() > 200
+    assert sorted(map(str, series.collect())) == sorted(map(str, alone.collect()))
+
+
 def test_a_cube_with_a_segment_shuffles_rows_before_it_multiplies_them(spark, capsys):
     measured = spark.sql("SELECT id % 3 AS part, id % 2 AS a, id % 5 AS b, 1L AS row_count, id AS quantity, "
                          "cast(id AS decimal(12,2)) AS amount FROM range(60)")
