@@ -5,10 +5,10 @@ dimension groups: one grouping set per subset of the groups, columns of a
 group present or absent together. ``gid`` identifies the set: the sum of
 ``2^(n-1-i)`` over the groups ``i`` left out.
 
-Plan shape: the cube never expands raw sale lines. Lines are first summed
-per customer, product and load month (so a customer with a huge share of
-the lines collapses to a few rows before any shuffle join), then joined to
-the customer snapshot and the product master, then summed again to the
+Plan shape: the cube never expands raw sale lines. Lines get their product's
+dimensions and are summed per customer, load month and these (so a customer
+with a huge share of the lines collapses to a few rows before the join by
+customer), then joined to the customer snapshot and summed again to the
 finest dimension grain. Only that small table is expanded into the
 grouping sets, so the expansion cost depends on dimension cardinalities,
 not on the number of sale lines.
@@ -65,24 +65,28 @@ def line_measures(lines: DataFrame) -> DataFrame:
 
 def summed_star(sales: DataFrame, snapshot: DataFrame, goods: DataFrame, keys: list[str],
                 dims: list[str], extra: list[str] | None = None) -> DataFrame:
-    """Star join at measure level: sales pre-summed per keys, product, month (+ extra).
+    """Star join at measure level, for one snapshot.
 
     Returns one row per finest combination of ``extra`` and ``dims`` with
     ``row_count``, ``quantity`` and ``amount``. Sums over only NULLs stay NULL.
     """
-    extra = list(extra or [])
-    sale_keys = [*keys, "goodsid", "pardate", *[c for c in extra if c not in keys]]
-    pre = sales.groupBy(*sale_keys).agg(
+    grain = list(dict.fromkeys([*(extra or []), *dims]))
+    return labelled_sums(sale_sums(sales, goods, keys, grain), snapshot, keys, grain)
+
+
+def sale_sums(sales: DataFrame, goods: DataFrame, keys: list[str], grain: list[str]) -> DataFrame:
+    """Sale lines of known products summed per ``keys`` and the columns of ``grain`` that lines or products have."""
+    lines = sales.join(goods.select("goodsid", *[c for c in GOODS_COLUMNS if c in grain]), "goodsid")
+    return lines.groupBy(*dict.fromkeys([*keys, *[c for c in grain if c in lines.columns]])).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.sum("productnumber").alias("quantity"),
         F.sum("amount").alias("amount"))
-    snap = snapshot.select(*keys, *SNAPSHOT_COLUMNS)
-    g = goods.select("goodsid", *GOODS_COLUMNS)
-    j = pre.join(snap, keys, "inner").join(g, "goodsid", "inner")
-    grain = list(dict.fromkeys([*extra, *dims]))
-    return j.groupBy(*grain).agg(F.sum("row_count").alias("row_count"),
-                                 F.sum("quantity").alias("quantity"),
-                                 F.sum("amount").alias("amount"))
+
+
+def labelled_sums(sums: DataFrame, snapshot: DataFrame, keys: list[str], grain: list[str]) -> DataFrame:
+    """Sums of :func:`sale_sums` per ``grain``, whose other columns come from the customer snapshot."""
+    labels = [c for c in grain if c not in sums.columns]
+    return _sum_measures(sums.join(snapshot.select(*keys, *labels), keys), grain)
 
 
 def _sum_measures(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.constants import HISTORY_START
 from ..functions.dates import as_date
 from ..operators import cube as cb
+from ..operators import lifecycle as lc
 from ..session import fresh_folder, stage_table, storage_root
 from ..sources import sinks
 from ..sources.tables import read_table
@@ -97,19 +98,28 @@ def nightly_cubes(spark: SparkSession, base_dir: str, as_of="2019-06-30", root:
 
     Each is stored below ``root`` under its scope and period, so a rebuild
     replaces only that day's or month's cube. Returns all four, told apart by
-    ``cube``; columns that a cube lacks are NULL.
+    ``cube``; columns that a cube lacks are NULL. The sale lines are read
+    twice in all: for purchase days and for the sums that the cubes share.
     """
     root = root or fresh_folder(storage_root(spark), "cubes")
     month = as_date(as_of).strftime("%Y-%m")
-    shapes = {"group": (["customerid"], cb.DAILY_GROUPS, cb.DAILY_SPLIT),
-              "account": (["customerid", "accountid"], cb.ACCOUNT_GROUPS, cb.ACCOUNT_SPLIT)}
+    account_days = lifecycle.day_level(spark, base_dir, lc.scope_keys("account"), as_of, reuse=True)
+    sums = stage_table(spark, cb.sale_sums(read_table(spark, base_dir, "sale_fact"), read_table(spark, base_dir, "goods"),
+                                           lc.scope_keys("account"), [c for g in cb.DAILY_GROUPS for c in g]), "sale-sums")
+    shapes = {"group": (stage_table(spark, lc.group_days(account_days), "day-level"), cb.DAILY_GROUPS, cb.DAILY_SPLIT),
+              "account": (account_days, cb.ACCOUNT_GROUPS, cb.ACCOUNT_SPLIT)}
     cubes = []
-    for scope, (keys, groups, split) in shapes.items():
-        for span, snapshot in (("day", lifecycle.daily_customer_dimension(spark, base_dir, as_of, scope)),
-                               ("month", lifecycle.monthly_customer_dimension(spark, base_dir, month, as_of, scope))):
-            measured = cb.summed_star(read_table(spark, base_dir, "sale_fact"), snapshot, read_table(spark, base_dir, "goods"),
-                                      keys, [c for g in groups for c in g])
-            cube = cb.build_cube(measured, groups, split=split, stage=_stager(spark))
+    for scope, (days, groups, split) in shapes.items():
+        keys = lc.scope_keys(scope)
+        tiers = stage_table(spark, lifecycle.tiers_in_force(spark, base_dir, keys, as_of, days), "tiers")
+        grain = ["span", *[c for g in groups for c in g]]
+        snapshots = [snapshot.withColumn("span", F.lit(span)).select(*keys, *[c for c in grain if c not in (*keys, *sums.columns)])
+                     for span, snapshot in (
+                         ("day", lifecycle.daily_customer_dimension(spark, base_dir, as_of, scope, days=days, tiers=tiers)),
+                         ("month", lifecycle.monthly_customer_dimension(spark, base_dir, month, as_of, scope, days=days, tiers=tiers)))]
+        measured = stage_table(spark, cb.labelled_sums(sums, snapshots[0].unionByName(snapshots[1]), keys, grain), "star-sums")
+        for span in ("day", "month"):
+            cube = cb.build_cube(measured.where(F.col("span") == span).drop("span"), groups, split=split, stage=_stager(spark))
             stored = sinks.store_period(cube, f"{root.rstrip('/')}/{scope}_{span}", period=month if span == "month" else str(as_of))
             cubes.append(stored.withColumn("cube", F.lit(f"{scope}_{span}")))
     columns = ["cube", "gid", "accountid", *[c for g in cb.DAILY_GROUPS for c in g], *cb.MEASURES]

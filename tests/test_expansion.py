@@ -50,3 +50,13 @@ def test_a_cube_with_a_segment_shuffles_rows_before_it_multiplies_them(spark, ca
     assert plan.index("Generate") < plan.index("Exchange")
     assert {(r.gid, r.n) for r in cube.groupBy("gid").agg(F.count("*").alias("n")).collect()} == {(0, 30), (1, 6), (2, 15), (3, 3)}
     assert {r.total for r in cube.groupBy("gid").agg(F.sum("quantity").alias("total")).collect()} == {1770}
+
+
+def test_lines_of_one_product_class_are_summed_before_customers_are_joined(spark):
+    sales = spark.sql("SELECT 1L AS customerid, id AS goodsid, '201901' AS pardate, 2L AS productnumber, "
+                      "cast(id AS decimal(19,4)) AS amount FROM range(6)")
+    goods = spark.sql("SELECT id AS goodsid, 'class' AS classname, int(id % 2) AS is_own FROM range(4)")
+    sums = cb.sale_sums(sales, goods, ["customerid"], ["pardate", "classname", "is_own", "spend_tier"])
+    assert sorted((r.is_own, r.row_count, r.quantity, int(r.amount)) for r in sums.collect()) == [(0, 2, 4, 2), (1, 2, 4, 4)]
+    snapshot = spark.sql("SELECT 1L AS customerid, 3 AS spend_tier")
+    assert [tuple(r)[:2] for r in cb.labelled_sums(sums, snapshot, ["customerid"], ["spend_tier"]).collect()] == [(3, 4)]

@@ -75,8 +75,12 @@ def test_simple_dimensions_hold_customers_with_labels_and_tiers(spark, sf001, tm
     assert spark.table("customer_dim_simple_sales_201906").count() == lines.count() > 0
 
 
-def test_the_four_cubes_of_a_night(spark, sf001, tmp_path):
+def test_the_four_cubes_of_a_night(spark, sf001, tmp_path, monkeypatch):
+    read, plain = [], cubes.read_table
+    for module in (cubes, lifecycle):
+        monkeypatch.setattr(module, "read_table", lambda session, base, name: read.append(name) or plain(session, base, name))
     found = cubes.nightly_cubes(spark, sf001, root=str(tmp_path)).cache()
+    assert read.count("sale_fact") == 2
     totals = found.groupBy("cube", "gid").agg(F.sum("row_count").alias("n")).groupBy("cube").agg(
         F.min("n").alias("low"), F.max("n").alias("high")).collect()
     assert len(totals) == 4 and all(r.low == r.high for r in totals)
