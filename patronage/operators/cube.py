@@ -129,7 +129,9 @@ def build_cube(measured: DataFrame, groups: list[list[str]],
                 for mask in range(2 ** len(free))]
         if always:
             # Columns of every set decide where a row goes, so rows are shuffled before they are multiplied.
-            df = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *always)
+            # Fixed columns make a large table, whose partitions stay small; otherwise Spark joins the many tiny ones.
+            parts = [int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))] if fixed else []
+            df = df.repartition(*parts, *always)
         out = df.withColumn("gid", F.explode(F.array(*map(F.lit, gids)))).select(*always, "gid", "row_count", "quantity", "amount", *[
             F.when(F.col("gid").bitwiseAND(F.lit(2 ** (n - 1 - i))) == 0, F.col(c)).alias(c)
             for i in free for c in groups[i]])

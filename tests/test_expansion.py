@@ -52,6 +52,15 @@ def test_a_cube_with_a_segment_shuffles_rows_before_it_multiplies_them(spark, ca
     assert {r.total for r in cube.groupBy("gid").agg(F.sum("quantity").alias("total")).collect()} == {1770}
 
 
+def test_a_cube_without_a_segment_lets_spark_join_tiny_partitions(spark, capsys):
+    measured = spark.sql("SELECT id % 2 AS a, id % 5 AS b, 1L AS row_count, id AS quantity, cast(id AS decimal(12,2)) AS amount FROM range(60)")
+    cube = cb.build_cube(measured, [["a"], ["b"]], split=(1,))
+    cube.explain()
+    plan = capsys.readouterr().out
+    assert "REPARTITION_BY_COL" in plan and "REPARTITION_BY_NUM" not in plan
+    assert {(r.gid, r.n) for r in cube.groupBy("gid").agg(F.count("*").alias("n")).collect()} == {(0, 10), (1, 2), (2, 5), (3, 1)}
+
+
 def test_lines_of_one_product_class_are_summed_before_customers_are_joined(spark):
     sales = spark.sql("SELECT 1L AS customerid, id AS goodsid, '201901' AS pardate, 2L AS productnumber, "
                       "cast(id AS decimal(19,4)) AS amount FROM range(6)")

@@ -8,6 +8,7 @@ import pytest
 from conftest import rows_of
 from pyspark.sql import functions as F
 
+from patronage.operators import lifecycle as lc
 from patronage.plans import lifecycle, nightly
 
 
@@ -36,3 +37,26 @@ def test_a_state_without_new_days_is_refused(spark, sf001, tmp_path):
     assert nightly.stored_state(spark, store, dt.date(2019, 6, 30)).where(F.col("event_day").isNotNull()).isEmpty()
     with pytest.raises(ValueError, match="replay its month"):
         nightly.month_labels(spark, store, "2019-06-30")
+
+
+def test_states_of_several_dates_come_from_one_pass(spark):
+    days = spark.sql("SELECT id % 4 AS customerid, int(id % 3 > 0) AS is_own, date_add(DATE'2019-01-01', int(id * id % 300)) AS sdate "
+                     "FROM range(60)").distinct()
+    dates = [dt.date(2019, 5, 31), dt.date(2019, 6, 29)]
+    states = lc.purchase_state(days, ["customerid"], dates=dates)
+    for date in dates:
+        alone = lc.purchase_state(days.where(F.col("sdate") <= F.lit(date)), ["customerid"])
+        assert rows_of(states.where(F.col("as_of") == F.lit(date)).select(*alone.columns).collect()) == rows_of(alone.collect())
+
+
+@pytest.mark.parametrize("scope", ["group", "account"])
+def test_a_night_works_from_sales_at_hand_without_the_sale_lines(spark, sf001, tmp_path, scope):
+    day = dt.date(2017, 9, 4)  # some customers buy for the first time
+    sales = lifecycle.day_level(spark, sf001, lc.scope_keys("account"), day)
+    found = []
+    for name, folder, given in (("lines", sf001, None), ("sums", str(tmp_path / "no-tables"), sales)):
+        store = nightly.Store(str(tmp_path / name), scope)
+        nightly.write_state(lifecycle.state_to_store(spark, sf001, day - dt.timedelta(days=1), scope), store, day - dt.timedelta(days=1))
+        labels = nightly.nightly_labels(spark, folder, store.root, day, scope, given)
+        found.append((rows_of(labels.collect()), rows_of(nightly.stored_tiers(spark, store, day).collect())))
+    assert found[0] == found[1] and all(found[0])
