@@ -97,12 +97,13 @@ def _sum_measures(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def build_cube(measured: DataFrame, groups: list[list[str]],
                fixed: list[str] | None = None, split: tuple[int, ...] = (),
-               stage=None) -> DataFrame:
+               stage=None, summed: bool = False) -> DataFrame:
     """All 2^n grouping sets of ``groups`` over a measure table.
 
     ``measured`` has the dimension columns and ``row_count``, ``quantity``,
     ``amount``; ``fixed`` columns are kept in every set (e.g. a segment).
-    The input is first summed to its finest grain.
+    The input is first summed to its finest grain, unless ``summed`` says
+    that it has one row per finest combination already.
 
     ``split`` lists groups (by index, most selective first) on which the
     lattice is divided: the sets that include such a group are expanded
@@ -116,7 +117,7 @@ def build_cube(measured: DataFrame, groups: list[list[str]],
     fixed = list(fixed or [])
     dims = list(chain.from_iterable(groups))
     n = len(groups)
-    base = _sum_measures(measured, [*fixed, *dims])
+    base = measured if summed else _sum_measures(measured, [*fixed, *dims])
     if stage is not None and split:
         base = stage(base)
     pieces: list[DataFrame] = []

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.constants import HISTORY_START
-from ..functions.dates import as_date
+from ..functions.dates import add_months, as_date, month_end, month_start
 from ..operators import cube as cb
 from ..operators import lifecycle as lc
 from ..session import fresh_folder, stage_table, storage_root
@@ -100,9 +100,11 @@ def nightly_cubes(spark: SparkSession, base_dir: str, as_of="2019-06-30", root:
     replaces only that day's or month's cube. Returns all four, told apart by
     ``cube``; columns that a cube lacks are NULL. The sale lines are read
     twice in all: for purchase days and for the sums that the cubes share.
+    Labels and tiers of a scope come from one pass over its purchase days.
     """
     root = root or fresh_folder(storage_root(spark), "cubes")
     month = as_date(as_of).strftime("%Y-%m")
+    dates = [month_end(add_months(month_start(as_of), -1)), as_date(as_of)]  # tiers start from last month's labels
     account_days = lifecycle.day_level(spark, base_dir, lc.scope_keys("account"), as_of, reuse=True)
     sums = stage_table(spark, cb.sale_sums(read_table(spark, base_dir, "sale_fact"), read_table(spark, base_dir, "goods"),
                                            lc.scope_keys("account"), [c for g in cb.DAILY_GROUPS for c in g]), "sale-sums")
@@ -111,15 +113,17 @@ def nightly_cubes(spark: SparkSession, base_dir: str, as_of="2019-06-30", root:
     cubes = []
     for scope, (days, groups, split) in shapes.items():
         keys = lc.scope_keys(scope)
-        tiers = stage_table(spark, lifecycle.tiers_in_force(spark, base_dir, keys, as_of, days), "tiers")
+        states = stage_table(spark, lc.purchase_state(days, keys, dates=dates), "states", by="as_of")
+        tiers = stage_table(spark, lifecycle.tiers_in_force(spark, base_dir, keys, as_of, days, states), "tiers")
+        known = {"days": days, "tiers": tiers, "states": states}
         grain = ["span", *[c for g in groups for c in g]]
         snapshots = [snapshot.withColumn("span", F.lit(span)).select(*keys, *[c for c in grain if c not in (*keys, *sums.columns)])
                      for span, snapshot in (
-                         ("day", lifecycle.daily_customer_dimension(spark, base_dir, as_of, scope, days=days, tiers=tiers)),
-                         ("month", lifecycle.monthly_customer_dimension(spark, base_dir, month, as_of, scope, days=days, tiers=tiers)))]
-        measured = stage_table(spark, cb.labelled_sums(sums, snapshots[0].unionByName(snapshots[1]), keys, grain), "star-sums")
+                         ("day", lifecycle.daily_customer_dimension(spark, base_dir, as_of, scope, **known)),
+                         ("month", lifecycle.monthly_customer_dimension(spark, base_dir, month, as_of, scope, **known)))]
+        measured = stage_table(spark, cb.labelled_sums(sums, snapshots[0].unionByName(snapshots[1]), keys, grain), "star-sums", by="span")
         for span in ("day", "month"):
-            cube = cb.build_cube(measured.where(F.col("span") == span).drop("span"), groups, split=split, stage=_stager(spark))
+            cube = cb.build_cube(measured.where(F.col("span") == span).drop("span"), groups, split=split, summed=True)
             stored = sinks.store_period(cube, f"{root.rstrip('/')}/{scope}_{span}", period=month if span == "month" else str(as_of))
             cubes.append(stored.withColumn("cube", F.lit(f"{scope}_{span}")))
     columns = ["cube", "gid", "accountid", *[c for g in cb.DAILY_GROUPS for c in g], *cb.MEASURES]

@@ -8,6 +8,7 @@ from conftest import rows_of
 from pyspark.sql import functions as F
 
 from patronage.operators import cube as cb
+from patronage.operators import lifecycle as lc
 from patronage.plans import cubes, facts, lifecycle, masterdata, nightly, stored
 from patronage.sources import sinks
 
@@ -79,8 +80,11 @@ def test_the_four_cubes_of_a_night(spark, sf001, tmp_path, monkeypatch):
     read, plain = [], cubes.read_table
     for module in (cubes, lifecycle):
         monkeypatch.setattr(module, "read_table", lambda session, base, name: read.append(name) or plain(session, base, name))
+    states, state_of = [], lc.purchase_state
+    monkeypatch.setattr(lc, "purchase_state", lambda days, keys, *rest, **more: states.append(keys) or state_of(days, keys, *rest, **more))
     found = cubes.nightly_cubes(spark, sf001, root=str(tmp_path)).cache()
     assert read.count("sale_fact") == 2
+    assert states == [["customerid"], ["customerid", "accountid"]]
     totals = found.groupBy("cube", "gid").agg(F.sum("row_count").alias("n")).groupBy("cube").agg(
         F.min("n").alias("low"), F.max("n").alias("high")).collect()
     assert len(totals) == 4 and all(r.low == r.high for r in totals)
@@ -89,3 +93,10 @@ def test_the_four_cubes_of_a_night(spark, sf001, tmp_path, monkeypatch):
         assert rows_of(found.where(F.col("cube") == name).select(*alone.columns).collect()) == rows_of(alone.collect())
     assert found.where("cube LIKE 'account%' AND cityname IS NOT NULL OR cube LIKE 'group%' AND accountid IS NOT NULL").isEmpty()
     assert cb.MEASURES == found.columns[-3:]
+
+
+def test_the_cubes_of_a_night_without_sales_are_empty(spark, sf001, tmp_path):
+    for name in ("sale_fact", "goods", "customer_info"):
+        table = spark.read.parquet(f"{sf001}/{name}.parquet")
+        (table.limit(0) if name == "sale_fact" else table).write.parquet(f"{tmp_path}/tables/{name}.parquet")
+    assert cubes.nightly_cubes(spark, f"{tmp_path}/tables", root=f"{tmp_path}/cubes").isEmpty()
