secret_scan: token shapes, scores and the training filter take less CPU (op2_secret_scan)

Symptom: The scan of texts for secrets spends most of its time in Python on tokens that are no secrets, and training goes over all texts four times.
Evidence: On 0.10 GB the run took 203 task seconds, 168 of them in the Python scan and 24 in the filter that picks training texts. On 6,000 texts half of the scan's time went into counting characters one by one.
Fix: Characters are counted by built-in byte methods, scores skip slow indexing, the filter tests two letters before whole words, and the few training texts are sorted without another read.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 805 -> 487 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.42 GB, longest task 47 -> 30 s, peak JVM execution memory of a task 34 -> 0 MB; at 6 GB of input CPU 5802 -> 3517 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 30.22 -> 24.18 GB, longest task 130 -> 69 s, peak JVM execution memory of a task 34 -> 0 MB; with hot keys, at 0.6 GB of input CPU 348 -> 305 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.82 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 34 -> 0 MB.

@@ -11,6 +11,7 @@ decoded by Viterbi's algorithm.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -34,6 +35,7 @@ _TOKEN = re.compile(r"[^\s\"'=:,;()<>\[\]{}|]+|[^\s]")
 _TELLING = {word: 512 + i for i, word in enumerate(
     ("=", ":", '"', "'", "password", "passwd", "secret", "token", "key", "apikey", "api_key", "bearer",
      "authorization", "credential", "credentials", "auth", "access", "private"))}
+_UPPER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SHAPES = 512 + len(_TELLING)
 FILES = 6
 OFFSETS = (-3, -2, -1, 0, 1, 2)
@@ -62,14 +64,17 @@ def _shape(token: str) -> int:
     """Shape number of a token."""
     if len(token) <= 13 and (known := _TELLING.get(token.lower())):
         return known
-    digits = sum("0" <= c <= "9" for c in token)
-    upper = sum("A" <= c <= "Z" for c in token)
-    lower = sum("a" <= c <= "z" for c in token)
-    length = int(np.searchsorted((4, 8, 12, 16, 20, 28, 40), len(token), "right"))
+    plain = token.encode("ascii", "replace")  # one byte per character
+
+    def count(characters: bytes) -> int:
+        return len(plain) - len(plain.translate(None, characters))
+
+    digits, upper, lower = count(b"0123456789"), count(_UPPER), count(_UPPER.lower())
+    length = bisect_right((4, 8, 12, 16, 20, 28, 40), len(token))
     share = 0 if not digits else 1 + (digits * 8 > len(token)) + (digits * 4 > 3 * len(token))
     case = 2 * (upper > 1) + (lower > 0)
     rest = len(token) - digits - upper - lower
-    signs = sum(c in "+/_.-=~" for c in token)
+    signs = count(b"+/_.-=~") if rest else 0
     symbols = 0 if not rest else 1 if rest == signs and rest * 4 <= len(token) else 2 + (signs < rest)
     return ((length * 4 + share) * 4 + case) * 4 + symbols
 
@@ -86,7 +91,7 @@ class _Shapes(dict):
 
 def _file_class(shapes: np.ndarray) -> int:
     """Class of a text by its share of telling words and signs."""
-    return int(np.searchsorted((0.002, 0.01, 0.05, 0.15, 0.3), np.count_nonzero(shapes >= 512) / max(1, len(shapes))))
+    return bisect_left((0.002, 0.01, 0.05, 0.15, 0.3), np.count_nonzero(shapes >= 512) / max(1, len(shapes)))
 
 
 def _emissions(field: Field, shapes: np.ndarray, file: int) -> np.ndarray:
@@ -95,7 +100,7 @@ def _emissions(field: Field, shapes: np.ndarray, file: int) -> np.ndarray:
     for k, offset in enumerate(OFFSETS):
         low, high = max(0, -offset), len(shapes) - max(0, offset)
         if low < high:
-            score[low:high] += field.shapes[k][shapes[low + offset:high + offset]]
+            score[low:high] += field.shapes[k].take(shapes[low + offset:high + offset], axis=0)
     return score
 
 
@@ -110,10 +115,10 @@ def decode(field: Field, score: np.ndarray) -> np.ndarray:
     moves = field.moves
     gain = float((moves.max(axis=0) - moves.min(axis=0)).max() + (moves.max(axis=1) - moves.min(axis=1)).max())
     tags = np.zeros(len(score), np.int8)
-    open_ = np.flatnonzero(score[:, OUT] - score[:, 1:].max(axis=1, initial=-np.inf) <= gain)
+    open_ = np.flatnonzero(score[:, OUT] - np.maximum(score[:, BEGIN], score[:, IN]) <= gain)
+    if not len(open_):
+        return tags
     for run in np.split(open_, np.flatnonzero(np.diff(open_) > 1) + 1):
-        if not len(run):
-            continue
         best = score[run[0]] + (moves[OUT] if run[0] else 0)
         back = []
         for i in run[1:]:
@@ -176,13 +181,15 @@ def train(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, examples: int = EXAMP
     texts, ordinary stretches are learned.
     """
     texts = docs.select("doc_id", "text").where("doc_id is not null and text <> ''")
-    likely = F.col("text").rlike(r"(?i)(?:password|passwd|secret|token|api_?key)[\"']? *[:=]|AKIA[A-Z0-9]{16}")
+    # The first two letters are looked at alone, as few places in a text have them.
+    likely = F.col("text").rlike(r"(?i)(?=[pstaPSTA][aeopkAEOPK])(?:password|passwd|secret|token|api_?key)[\"']? *[:=]|AKIA[A-Z0-9]{16}")
     rows = [row for part in (texts.where(likely), texts)
             for row in part.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs).collect()]
     if not rows:
         return Field(np.zeros((len(OFFSETS), SHAPES, 3)), np.tile([9.0, 0, 0], (FILES, 1)), np.zeros((3, 3)))
     ids = docs.sparkSession.createDataFrame(rows, "doc_id long").distinct()
-    sample = texts.join(F.broadcast(ids), "doc_id").orderBy("doc_id", "text").collect()  # twice sample_docs rows at most
+    # Twice sample_docs rows at most; Spark would read all texts once more to sort them.
+    sample = sorted(texts.join(F.broadcast(ids), "doc_id").collect(), key=lambda row: (row.doc_id, row.text))
     rng = np.random.default_rng(seed)
     learned: list[tuple[np.ndarray, np.ndarray, int]] = []
     found = [pattern_spans(row.text) for row in sample]

@@ -99,3 +99,25 @@ def test_quality_of_empty_texts_and_without_labels(spark):
     model = quality.learn_quality(docs, labels.limit(0))
     assert {r.score for r in quality.score_quality(docs, model).collect()} == {0.5}
     assert quality.score_quality(docs.limit(0), model).count() == 0
+
+
+def test_secret_shapes_and_training_order(spark):
+    """Shapes count characters, not bytes; the order in which rows arrive and repeated, null or empty ones change nothing."""
+    import numpy as np
+
+    from patronage.llm import secret_scan
+
+    rng = random.Random(4)
+    for _ in range(2000):
+        token = "".join(rng.choice("azAZ09+/_.-~#?é漢😀") for _ in range(rng.randint(1, 50)))
+        shape = secret_scan._shape(token)
+        digits, upper, lower = (sum(a <= c <= b for c in token) for a, b in ("09", "AZ", "az"))
+        assert shape >> 6 == sum(len(token) >= n for n in (4, 8, 12, 16, 20, 28, 40))
+        assert (shape >> 4) % 4 == (digits > 0) * (1 + (digits * 8 > len(token)) + (digits * 4 > 3 * len(token)))
+        assert (shape >> 2) % 4 == 2 * (upper > 1) + (lower > 0)
+        assert (shape % 4 == 0) == (digits + upper + lower == len(token))
+    # Made-up credentials.
+    rows = [(i, f"some words before\nToken: {rng.getrandbits(80):x}\nand after") for i in range(30)] + [(31, None), (32, ""), (None, "token: abcdef")]
+    rows += rows[:3]
+    one, other = (secret_scan.train(spark.createDataFrame(x, "doc_id long, text string")) for x in (rows, rows[::-1]))
+    assert all(np.array_equal(a, b) for a, b in zip(one, other))
