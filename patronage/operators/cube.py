@@ -103,13 +103,16 @@ def build_cube(measured: DataFrame, groups: list[list[str]],
     ``measured`` has the dimension columns and ``row_count``, ``quantity``,
     ``amount``; ``fixed`` columns are kept in every set (e.g. a segment).
     The input is first summed to its finest grain, unless ``summed`` says
-    that it has one row per finest combination already.
+    that it is stored and about as small already.
 
     ``split`` lists groups (by index, most selective first) on which the
     lattice is divided: the sets that include such a group are expanded
     from the current table, the sets that leave it out from that table
     summed without the group, which is much smaller when the group has many
     values. Each split halves the sets expanded from the larger table.
+    With ``fixed`` columns, rows that agree in these and in one such group are
+    few at any size of the input; they are shuffled once, and all further
+    splits are made within their partition.
     ``stage`` (a function DataFrame -> DataFrame) materialises the finest
     grain once so that the split branches share it instead of recomputing
     its whole lineage.
@@ -122,31 +125,30 @@ def build_cube(measured: DataFrame, groups: list[list[str]],
         base = stage(base)
     pieces: list[DataFrame] = []
 
-    def expand(df: DataFrame, present: list[int], forced: set[int]) -> DataFrame:
-        free = [i for i in present if i not in forced]
+    def expand(df: DataFrame, present: list[int], forced: set[int], near: list[int]) -> None:
+        free = [i for i in present if i not in forced and i not in near]
         always = [*fixed, *[c for i in sorted(forced) for c in groups[i]]]
-        absent = sum(2 ** (n - 1 - i) for i in range(n) if i not in present)
-        gids = [absent + sum(2 ** (n - 1 - i) for j, i in enumerate(free) if mask & (1 << j))
-                for mask in range(2 ** len(free))]
+        kept = [*fixed, *[c for i in present for c in groups[i]]]
         if always:
             # Columns of every set decide where a row goes, so rows are shuffled before they are multiplied.
             # Fixed columns make a large table, whose partitions stay small; otherwise Spark joins the many tiny ones.
-            parts = [int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))] if fixed else []
+            parts = [int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 2 ** len(near)] if fixed else []
             df = df.repartition(*parts, *always)
-        out = df.withColumn("gid", F.explode(F.array(*map(F.lit, gids)))).select(*always, "gid", "row_count", "quantity", "amount", *[
-            F.when(F.col("gid").bitwiseAND(F.lit(2 ** (n - 1 - i))) == 0, F.col(c)).alias(c)
-            for i in free for c in groups[i]])
-        out = out.groupBy(*always, "gid", *[c for i in free for c in groups[i]]).agg(
-            F.sum("row_count").cast("bigint").alias("row_count"),
-            F.sum("quantity").cast("bigint").alias("quantity"),
-            F.sum("amount").cast("decimal(38,4)").alias("amount"))
-        missing = [F.lit(None).cast(measured.schema[c].dataType).alias(c)
-                   for i in range(n) if i not in present for c in groups[i]]
-        return out.select("*", *missing).select(*fixed, "gid", *dims, *MEASURES)
+        df = df.withColumn("gid", F.lit(sum(2 ** (n - 1 - i) for i in range(n) if i not in present)))
+        for step in (near, free) if near else (free,):
+            bits = {c: 2 ** (n - 1 - i) for i in step for c in groups[i]}
+            left_out = [sum(2 ** (n - 1 - i) for j, i in enumerate(step) if mask & (1 << j)) for mask in range(2 ** len(step))]
+            df = df.withColumn("gid", F.explode(F.array(*[F.col("gid") + F.lit(x) for x in left_out]))).select("gid", *MEASURES, *[
+                F.when(F.col("gid").bitwiseAND(F.lit(bits[c])) == 0, F.col(c)).alias(c) if c in bits else c for c in kept])
+            df = _sum_measures(df, [*kept, "gid"])
+        pieces.append(df.select(*fixed, "gid", *[
+            F.col(c) if c in kept else F.lit(None).cast(measured.schema[c].dataType).alias(c) for c in dims],
+            F.col("row_count").cast("bigint").alias("row_count"), F.col("quantity").cast("bigint").alias("quantity"),
+            F.col("amount").cast("decimal(38,4)").alias("amount")))
 
     def recurse(df: DataFrame, present: list[int], forced: set[int], todo: list[int]) -> None:
-        if not todo:
-            pieces.append(expand(df, present, forced))
+        if not todo or fixed and forced:
+            expand(df, present, forced, todo)
             return
         head, rest = todo[0], todo[1:]
         recurse(df, present, forced | {head}, rest)

@@ -185,7 +185,7 @@ def refresh_segments(spark: SparkSession, base_dir: str, path: str, as_of="2019-
 def merge_segments(spark: SparkSession, segments: DataFrame, sizes: tuple[int, ...] = (7, 28)) -> DataFrame:
     """The daily cube per bucket of each size, from stored segments alone."""
     return cb.build_cube(cb.with_buckets(segments, sizes), cb.DAILY_GROUPS, fixed=["bucket_days", "bucket_start"],
-                         split=cb.DAILY_SPLIT, stage=_stager(spark))
+                         split=cb.DAILY_SPLIT, summed=True)
 
 
 def cube_segment_merge(spark: SparkSession, base_dir: str, as_of="2019-06-30",

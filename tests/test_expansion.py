@@ -52,6 +52,22 @@ def test_a_cube_with_a_segment_shuffles_rows_before_it_multiplies_them(spark, ca
     assert {r.total for r in cube.groupBy("gid").agg(F.sum("quantity").alias("total")).collect()} == {1770}
 
 
+def test_further_splits_of_a_cube_with_a_segment_need_no_shuffle(spark, capsys):
+    measured = spark.sql("SELECT id % 3 AS part, nullif(id % 2, 1) AS a, nullif(id % 5, 2) AS b, id % 4 AS c, 1L AS row_count, "
+                         "nullif(id, 7) AS quantity, cast(id AS decimal(12,2)) AS amount FROM range(90)")
+    groups = [["a"], ["b", "c"]]
+    plain = cb.build_cube(measured, groups, fixed=["part"])
+    for summed in (False, True):
+        cube = cb.build_cube(measured, groups, fixed=["part"], split=(0, 1), summed=summed)
+        cube.explain()
+        plan = capsys.readouterr().out
+        assert cube.dtypes == plain.dtypes
+        assert sorted(map(str, cube.collect())) == sorted(map(str, plain.collect()))
+    # One for the sets with "a", one for those with only "b" and "c", and two for the one without any.
+    assert plan.count("Exchange hashpartitioning") == 4
+    assert cb.build_cube(measured.limit(0), groups, fixed=["part"], split=(0, 1), summed=True).isEmpty()
+
+
 def test_a_cube_without_a_segment_lets_spark_join_tiny_partitions(spark, capsys):
     measured = spark.sql("SELECT id % 2 AS a, id % 5 AS b, 1L AS row_count, id AS quantity, cast(id AS decimal(12,2)) AS amount FROM range(60)")
     cube = cb.build_cube(measured, [["a"], ["b"]], split=(1,))
